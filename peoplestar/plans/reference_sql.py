@@ -21,5 +21,9 @@ def reference_sql() -> dict[str, str]:
     for path in sorted(SQL_DIR.glob("*.sql")):
         if path.stem == "star_ctes":
             continue
-        out[path.stem] = f"WITH {ctes}\n{path.read_text()}"
+        body = path.read_text().strip()
+        if body.upper().startswith("WITH "):
+            # The query's own CTEs continue the shared list.
+            body = "," + body[4:]
+        out[path.stem] = f"WITH {ctes}\n{body}"
     return out
