@@ -13,13 +13,18 @@ write-side counterparts in :mod:`peoplestar.plans.refresh` and
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from peoplestar.operators.dedup import dedupe_by_key, latest_by_key
 from peoplestar.plans import audits, measures, reports, summaries
 from peoplestar.plans.star import Star
-from peoplestar.sources.raw import read_raw_tables
+from peoplestar.session import new_work_dir
+from peoplestar.sources.raw import read_raw_tables, table_path
+from peoplestar.streaming import attendance as attendance_stream
+from peoplestar.streaming import history as history_stream
+from peoplestar.streaming import payroll as payroll_stream
 
 
 def _star(spark: SparkSession, source_dir: str, **options) -> Star:
@@ -327,3 +332,51 @@ def payroll_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 def attendance_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attendance records with repeats removed."""
     return dedupe_by_key(read_raw_tables(spark, source_dir).attendance_records, "attendance_id")
+
+
+# Streams ------------------------------------------------------------------------------
+# Each job below runs its stream once over the extract (``availableNow``) into a
+# fresh folder under the shared checkpoint root and returns the resulting table.
+
+def payroll_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payroll fact appended by the payroll stream after the whole extract has streamed."""
+    star = _star(spark, source_dir)
+    work = new_work_dir(spark, "payroll_stream_load")
+    dims = payroll_stream.PayrollDimensions(
+        star.employee_history, star.dim_department, star.dim_job_grade
+    )
+    payroll_stream.start_payroll_fact_stream(
+        spark, table_path(source_dir, "payroll_records"), dims,
+        os.path.join(work, "fact"), os.path.join(work, "_checkpoint"),
+    )
+    return payroll_stream.read_payroll_fact(spark, os.path.join(work, "fact"))
+
+
+def payroll_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest payroll record versions kept by the upsert stream."""
+    work = new_work_dir(spark, "payroll_stream_upsert")
+    payroll_stream.start_payroll_upsert_stream(
+        spark, table_path(source_dir, "payroll_records"),
+        os.path.join(work, "table"), os.path.join(work, "_checkpoint"),
+    )
+    return payroll_stream.read_latest_payroll(spark, os.path.join(work, "table"))
+
+
+def attendance_stream_absence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily absence counts per department maintained by the attendance stream."""
+    work = new_work_dir(spark, "attendance_stream_absence")
+    attendance_stream.start_absence_stream(
+        spark, table_path(source_dir, "attendance_records"),
+        os.path.join(work, "results"), os.path.join(work, "_checkpoint"),
+    )
+    return attendance_stream.read_absence_results(spark, os.path.join(work, "results"))
+
+
+def employee_history_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employee history kept by the extract stream, one load at a time."""
+    work = new_work_dir(spark, "employee_history_stream")
+    history_stream.start_history_stream(
+        spark, table_path(source_dir, "employee_extracts"),
+        os.path.join(work, "store"), os.path.join(work, "_checkpoint"),
+    )
+    return history_stream.read_history(spark, os.path.join(work, "store"))
