@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from peoplestar.operators.dedup import dedupe_by_key, latest_by_key
-from peoplestar.plans import audits, measures, reports, summaries
+from peoplestar.plans import audits, measures, refresh, reports, summaries
 from peoplestar.plans.star import Star
 from peoplestar.session import new_work_dir
 from peoplestar.sources.raw import read_raw_tables, table_path
@@ -380,3 +380,12 @@ def employee_history_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         os.path.join(work, "store"), os.path.join(work, "_checkpoint"),
     )
     return history_stream.read_history(spark, os.path.join(work, "store"))
+
+
+# Whole-star refresh -------------------------------------------------------------------
+
+def hr_star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild and publish the whole star into a fresh folder; row count per star table."""
+    return refresh.refresh_star(
+        spark, source_dir, new_work_dir(spark, "hr_star_refresh"), database="hr_gold"
+    )
