@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from peoplestar.operators.dedup import dedupe_by_key, latest_by_key
-from peoplestar.plans import audits, measures, refresh, reports, summaries
+from peoplestar.plans import audits, measures, model, refresh, reports, summaries
 from peoplestar.plans.star import Star
 from peoplestar.session import new_work_dir
 from peoplestar.sources.raw import read_raw_tables, table_path
@@ -389,3 +389,11 @@ def hr_star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.refresh_star(
         spark, source_dir, new_work_dir(spark, "hr_star_refresh"), database="hr_gold"
     )
+
+
+# Attrition risk model -----------------------------------------------------------------
+
+def attrition_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twelve-month leave probability for every active employee of the latest extract."""
+    star = _star(spark, source_dir)
+    return model.attrition_risk_scores(star.accepted, star.master)
