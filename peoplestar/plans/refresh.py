@@ -36,6 +36,7 @@ from peoplestar.plans import audits
 from peoplestar.plans.star import StarOptions
 from peoplestar.sources.raw import RawTables, read_raw_tables
 from peoplestar.sources.schemas import EMPLOYEE_HISTORY
+from peoplestar.sources.tables import refresh_statistics
 from peoplestar.streaming.common import is_directory
 
 STAR_TABLES = [
@@ -181,7 +182,7 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], database: str,
     for name in STAR_TABLES:
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         spark.catalog.createTable(f"{database}.{name}", path=locations[name], source="parquet")
-        spark.sql(f"ANALYZE TABLE {database}.{name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    refresh_statistics(spark, [f"{database}.{name}" for name in STAR_TABLES])
     spark.sql(HEADCOUNT_VIEW.format(db=database))
     spark.sql(ATTRITION_VIEW.format(db=database))
 
