@@ -18,16 +18,43 @@ _PID = "__key_partition"
 _MID = "__key_position"
 
 
+# Inputs up to this many rows are numbered by one ordered window in a single
+# task; larger inputs are numbered in parallel by range.
+SINGLE_TASK_LIMIT = 1_000_000
+
+
 def sequential_ids(
     df: DataFrame,
     order_by: list[str | Column],
     id_col: str,
     start: int | Column = 0,
     partitions: int | None = None,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + position of the row in ``order_by`` (1-based).
 
-    ``order_by`` must be unique per row for the keys to be reproducible.
+    ``order_by`` must be unique per row, which makes the numbering a pure
+    function of the rows: recomputing it after a lost task gives the same
+    keys. The input is counted first. Up to ``single_task_limit`` rows (a
+    measured bound) one ordered window numbers them; above it the rows are
+    numbered in parallel by :func:`_range_ids`.
+    """
+    base = start if isinstance(start, Column) else F.lit(start)
+    if single_task_limit and df.limit(single_task_limit + 1).count() <= single_task_limit:
+        position = F.row_number().over(Window.orderBy(*order_by))
+        return df.withColumn(id_col, (base + position).cast("long"))
+    return _range_ids(df, order_by, id_col, base, partitions)
+
+
+def _range_ids(
+    df: DataFrame,
+    order_by: list[str | Column],
+    id_col: str,
+    base: Column,
+    partitions: int | None,
+) -> DataFrame:
+    """Parallel numbering: range partitions, in-partition positions, partition offsets.
+
     The range-partitioned rows are checkpointed to the shared checkpoint
     folder, so the partition sizes and the in-partition positions come from
     the same materialised data even if a task is retried.
@@ -53,7 +80,6 @@ def sequential_ids(
             F.lit(0),
         ).alias("__offset"),
     )
-    base = start if isinstance(start, Column) else F.lit(start)
     local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
     return (
         ranged.join(F.broadcast(offsets), _PID)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -34,15 +34,16 @@ class ValidatedExtract:
     rejected: DataFrame
 
 
-def _row_reasons(df: DataFrame) -> list:
+def _row_flags() -> dict[str, Column]:
+    """Per-row rejection tests, keyed by reason (NULL-safe: never NULL)."""
     key = business_key("employee_id")
     dept = business_key("department")
-    return [
-        F.when(key.isNull() | (key == ""), F.lit("missing_id")),
-        F.when(F.col("department").isNull(), F.lit("missing_department")),
-        F.when(F.length(dept) > MAX_DEPARTMENT_LENGTH, F.lit("department_too_long")),
-        F.when(F.col("job_grade").isNull(), F.lit("missing_grade")),
-    ]
+    return {
+        "missing_id": key.isNull() | (key == ""),
+        "missing_department": F.col("department").isNull(),
+        "department_too_long": F.coalesce(F.length(dept) > MAX_DEPARTMENT_LENGTH, F.lit(False)),
+        "missing_grade": F.col("job_grade").isNull(),
+    }
 
 
 def validate_extract(extract: DataFrame) -> ValidatedExtract:
@@ -50,42 +51,41 @@ def validate_extract(extract: DataFrame) -> ValidatedExtract:
 
     Accepted rows keep their stored values, with ``employee_id`` trimmed; there
     is exactly one per ``(load_date, employee_id)``. The work is one
-    aggregation keyed by load and employee, partial-aggregated map-side.
+    aggregation keyed by load and employee, partial-aggregated map-side: each
+    reason is an OR over the key's rows, and a key is ambiguous when its
+    smallest and largest trimmed rows differ.
     """
     cols = extract.columns
     text_cols = {f.name for f in extract.schema.fields if isinstance(f.dataType, StringType)}
     normalised = F.struct(*[
         (business_key(c) if c in text_cols else F.col(c)).alias(c) for c in cols
     ])
-    reasons = F.filter(F.array(*_row_reasons(extract)), lambda r: r.isNotNull())
+    flags = _row_flags()
     rows = extract.select(
         "load_date",
         business_key("employee_id").alias("_key"),
         normalised.alias("_norm"),
         F.struct(*cols).alias("_row"),
-        reasons.alias("_reasons"),
+        *[cond.alias(reason) for reason, cond in flags.items()],
     )
     per_key = rows.groupBy("load_date", "_key").agg(
-        (F.min("_norm") != F.max("_norm")).alias("_ambiguous"),
-        F.array_distinct(F.flatten(F.collect_set("_reasons"))).alias("_reasons"),
+        *[F.bool_or(reason).alias(reason) for reason in flags],
+        (F.min("_norm") != F.max("_norm")).alias("duplicate_id"),
         F.min("_row").alias("_row"),
     )
-    all_reasons = F.array_distinct(
-        F.concat(
-            F.col("_reasons"),
-            F.when(F.col("_ambiguous"), F.array(F.lit("duplicate_id"))).otherwise(
-                F.array().cast("array<string>")
-            ),
+    any_reason = F.greatest(*[F.col(r) for r in REJECT_REASONS])
+    rejected = (
+        per_key.where(any_reason)
+        .select(
+            "load_date",
+            F.col("_key").alias("employee_id"),
+            F.explode(F.array(*[F.when(F.col(r), F.lit(r)) for r in REJECT_REASONS]))
+            .alias("reason"),
         )
-    )
-    per_key = per_key.withColumn("_all", all_reasons)
-    rejected = per_key.where(F.size("_all") > 0).select(
-        "load_date",
-        F.col("_key").alias("employee_id"),
-        F.explode("_all").alias("reason"),
+        .where(F.col("reason").isNotNull())
     )
     accepted = (
-        per_key.where(F.size("_all") == 0)
+        per_key.where(~any_reason)
         .select("_key", "_row.*")
         .withColumn("employee_id", F.col("_key"))
         .select(*cols)

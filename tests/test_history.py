@@ -124,5 +124,6 @@ def test_sequential_ids_equal_global_row_number_for_any_partitioning(spark):
         ).collect()
     }
     for parts in (1, 3, 16):
-        got = sequential_ids(df.repartition(5), ["a", "b"], "sk", start=10, partitions=parts)
+        got = sequential_ids(df.repartition(5), ["a", "b"], "sk", start=10, partitions=parts,
+                             single_task_limit=0)
         assert {(r.a, r.b): r.sk - 10 for r in got.collect()} == expected
