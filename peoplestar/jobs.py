@@ -343,7 +343,7 @@ def payroll_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
     work = new_work_dir(spark, "payroll_stream_load")
     dims = payroll_stream.PayrollDimensions(
-        star.employee_history, star.dim_department, star.dim_job_grade
+        star.employee_history, star.dim_department, star.dim_job_grade, star.small_dimensions
     )
     payroll_stream.start_payroll_fact_stream(
         spark, table_path(source_dir, "payroll_records"), dims,

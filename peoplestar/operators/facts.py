@@ -4,24 +4,26 @@ Every fact row is resolved to the employee version in force on its business
 date (:func:`~peoplestar.operators.scd2.asof_join`) and to the department and
 grade dimensions by trimmed text key. Rows without a match are dropped, as the
 warehouse's inner joins do; :mod:`peoplestar.plans.audits` reports them. The
-department and grade dimensions are joined without hints: adaptive execution
-broadcasts them when their measured size is small and falls back to a
-shuffle join otherwise.
+dimensions are broadcast only when ``small`` says their row count was
+measured within the broadcast bound (see :mod:`peoplestar.operators.joins`);
+otherwise the join is a shuffle join whose hot keys adaptive execution splits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peoplestar.functions import business_key, date_key
+from peoplestar.operators.joins import lookup
 from peoplestar.operators.scd2 import asof_join
 from peoplestar.sources.schemas import FACT_ATTENDANCE, FACT_HEADCOUNT, FACT_PAYROLL, MONEY
 
 
-def _lookup(df: DataFrame, dim: DataFrame, fact_key: str, dim_id: str, dim_sk: str) -> DataFrame:
-    d = dim.select(F.col(dim_id).alias(f"_{dim_id}"), dim_sk)
-    return df.join(d, F.col(fact_key) == F.col(f"_{dim_id}"), "inner").drop(f"_{dim_id}")
+def _small(small: Mapping[str, bool] | None, name: str) -> bool:
+    return bool(small and small.get(name))
 
 
 def payroll_fact(
@@ -30,6 +32,7 @@ def payroll_fact(
     departments: DataFrame,
     grades: DataFrame,
     bounds: str = "closed",
+    small: Mapping[str, bool] | None = None,
 ) -> DataFrame:
     """Resolve every payroll record (repeats and corrections included) into the fact.
 
@@ -46,9 +49,11 @@ def payroll_fact(
         "deductions_usd",
         "net_pay_usd",
     )
-    resolved = asof_join(rows, history, "_eid", "pay_date", bounds)
-    resolved = _lookup(resolved, departments, "_dept", "department_id", "department_sk")
-    resolved = _lookup(resolved, grades, "_grade", "job_grade_id", "job_grade_sk")
+    resolved = asof_join(rows, history, "_eid", "pay_date", bounds, _small(small, "history"))
+    resolved = lookup(resolved, departments, "_dept", "department_id", "department_sk",
+                      _small(small, "departments"))
+    resolved = lookup(resolved, grades, "_grade", "job_grade_id", "job_grade_sk",
+                      _small(small, "grades"))
     return resolved.select(
         "employee_sk",
         "department_sk",
@@ -68,6 +73,7 @@ def attendance_fact(
     history: DataFrame,
     departments: DataFrame,
     bounds: str = "closed",
+    small: Mapping[str, bool] | None = None,
 ) -> DataFrame:
     """Resolve every attendance record into the daily fact.
 
@@ -84,8 +90,9 @@ def attendance_fact(
         F.coalesce(code == "A", F.lit(False)).alias("is_absent"),
         F.when(code == "L", F.lit("On Leave")).alias("leave_type"),
     )
-    resolved = asof_join(rows, history, "_eid", "work_date", bounds)
-    resolved = _lookup(resolved, departments, "_dept", "department_id", "department_sk")
+    resolved = asof_join(rows, history, "_eid", "work_date", bounds, _small(small, "history"))
+    resolved = lookup(resolved, departments, "_dept", "department_id", "department_sk",
+                      _small(small, "departments"))
     return resolved.select(
         "employee_sk",
         "department_sk",
@@ -114,6 +121,7 @@ def headcount_snapshot_fact(
     grades: DataFrame,
     month_ends: DataFrame,
     bounds: str = "closed",
+    small: Mapping[str, bool] | None = None,
 ) -> DataFrame:
     """One row per master employee per snapshot date on or after hire.
 
@@ -137,9 +145,11 @@ def headcount_snapshot_fact(
         F.coalesce(same_month(term), F.lit(False)).alias("is_termination"),
         F.datediff(s, hire).alias("tenure_days"),
     )
-    resolved = asof_join(rows, history, "_eid", "snapshot_date", bounds)
-    resolved = _lookup(resolved, departments, "_dept", "department_id", "department_sk")
-    resolved = _lookup(resolved, grades, "_grade", "job_grade_id", "job_grade_sk")
+    resolved = asof_join(rows, history, "_eid", "snapshot_date", bounds, _small(small, "history"))
+    resolved = lookup(resolved, departments, "_dept", "department_id", "department_sk",
+                      _small(small, "departments"))
+    resolved = lookup(resolved, grades, "_grade", "job_grade_id", "job_grade_sk",
+                      _small(small, "grades"))
     return resolved.select(
         "employee_sk",
         "department_sk",

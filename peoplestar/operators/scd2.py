@@ -157,15 +157,17 @@ def asof_join(
     fact_key,
     fact_date,
     bounds: str = "closed",
+    broadcast_history: bool = False,
 ) -> DataFrame:
     """Join each fact to the versions of its employee in force on ``fact_date``.
 
     ``bounds="closed"`` includes both interval ends, so a fact dated on a
     change day matches the ending and the starting version;
     ``"half_open"`` (start inclusive, end exclusive) matches at most one.
-    This is an equi-join on the employee id with a range residual, so Spark
-    plans a hash or sort-merge join, and adaptive execution splits a hot
-    employee's partition.
+    This is an equi-join on the employee id with a range residual. With
+    ``broadcast_history`` (for a history whose size was checked) the facts are
+    never shuffled; otherwise Spark plans a sort-merge join and adaptive
+    execution splits a hot employee's partition across tasks.
     """
     h = history.select(
         F.col("employee_id").alias("_h_eid"),
@@ -181,6 +183,8 @@ def asof_join(
         in_force = (F.col("_h_start") <= d) & (d < F.col("_h_end"))
     else:
         raise ValueError(f"bounds must be 'closed' or 'half_open', not {bounds!r}")
+    if broadcast_history:
+        h = F.broadcast(h)
     return facts.join(h, (k == F.col("_h_eid")) & in_force, "inner").drop(
         "_h_eid", "_h_start", "_h_end"
     )

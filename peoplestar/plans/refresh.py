@@ -30,6 +30,7 @@ from peoplestar.operators.dimensions import (
     load_dim_job_grade,
 )
 from peoplestar.operators.facts import attendance_fact, headcount_snapshot_fact, payroll_fact
+from peoplestar.operators.joins import row_bounds
 from peoplestar.operators.scd2 import build_history
 from peoplestar.operators.staging import latest_load, validate_extract
 from peoplestar.plans import audits
@@ -140,18 +141,21 @@ class StarBuild:
         tables["dim_employee"] = self.stored("dim_employee", employee_dimension)
         history = tables["dim_employee"].select(*EMPLOYEE_HISTORY.fieldNames())
         depts, grades = tables["dim_department"], tables["dim_job_grade"]
+        # Stored dimensions: counting them reads Parquet footers only.
+        small = row_bounds({"history": history, "departments": depts, "grades": grades})
         tables["fact_payroll_monthly"] = self.stored(
             "fact_payroll_monthly",
-            lambda: payroll_fact(self.raw.payroll_records, history, depts, grades, o.bounds),
+            lambda: payroll_fact(self.raw.payroll_records, history, depts, grades, o.bounds, small),
         )
         tables["fact_attendance_daily"] = self.stored(
             "fact_attendance_daily",
-            lambda: attendance_fact(self.raw.attendance_records, history, depts, o.bounds),
+            lambda: attendance_fact(self.raw.attendance_records, history, depts, o.bounds, small),
         )
         month_ends = month_end_spine(self.spark, o.snapshot_first_month, o.snapshot_months)
         tables["fact_headcount_snapshot"] = self.stored(
             "fact_headcount_snapshot",
-            lambda: headcount_snapshot_fact(master, history, depts, grades, month_ends, o.bounds),
+            lambda: headcount_snapshot_fact(master, history, depts, grades, month_ends, o.bounds,
+                                            small),
         )
         return tables
 

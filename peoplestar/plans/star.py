@@ -3,7 +3,9 @@
 :class:`Star` holds the raw extracts and derives every star table on first
 use, so a report touching only the snapshot never builds the payroll fact.
 Tables are lazy DataFrames; only the surrogate-key steps run a job when they
-are first touched (they checkpoint the rows they number).
+are first touched (they count, and above a bound checkpoint, the rows they
+number), plus one job measuring which dimensions are small enough to
+broadcast to the facts.
 
 Build order: calendar; extract validation; department and grade dimensions;
 type-2 employee history; enrichment; facts.
@@ -25,6 +27,7 @@ from peoplestar.operators.dimensions import (
     load_dim_job_grade,
 )
 from peoplestar.operators.facts import attendance_fact, headcount_snapshot_fact, payroll_fact
+from peoplestar.operators.joins import maybe_broadcast, row_bounds
 from peoplestar.operators.scd2 import build_history
 from peoplestar.operators.staging import latest_load, validate_extract
 from peoplestar.sources.raw import RawTables, read_raw_tables
@@ -100,6 +103,19 @@ class Star:
         """History plus the enrichment columns: the full employee dimension."""
         return self.employee_history.join(self.employee_enrichment, "employee_sk", "left")
 
+    @cached_property
+    def small_dimensions(self) -> dict[str, bool]:
+        """Which lookup dimensions are within the broadcast bound (one counting job)."""
+        return row_bounds({
+            "history": self.employee_history,
+            "departments": self.dim_department,
+            "grades": self.dim_job_grade,
+        })
+
+    def joinable(self, which: str, df: DataFrame) -> DataFrame:
+        """``df`` (a projection of dimension ``which``) hinted for broadcast if it was measured small."""
+        return maybe_broadcast(df, self.small_dimensions[which])
+
     @cached_property
     def month_ends(self) -> DataFrame:
         return month_end_spine(
@@ -114,6 +130,7 @@ class Star:
             self.dim_department,
             self.dim_job_grade,
             bounds or self.options.bounds,
+            self.small_dimensions,
         )
 
     @cached_property
@@ -127,6 +144,7 @@ class Star:
             self.employee_history,
             self.dim_department,
             self.options.bounds,
+            self.small_dimensions,
         )
 
     @cached_property
@@ -138,13 +156,14 @@ class Star:
             self.dim_job_grade,
             self.month_ends,
             self.options.bounds,
+            self.small_dimensions,
         )
 
     # Convenience joins ----------------------------------------------------
     def snapshot_with_dates(self) -> DataFrame:
         """Snapshot rows with their month-end date and department name."""
         f = self.fact_headcount_snapshot
-        d = self.dim_department.select("department_sk", "department_name")
+        d = self.joinable("departments", self.dim_department.select("department_sk", "department_name"))
         return f.join(d, "department_sk").withColumn(
             "snapshot_date", F.to_date(F.col("date_sk").cast("string"), "yyyyMMdd")
         )

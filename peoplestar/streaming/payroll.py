@@ -25,6 +25,8 @@ class PayrollDimensions:
     employee_history: DataFrame
     departments: DataFrame
     grades: DataFrame
+    # Which of them were measured small enough to broadcast (see operators.joins).
+    small: dict | None = None
 
 
 def start_payroll_fact_stream(
@@ -46,7 +48,8 @@ def start_payroll_fact_stream(
     records = read_file_stream(spark, landing, PAYROLL_RECORD, max_files_per_trigger)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        facts = payroll_fact(batch, dims.employee_history, dims.departments, dims.grades, bounds)
+        facts = payroll_fact(batch, dims.employee_history, dims.departments, dims.grades, bounds,
+                             dims.small)
         write_batch_partition(facts, fact_root, batch_id)
 
     return run_to_completion(records.writeStream.foreachBatch(load_batch), checkpoint, available_now)
