@@ -22,10 +22,22 @@ from peoplestar.operators.scd2 import asof_join
 from peoplestar.sources.schemas import FACT_ATTENDANCE, FACT_HEADCOUNT, FACT_PAYROLL, MONEY
 
 
+# Tasks a hot employee's facts are spread over when the history is too large
+# to broadcast.
+HOT_KEY_SALT_BUCKETS = 32
+
+
 def _small(small: Mapping[str, bool] | None, name: str) -> bool:
     return bool(small and small.get(name))
 
 
+def _resolve(rows: DataFrame, history: DataFrame, date: str, bounds: str,
+             small: Mapping[str, bool] | None) -> DataFrame:
+    broadcast = _small(small, "history")
+    return asof_join(rows, history, "_eid", date, bounds, broadcast,
+                     0 if broadcast else HOT_KEY_SALT_BUCKETS)
+
+
 def payroll_fact(
     payroll: DataFrame,
     history: DataFrame,
@@ -49,7 +61,7 @@ def payroll_fact(
         "deductions_usd",
         "net_pay_usd",
     )
-    resolved = asof_join(rows, history, "_eid", "pay_date", bounds, _small(small, "history"))
+    resolved = _resolve(rows, history, "pay_date", bounds, small)
     resolved = lookup(resolved, departments, "_dept", "department_id", "department_sk",
                       _small(small, "departments"))
     resolved = lookup(resolved, grades, "_grade", "job_grade_id", "job_grade_sk",
@@ -90,7 +102,7 @@ def attendance_fact(
         F.coalesce(code == "A", F.lit(False)).alias("is_absent"),
         F.when(code == "L", F.lit("On Leave")).alias("leave_type"),
     )
-    resolved = asof_join(rows, history, "_eid", "work_date", bounds, _small(small, "history"))
+    resolved = _resolve(rows, history, "work_date", bounds, small)
     resolved = lookup(resolved, departments, "_dept", "department_id", "department_sk",
                       _small(small, "departments"))
     return resolved.select(
@@ -145,7 +157,7 @@ def headcount_snapshot_fact(
         F.coalesce(same_month(term), F.lit(False)).alias("is_termination"),
         F.datediff(s, hire).alias("tenure_days"),
     )
-    resolved = asof_join(rows, history, "_eid", "snapshot_date", bounds, _small(small, "history"))
+    resolved = _resolve(rows, history, "snapshot_date", bounds, small)
     resolved = lookup(resolved, departments, "_dept", "department_id", "department_sk",
                       _small(small, "departments"))
     resolved = lookup(resolved, grades, "_grade", "job_grade_id", "job_grade_sk",

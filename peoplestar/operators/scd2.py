@@ -158,6 +158,7 @@ def asof_join(
     fact_date,
     bounds: str = "closed",
     broadcast_history: bool = False,
+    salt_buckets: int = 0,
 ) -> DataFrame:
     """Join each fact to the versions of its employee in force on ``fact_date``.
 
@@ -166,8 +167,10 @@ def asof_join(
     ``"half_open"`` (start inclusive, end exclusive) matches at most one.
     This is an equi-join on the employee id with a range residual. With
     ``broadcast_history`` (for a history whose size was checked) the facts are
-    never shuffled; otherwise Spark plans a sort-merge join and adaptive
-    execution splits a hot employee's partition across tasks.
+    never shuffled. Otherwise it is a shuffle join; with ``salt_buckets`` > 1
+    the rows of hot employees (see :func:`hot_keys`) are spread over that many
+    tasks, their versions being copied to each, and adaptive execution splits
+    whatever skew remains.
     """
     h = history.select(
         F.col("employee_id").alias("_h_eid"),
@@ -184,7 +187,43 @@ def asof_join(
     else:
         raise ValueError(f"bounds must be 'closed' or 'half_open', not {bounds!r}")
     if broadcast_history:
-        h = F.broadcast(h)
+        return facts.join(F.broadcast(h), (k == F.col("_h_eid")) & in_force, "inner").drop(
+            "_h_eid", "_h_start", "_h_end"
+        )
+    if salt_buckets > 1:
+        hot = F.broadcast(hot_keys(facts, k).select(F.col("_hot_key"), F.lit(True).alias("_hot")))
+        salted_facts = facts.join(hot, k == F.col("_hot_key"), "left").withColumn(
+            "_salt",
+            F.when(F.col("_hot"), F.pmod(F.xxhash64(*facts.columns), F.lit(salt_buckets)))
+            .otherwise(F.lit(0)),
+        ).drop("_hot_key", "_hot")
+        copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))) \
+            .otherwise(F.array(F.lit(0)))
+        salted_h = h.join(hot, F.col("_h_eid") == F.col("_hot_key"), "left").select(
+            *h.columns, F.explode(copies).alias("_h_salt")
+        )
+        cond = (k == F.col("_h_eid")) & (F.col("_salt") == F.col("_h_salt")) & in_force
+        return salted_facts.join(salted_h, cond, "inner").drop(
+            "_h_eid", "_h_start", "_h_end", "_salt", "_h_salt"
+        )
     return facts.join(h, (k == F.col("_h_eid")) & in_force, "inner").drop(
         "_h_eid", "_h_start", "_h_end"
     )
+
+
+HOT_KEY_SAMPLE_FRACTION = 0.01
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(facts: DataFrame, key, share: float = HOT_KEY_SHARE,
+             fraction: float = HOT_KEY_SAMPLE_FRACTION, seed: int = 17) -> DataFrame:
+    """Keys holding at least ``share`` of a sample of ``facts``, column ``_hot_key``.
+
+    At most ``1 / share`` keys can qualify, so the result is small by
+    construction and safe to broadcast.
+    """
+    k = F.col(key) if isinstance(key, str) else key
+    sample = facts.sample(fraction=fraction, seed=seed).select(k.alias("_hot_key"))
+    total = sample.agg(F.count(F.lit(1))).scalar()
+    counts = sample.groupBy("_hot_key").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") >= total * F.lit(share)).select("_hot_key")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from peoplestar.functions import business_key, ratio
 from peoplestar.operators.calendar import CALENDAR_END, CALENDAR_START
-from peoplestar.operators.joins import maybe_broadcast
+from peoplestar.operators.joins import maybe_broadcast, row_bounds
 from peoplestar.operators.scd2 import (
     BACKDATED_START,
     OPEN_END,
@@ -294,7 +294,9 @@ def _known_ids(extracts: DataFrame) -> DataFrame:
 
 def _with_known(df: DataFrame, extracts: DataFrame) -> DataFrame:
     ids = _known_ids(extracts)
-    return df.join(ids, business_key("employee_id") == F.col("_known_id"), "left")
+    small = row_bounds({"ids": ids})["ids"]
+    return df.join(maybe_broadcast(ids, small), business_key("employee_id") == F.col("_known_id"),
+                   "left")
 
 
 def _explode_reasons(df: DataFrame, keys: list[str], reasons: list[Column]) -> DataFrame:

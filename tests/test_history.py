@@ -127,3 +127,21 @@ def test_sequential_ids_equal_global_row_number_for_any_partitioning(spark):
         got = sequential_ids(df.repartition(5), ["a", "b"], "sk", start=10, partitions=parts,
                              single_task_limit=0)
         assert {(r.a, r.b): r.sk - 10 for r in got.collect()} == expected
+
+
+def test_salted_asof_join_equals_plain_join_with_a_hot_employee(spark):
+    # A made-up hot employee holding most fact rows, plus ordinary ones.
+    rows = [extract_row("HOT", L1, department="Risk"), extract_row("HOT", L2, department="Legal"),
+            extract_row("EMP1", L1), extract_row("EMP2", L2)]
+    h = build_history(validate_extract(extracts(spark, rows)).accepted)
+    pays = [payroll_row(f"H{i}", "HOT", D(2024, 1 + i % 12, 20), D(2025, 1, 1)) for i in range(300)]
+    pays += [payroll_row("H-change-day", "HOT", L2, D(2025, 1, 1)),
+             payroll_row("E1", "EMP1", D(2024, 3, 1), D(2024, 3, 2)),
+             payroll_row("E2", "EMP2", D(2024, 8, 1), D(2024, 8, 2))]
+    facts = payroll(spark, pays)
+    plain = asof_join(facts, h, "employee_id", "pay_date")
+    salted = asof_join(facts, h, "employee_id", "pay_date", salt_buckets=8)
+    key = ["payroll_id", "employee_sk"]
+    assert sorted(map(tuple, salted.select(key).collect())) == \
+        sorted(map(tuple, plain.select(key).collect()))
+    assert salted.count() == 304

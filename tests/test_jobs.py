@@ -71,3 +71,14 @@ def test_attrition_model_beats_chance_on_held_out_rows(spark):
     star = Star.from_dir(spark, str(data_root() / "sf0.1"))
     train_load = model.latest_trainable_load(star.accepted)
     assert model.held_out_auc(star.accepted, star.master, train_load) > 0.55
+
+
+def test_fact_loads_agree_with_and_without_broadcast(spark, small_dir):
+    broadcast = Star.from_dir(spark, small_dir)
+    shuffled = Star.from_dir(spark, small_dir)
+    # Pretend every dimension is too large to broadcast: shuffle joins with salting.
+    shuffled.__dict__["small_dimensions"] = {"history": False, "departments": False, "grades": False}
+    for name in ("fact_payroll_monthly", "fact_attendance_daily", "fact_headcount_snapshot"):
+        a = sorted(map(tuple, getattr(broadcast, name).collect()), key=repr)
+        b = sorted(map(tuple, getattr(shuffled, name).collect()), key=repr)
+        assert a == b, name
