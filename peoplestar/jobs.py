@@ -16,9 +16,10 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peoplestar.operators.dedup import dedupe_by_key, latest_by_key
-from peoplestar.plans import audits, measures, model, refresh, reports, summaries
+from peoplestar.plans import audits, measures, model, refresh, reports, semantic, summaries
 from peoplestar.plans.star import Star
 from peoplestar.session import new_work_dir
 from peoplestar.sources.raw import read_raw_tables, table_path
@@ -397,3 +398,31 @@ def attrition_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Twelve-month leave probability for every active employee of the latest extract."""
     star = _star(spark, source_dir)
     return model.attrition_risk_scores(star.accepted, star.master)
+
+
+# Sliced measures ------------------------------------------------------------------------
+
+def payroll_cost_mom(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly payroll cost per department against the previous calendar month."""
+    star = _star(spark, source_dir)
+    out = semantic.period_comparison(
+        semantic.total_payroll_cost, star, ["department_name"], lag="month"
+    )
+    return out.select(
+        "department_name",
+        F.year("period").alias("pay_year"),
+        F.month("period").alias("pay_month"),
+        "current_value",
+        F.col("prior_value").alias("prior_month"),
+        F.col("change").cast("decimal(23,2)").alias("mom_change"),
+        F.col("change_pct").alias("mom_change_pct"),
+    )
+
+
+def headcount_by_gender_grade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active headcount, leavers and attrition rate by gender and grade at the end of 2024."""
+    star = _star(spark, source_dir)
+    return semantic.headcount_table(
+        star, ["gender", "grade_name"], where=F.col("date_sk") == 20241231,
+        measures=["active_headcount", "terminations", "attrition_rate"],
+    )
