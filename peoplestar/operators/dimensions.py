@@ -28,7 +28,8 @@ def _first_seen(accepted: DataFrame, key: str) -> DataFrame:
 
 
 def _append_new(
-    existing: DataFrame | None, new: DataFrame, id_col: str, key_col: str
+    existing: DataFrame | None, new: DataFrame, id_col: str, key_col: str,
+    within_limit: bool | None = None,
 ) -> DataFrame:
     """Insert-only: keep existing rows and keys; number unseen ids after them."""
     if existing is not None:
@@ -36,17 +37,21 @@ def _append_new(
         start = next_key_start(existing, key_col)
     else:
         start = 0
-    return sequential_ids(new, ["_first_load", "_id"], key_col, start=start)
+    return sequential_ids(new, ["_first_load", "_id"], key_col, start=start,
+                          within_limit=within_limit)
 
 
-def load_dim_department(accepted: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def load_dim_department(accepted: DataFrame, existing: DataFrame | None = None,
+                        within_limit: bool | None = None) -> DataFrame:
     """One row per trimmed department, keyed by first load then id (code-point order).
 
     Case variants are separate departments. ``division`` and ``cost_center``
     are not supplied by the extracts and stay NULL. Existing keys never change.
+    ``within_limit`` passes a row bound already measured on ``accepted`` to
+    the key numbering (see :func:`~peoplestar.operators.keys.sequential_ids`).
     """
     numbered = _append_new(existing, _first_seen(accepted, "department"),
-                           "department_id", "department_sk")
+                           "department_id", "department_sk", within_limit)
     new_rows = numbered.select(
         "department_sk",
         F.col("_id").alias("department_id"),
@@ -68,7 +73,8 @@ def grade_level(grade_id: str = "job_grade_id"):
     return F.when(rest == "", F.lit(0)).otherwise(rest.try_cast("int")).cast("int")
 
 
-def load_dim_job_grade(accepted: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def load_dim_job_grade(accepted: DataFrame, existing: DataFrame | None = None,
+                       within_limit: bool | None = None) -> DataFrame:
     """One row per trimmed job grade with its level and salary band.
 
     The band is the min and max base salary over the rows of the first load
@@ -85,7 +91,7 @@ def load_dim_job_grade(accepted: DataFrame, existing: DataFrame | None = None) -
             F.max("base_salary_usd").alias("salary_band_max"),
         )
     )
-    numbered = _append_new(existing, bands, "job_grade_id", "job_grade_sk")
+    numbered = _append_new(existing, bands, "job_grade_id", "job_grade_sk", within_limit)
     new_rows = numbered.select(
         "job_grade_sk",
         F.col("_id").alias("job_grade_id"),

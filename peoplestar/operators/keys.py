@@ -30,17 +30,22 @@ def sequential_ids(
     start: int | Column = 0,
     partitions: int | None = None,
     single_task_limit: int = SINGLE_TASK_LIMIT,
+    within_limit: bool | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + position of the row in ``order_by`` (1-based).
 
     ``order_by`` must be unique per row, which makes the numbering a pure
     function of the rows: recomputing it after a lost task gives the same
-    keys. The input is counted first. Up to ``single_task_limit`` rows (a
-    measured bound) one ordered window numbers them; above it the rows are
-    numbered in parallel by :func:`_range_ids`.
+    keys. Up to ``single_task_limit`` rows one ordered window numbers them;
+    above it the rows are numbered in parallel by :func:`_range_ids`. The
+    input is counted to decide, unless the caller already measured a bound
+    and passes ``within_limit``.
     """
     base = start if isinstance(start, Column) else F.lit(start)
-    if single_task_limit and df.limit(single_task_limit + 1).count() <= single_task_limit:
+    if within_limit is None:
+        within_limit = bool(single_task_limit) and \
+            df.limit(single_task_limit + 1).count() <= single_task_limit
+    if within_limit:
         position = F.row_number().over(Window.orderBy(*order_by))
         return df.withColumn(id_col, (base + position).cast("long"))
     return _range_ids(df, order_by, id_col, base, partitions)

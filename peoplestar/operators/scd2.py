@@ -57,7 +57,8 @@ def tracked_signature(prefix: str = "") -> F.Column:
     return F.struct(*[null_as_empty(prefix + c).alias(c) for c in TRACKED.values()])
 
 
-def build_history(accepted: DataFrame, backdate: bool = True) -> DataFrame:
+def build_history(accepted: DataFrame, backdate: bool = True,
+                  within_limit: bool | None = None) -> DataFrame:
     """Type-2 history after applying every load of ``accepted`` in load-date order.
 
     One shuffle by employee id; each window partition holds one employee's
@@ -88,7 +89,8 @@ def build_history(accepted: DataFrame, backdate: bool = True) -> DataFrame:
         F.coalesce(nxt, F.lit(OPEN_END)).alias("effective_end_date"),
         nxt.isNull().alias("is_current"),
     )
-    keyed = sequential_ids(versions, ["_load", "employee_id"], "employee_sk")
+    keyed = sequential_ids(versions, ["_load", "employee_id"], "employee_sk",
+                           within_limit=within_limit)
     return keyed.select(*EMPLOYEE_HISTORY.fieldNames())
 
 

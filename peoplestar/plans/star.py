@@ -27,7 +27,8 @@ from peoplestar.operators.dimensions import (
     load_dim_job_grade,
 )
 from peoplestar.operators.facts import attendance_fact, headcount_snapshot_fact, payroll_fact
-from peoplestar.operators.joins import maybe_broadcast, row_bounds
+from peoplestar.operators.joins import BROADCAST_ROW_LIMIT, maybe_broadcast, row_bounds
+from peoplestar.operators.keys import SINGLE_TASK_LIMIT
 from peoplestar.operators.scd2 import build_history
 from peoplestar.operators.staging import latest_load, validate_extract
 from peoplestar.sources.raw import RawTables, read_raw_tables
@@ -72,6 +73,16 @@ class Star:
     def rejected(self) -> DataFrame:
         return self._validated.rejected
 
+    @cached_property
+    def accepted_within_limit(self) -> bool:
+        """Whether the accepted rows fit the single-task numbering bound.
+
+        Every dimension has at most as many rows as the accepted extract
+        rows, so this one measurement bounds all of them.
+        """
+        limit = min(SINGLE_TASK_LIMIT, BROADCAST_ROW_LIMIT)
+        return self.accepted.limit(limit + 1).count() <= limit
+
     @cached_property
     def master(self) -> DataFrame:
         """Accepted rows of the latest extract load."""
@@ -84,15 +95,19 @@ class Star:
 
     @cached_property
     def dim_department(self) -> DataFrame:
-        return load_dim_department(self.accepted)
+        return load_dim_department(self.accepted, within_limit=self._bound())
 
     @cached_property
     def dim_job_grade(self) -> DataFrame:
-        return load_dim_job_grade(self.accepted)
+        return load_dim_job_grade(self.accepted, within_limit=self._bound())
 
     @cached_property
     def employee_history(self) -> DataFrame:
-        return build_history(self.accepted)
+        return build_history(self.accepted, within_limit=self._bound())
+
+    def _bound(self) -> bool | None:
+        # True proves every dimension small; otherwise each step measures its own input.
+        return True if self.accepted_within_limit else None
 
     @cached_property
     def employee_enrichment(self) -> DataFrame:
@@ -105,7 +120,9 @@ class Star:
 
     @cached_property
     def small_dimensions(self) -> dict[str, bool]:
-        """Which lookup dimensions are within the broadcast bound (one counting job)."""
+        """Which lookup dimensions are within the broadcast bound (at most one counting job)."""
+        if self.accepted_within_limit:
+            return {"history": True, "departments": True, "grades": True}
         return row_bounds({
             "history": self.employee_history,
             "departments": self.dim_department,
