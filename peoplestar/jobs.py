@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peoplestar.operators.dedup import dedupe_by_key, latest_by_key
+from peoplestar.operators.dedup import drop_copies, latest_by_key
 from peoplestar.plans import audits, measures, model, refresh, reports, semantic, summaries
 from peoplestar.plans.star import Star
 from peoplestar.session import new_work_dir
@@ -331,8 +331,8 @@ def payroll_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def attendance_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Attendance records with repeats removed."""
-    return dedupe_by_key(read_raw_tables(spark, source_dir).attendance_records, "attendance_id")
+    """Attendance records with repeats removed (equal attendance ids are copies)."""
+    return drop_copies(read_raw_tables(spark, source_dir).attendance_records)
 
 
 # Streams ------------------------------------------------------------------------------

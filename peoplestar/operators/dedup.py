@@ -28,6 +28,16 @@ def dedupe_by_key(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Remove exact repeats, for tables whose equal record ids are promised to be copies.
+
+    With that promise one row per id is the same as one row per distinct
+    row, which Spark computes with a hash aggregation on the whole row
+    (no sort), partial-aggregated before the shuffle.
+    """
+    return df.distinct()
+
+
 def latest_by_key(df: DataFrame, key: str, version: str) -> DataFrame:
     """One row per trimmed ``key``: the row with the greatest ``version``.
 
