@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peoplestar.functions import business_key, ratio
+from peoplestar.plans import semantic
 from peoplestar.plans.measures import pay_equity_gap
 from peoplestar.plans.star import Star
 
@@ -109,8 +110,7 @@ def region_ranking(star: Star, day: dt.date = YEAR_END_2024) -> DataFrame:
         F.count_distinct("employee_sk").alias("active_headcount")
     )
     # Ranks the aggregated rows: one per location.
-    order = Window.orderBy(F.desc("active_headcount"), F.asc_nulls_last("location"))
-    return agg.withColumn("rank", F.row_number().over(order).cast("int"))
+    return rank_by(agg, "active_headcount", "location")
 
 
 def risk_scatter(star: Star) -> DataFrame:
@@ -446,3 +446,38 @@ def department_transfers(history: DataFrame) -> DataFrame:
     return moves.groupBy("transfer_date", "from_department", "to_department").agg(
         F.count(F.lit(1)).alias("transfers")
     )
+
+
+# Generic report helpers --------------------------------------------------------------
+
+def rank_by(df: DataFrame, value: str, key: str, name: str = "rank") -> DataFrame:
+    """Rank the rows of an aggregated result by ``value`` descending, then ``key`` (NULL last).
+
+    Meant for already aggregated rows (one per ``key``); ranks are never shared.
+    """
+    order = Window.orderBy(F.desc(value), F.asc_nulls_last(key))
+    return df.withColumn(name, F.row_number().over(order).cast("int"))
+
+
+def drill_through(star: Star, fact: str, where: Column) -> DataFrame:
+    """Detail rows of ``fact`` behind a selection ``where`` over its dimension attributes.
+
+    ``fact`` is ``"snapshot"`` or ``"payroll"``; ``where`` may use any column of
+    the corresponding model in :mod:`peoplestar.plans.semantic`.
+    """
+    models = {"snapshot": semantic.snapshot_model, "payroll": semantic.payroll_model}
+    return models[fact](star).where(where)
+
+
+def kpi_summary(star: Star, by: list[str], measures: list[str], where: Column | None = None
+                ) -> DataFrame:
+    """Headcount measures per ``by`` group plus a total row recomputed over all rows.
+
+    The total is a separate aggregation of the same rows (never a sum of the
+    group values), marked by ``is_total``.
+    """
+    groups = semantic.headcount_table(star, by, where, measures).withColumn("is_total", F.lit(False))
+    total = semantic.headcount_table(star, [], where, measures).select(
+        *[F.lit(None).cast(groups.schema[c].dataType).alias(c) for c in by], *measures
+    ).withColumn("is_total", F.lit(True))
+    return groups.unionByName(total).select(*by, "is_total", *measures)

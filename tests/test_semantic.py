@@ -107,3 +107,22 @@ def test_pay_equity_gap_mean_of_means(spark):
     by_gender = {r.gender: r.pay_equity_gap for r in semantic.pay_equity_gap(star).collect()}
     assert _close(by_gender["Male"], 1 / 9) and _close(by_gender["Female"], -1 / 3)
     assert _close(semantic.pay_equity_gap(star, by=()).first()[0], -1 / 9)
+
+
+def test_kpi_summary_total_is_recomputed(star):
+    from peoplestar.plans.reports import kpi_summary
+
+    out = kpi_summary(star, ["department_name"], ["active_headcount"],
+                      where=F.col("date_sk") == 20241231)
+    total = out.where("is_total").first().active_headcount
+    groups = [r.active_headcount for r in out.where("NOT is_total").collect()]
+    distinct = semantic.active_headcount(star, [], F.col("date_sk") == 20241231).first()[0]
+    assert total == distinct and total <= sum(g or 0 for g in groups)
+
+
+def test_drill_through_returns_detail_rows(star):
+    from peoplestar.plans.reports import drill_through
+
+    rows = drill_through(star, "snapshot", F.col("is_termination") & (F.col("gender") == "Male"))
+    assert rows.count() == star.fact_headcount_snapshot.join(
+        star.employee_enrichment, "employee_sk").where("is_termination AND gender = 'Male'").count()
