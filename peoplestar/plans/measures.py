@@ -122,7 +122,7 @@ def _payroll_with_dates(star: Star) -> DataFrame:
 def payroll_measures(star: Star) -> DataFrame:
     """Payroll cost, net pay, overtime, deductions, paid employees and ratios per department and month."""
     f = _payroll_with_dates(star).join(
-        star.joinable("departments", star.dim_department.select("department_sk", "department_name")), "department_sk"
+        star.department_names(), "department_sk"
     )
     keys = ["department_name", "pay_year", "pay_month"]
     per_emp = f.groupBy(*keys, "employee_sk").agg(
@@ -151,7 +151,7 @@ def avg_salary_by_grade(star: Star) -> DataFrame:
     number of grades that had pay that year, as the report measure does.
     """
     f = _payroll_with_dates(star).join(
-        star.joinable("grades", star.dim_job_grade.select("job_grade_sk", "grade_name")), "job_grade_sk"
+        star.grade_names(), "job_grade_sk"
     )
     per_emp = f.groupBy("pay_year", "grade_name", "employee_sk").agg(
         F.sum("gross_pay").alias("_gross")

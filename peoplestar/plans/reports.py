@@ -92,7 +92,7 @@ def exit_reason_breakdown(star: Star) -> DataFrame:
 def population_pyramid(star: Star, day: dt.date = YEAR_END_2024) -> DataFrame:
     """Active headcount by age band and gender on ``day``, negated for men."""
     s = _snapshot_on(star, day).where("is_active").select("employee_sk")
-    e = star.joinable("history", star.employee_enrichment.select("employee_sk", "age_band", "gender"))
+    e = star.enrichment_columns("age_band", "gender")
     agg = s.join(e, "employee_sk").groupBy("age_band", "gender").agg(
         F.count_distinct("employee_sk").alias("headcount")
     )
@@ -105,7 +105,7 @@ def population_pyramid(star: Star, day: dt.date = YEAR_END_2024) -> DataFrame:
 def region_ranking(star: Star, day: dt.date = YEAR_END_2024) -> DataFrame:
     """Locations ranked by active headcount on ``day`` (ties broken by location, NULL last)."""
     s = _snapshot_on(star, day).where("is_active").select("employee_sk")
-    h = star.joinable("history", star.employee_history.select("employee_sk", "location"))
+    h = star.history_columns("location")
     agg = s.join(h, "employee_sk").groupBy("location").agg(
         F.count_distinct("employee_sk").alias("active_headcount")
     )
@@ -118,7 +118,7 @@ def risk_scatter(star: Star) -> DataFrame:
     tenure = star.fact_headcount_snapshot.groupBy("employee_sk").agg(
         F.avg(F.col("tenure_days").cast("double")).alias("avg_tenure_days")
     )
-    e = star.joinable("history", star.employee_enrichment.select("employee_sk", "attrition_risk_score", "base_salary"))
+    e = star.enrichment_columns("attrition_risk_score", "base_salary")
     return e.join(tenure, "employee_sk", "left")
 
 
@@ -144,7 +144,7 @@ def department_payroll_share(star: Star, year: int = 2024) -> DataFrame:
     f = star.fact_payroll_monthly.where(
         F.col("date_sk").between(year * 10000 + 101, year * 10000 + 1231)
     )
-    agg = f.join(star.joinable("departments", star.dim_department.select("department_sk", "department_name")), "department_sk") \
+    agg = f.join(star.department_names(), "department_sk") \
         .groupBy("department_name").agg(
             F.sum("gross_pay").cast("decimal(22,2)").alias("payroll_cost")
         )
@@ -165,9 +165,9 @@ def tenure_histogram(star: Star, day: dt.date = YEAR_END_2024) -> DataFrame:
 def leaver_drill_through(star: Star) -> DataFrame:
     """Detail rows behind the snapshot's terminations."""
     s = star.fact_headcount_snapshot.where("is_termination")
-    d = star.joinable("departments", star.dim_department.select("department_sk", "department_name"))
-    h = star.joinable("history", star.employee_history.select("employee_sk", "employee_id"))
-    e = star.joinable("history", star.employee_enrichment.select("employee_sk", "exit_reason", "attrition_category"))
+    d = star.department_names()
+    h = star.history_columns("employee_id")
+    e = star.enrichment_columns("exit_reason", "attrition_category")
     j = s.join(d, "department_sk").join(h, "employee_sk").join(e, "employee_sk")
     return j.select(
         "employee_id",
@@ -186,7 +186,7 @@ def kpi_summary_totals(star: Star, day: dt.date = YEAR_END_2024) -> DataFrame:
     distinct versions over all rows rather than adding department counts.
     """
     s = _snapshot_on(star, day).join(
-        star.joinable("departments", star.dim_department.select("department_sk", "department_name")), "department_sk"
+        star.department_names(), "department_sk"
     )
     per_emp = s.groupBy("department_name", "employee_sk").agg(
         F.bool_or("is_active").alias("_a"), F.bool_or("is_termination").alias("_t")
@@ -215,7 +215,7 @@ def kpi_summary_totals(star: Star, day: dt.date = YEAR_END_2024) -> DataFrame:
 def attrition_by_age_band(star: Star) -> DataFrame:
     """Snapshot leavers, mean monthly active headcount and attrition rate per age band."""
     s = star.fact_headcount_snapshot.join(
-        star.joinable("history", star.employee_enrichment.select("employee_sk", "age_band")), "employee_sk"
+        star.enrichment_columns("age_band"), "employee_sk"
     )
     terms = s.where("is_termination").groupBy("age_band").agg(
         _nonzero(F.count_distinct("employee_sk")).alias("terminations")
@@ -281,7 +281,7 @@ def headcount_flow_by_month(star: Star) -> DataFrame:
 def absence_rate_by_department_month(star: Star) -> DataFrame:
     """Attendance rows, absences, leave, hours and absence rate per department and month."""
     f = star.fact_attendance_daily.join(
-        star.joinable("departments", star.dim_department.select("department_sk", "department_name")), "department_sk"
+        star.department_names(), "department_sk"
     ).withColumns({
         "year": (F.col("date_sk") / 10000).cast("int"),
         "month": ((F.col("date_sk") / 100).cast("int") % 100).cast("int"),
@@ -359,7 +359,7 @@ def grade_band_drift(star: Star) -> DataFrame:
 def overtime_by_region_month(star: Star) -> DataFrame:
     """Overtime pay and its share of payroll cost per employee location and pay month."""
     f = star.fact_payroll_monthly.join(
-        star.joinable("history", star.employee_history.select("employee_sk", "location")), "employee_sk"
+        star.history_columns("location"), "employee_sk"
     ).withColumns({
         "pay_year": (F.col("date_sk") / 10000).cast("int"),
         "pay_month": ((F.col("date_sk") / 100).cast("int") % 100).cast("int"),

@@ -133,6 +133,24 @@ class Star:
         """``df`` (a projection of dimension ``which``) hinted for broadcast if it was measured small."""
         return maybe_broadcast(df, self.small_dimensions[which])
 
+    def department_names(self) -> DataFrame:
+        """``department_sk, department_name`` ready to join to a fact."""
+        return self.joinable(
+            "departments", self.dim_department.select("department_sk", "department_name")
+        )
+
+    def grade_names(self) -> DataFrame:
+        """``job_grade_sk, grade_name`` ready to join to a fact."""
+        return self.joinable("grades", self.dim_job_grade.select("job_grade_sk", "grade_name"))
+
+    def history_columns(self, *cols: str) -> DataFrame:
+        """``employee_sk`` plus history columns, ready to join to a fact."""
+        return self.joinable("history", self.employee_history.select("employee_sk", *cols))
+
+    def enrichment_columns(self, *cols: str) -> DataFrame:
+        """``employee_sk`` plus enrichment columns, ready to join to a fact."""
+        return self.joinable("history", self.employee_enrichment.select("employee_sk", *cols))
+
     @cached_property
     def month_ends(self) -> DataFrame:
         return month_end_spine(
@@ -180,8 +198,7 @@ class Star:
     def snapshot_with_dates(self) -> DataFrame:
         """Snapshot rows with their month-end date and department name."""
         f = self.fact_headcount_snapshot
-        d = self.joinable("departments", self.dim_department.select("department_sk", "department_name"))
-        return f.join(d, "department_sk").withColumn(
+        return f.join(self.department_names(), "department_sk").withColumn(
             "snapshot_date", F.to_date(F.col("date_sk").cast("string"), "yyyyMMdd")
         )
 

@@ -28,10 +28,10 @@ def _snapshot_star(star: Star, with_grade: bool) -> DataFrame:
         "fiscal_quarter",
     ))
     f = star.fact_headcount_snapshot.join(dates, "date_sk").join(
-        star.joinable("departments", star.dim_department.select("department_sk", "department_name")), "department_sk"
+        star.department_names(), "department_sk"
     )
     if with_grade:
-        f = f.join(star.joinable("grades", star.dim_job_grade.select("job_grade_sk", "grade_name")), "job_grade_sk")
+        f = f.join(star.grade_names(), "job_grade_sk")
     return f
 
 
