@@ -39,9 +39,12 @@ TRACKED = {
 
 
 def staged_versions(accepted: DataFrame) -> DataFrame:
-    """Accepted extract rows in history shape, with the creating load date."""
+    """Accepted extract rows in history shape, with the creating load date.
+
+    Accepted rows already carry trimmed employee ids.
+    """
     return accepted.select(
-        business_key("employee_id").alias("employee_id"),
+        "employee_id",
         "first_name",
         "last_name",
         business_key("department").alias("department_id"),

@@ -68,7 +68,9 @@ def validate_extract(extract: DataFrame) -> ValidatedExtract:
         F.struct(*cols).alias("_row"),
         *[cond.alias(reason) for reason, cond in flags.items()],
     )
-    per_key = rows.groupBy("load_date", "_key").agg(
+    # Partitioned by employee alone, so the per-employee history window that
+    # follows reuses this partitioning instead of shuffling the rows again.
+    per_key = rows.repartition("_key").groupBy("load_date", "_key").agg(
         *[F.bool_or(reason).alias(reason) for reason in flags],
         (F.min("_norm") != F.max("_norm")).alias("duplicate_id"),
         F.min("_row").alias("_row"),
