@@ -12,10 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from peoplestar.functions import business_key
 from peoplestar.sources.schemas import ATTENDANCE_RECORD
-from peoplestar.streaming.common import BATCH_COLUMN, read_file_stream, run_to_completion
+from peoplestar.streaming.common import (
+    BATCH_COLUMN,
+    read_batches,
+    read_file_stream,
+    run_to_completion,
+    write_batch,
+)
 
 ABSENCE_SCHEMA = "department string, work_date date, records bigint, absent bigint, " \
                  "on_leave bigint, present bigint"
@@ -50,20 +57,14 @@ def start_absence_stream(
     """Update the absence results table as attendance files arrive.
 
     The aggregation runs in update mode: each micro-batch emits the new
-    totals of the days it touched, which are stored in the batch's own
-    partition. Aggregation and de-duplication state live in ``checkpoint``,
+    totals of the days it touched, which are stored write-once under the
+    batch's id. Aggregation and de-duplication state live in ``checkpoint``,
     so a restart neither loses nor double counts records.
     """
     counts = absence_counts(read_file_stream(spark, landing, ATTENDANCE_RECORD, max_files_per_trigger))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(results_root)
-        )
+        write_batch(spark, batch, results_root, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(store)
     return run_to_completion(writer, checkpoint, available_now)
@@ -71,7 +72,7 @@ def start_absence_stream(
 
 def read_absence_results(spark: SparkSession, results_root: str) -> DataFrame:
     """Current totals: for each (department, day) the row of the latest batch that updated it."""
-    rows = spark.read.schema(f"{ABSENCE_SCHEMA}, {BATCH_COLUMN} bigint").parquet(results_root)
+    rows = read_batches(spark, results_root, StructType.fromDDL(ABSENCE_SCHEMA))
     latest = rows.groupBy("department", "work_date").agg(
         F.max(F.struct(BATCH_COLUMN, "records", "absent", "on_leave", "present")).alias("_r")
     )

@@ -3,10 +3,10 @@
 Each arriving load is validated (rejected rows go to a quarantine table),
 then applied to the stored history with
 :func:`~peoplestar.operators.scd2.apply_load`. The history after load ``L``
-is written as its own version folder ``version=L``; a small log records the
-loads already applied. A restart skips logged loads, and a load whose history
-was written but not yet logged is simply applied again from the previous
-version, which rewrites the same rows and keys.
+is written write-once to its own folder; a small log records the loads
+already applied and where their history is. A restart skips logged loads, and
+a load whose history was written but not yet logged is applied again from the
+previous version into a new folder, giving the same rows and keys.
 
 A load is complete when its file lands: a load must arrive as one file (or as
 files landed together in one micro-batch). Loads inside a micro-batch are
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,51 +28,69 @@ from peoplestar.sources.schemas import EMPLOYEE_EXTRACT, EMPLOYEE_HISTORY
 from peoplestar.streaming.common import is_directory, read_file_stream, run_to_completion
 
 
+LOG_SCHEMA = "load_date date, history string, quarantine string"
+REJECT_SCHEMA = "load_date date, employee_id string, reason string"
+
+
 class HistoryStore:
-    """Versioned history folders plus the log of applied loads, under one root."""
+    """Write-once history versions plus the log of applied loads, under one root.
+
+    Each applied load writes the whole history after it, and its rejected
+    rows, to fresh folders; the log row written afterwards marks the load as
+    applied and says where both are. Folders of an interrupted attempt are
+    never referenced, and nothing is overwritten.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.versions = os.path.join(root, "history")
         self.log = os.path.join(root, "applied_loads")
-        self.quarantine = os.path.join(root, "quarantine")
 
-    def applied_loads(self) -> list[dt.date]:
-        """Load dates already applied, oldest first (one small row per load)."""
+    def _entries(self) -> dict[dt.date, tuple[str, str]]:
+        """Applied load -> (history folder, quarantine folder); one row per applied load."""
         if not is_directory(self.spark, self.log):
-            return []
-        rows = self.spark.read.schema("load_date date").parquet(self.log).distinct().collect()
-        return sorted(r.load_date for r in rows)
-
-    def version_path(self, load_date: dt.date) -> str:
-        return os.path.join(self.versions, f"version={load_date.isoformat()}")
+            return {}
+        rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log).groupBy("load_date").agg(
+            F.min(F.struct("history", "quarantine")).alias("e")
+        ).collect()
+        return {r.load_date: (r.e.history, r.e.quarantine) for r in rows}
 
-    def read_version(self, load_date: dt.date) -> DataFrame:
-        return self.spark.read.schema(EMPLOYEE_HISTORY).parquet(self.version_path(load_date))
+    def applied_loads(self) -> list[dt.date]:
+        """Load dates already applied, oldest first."""
+        return sorted(self._entries())
 
     def current(self) -> DataFrame | None:
         """The history after the last applied load, or None before the first."""
-        loads = self.applied_loads()
-        return self.read_version(loads[-1]) if loads else None
+        entries = self._entries()
+        if not entries:
+            return None
+        history, _ = entries[max(entries)]
+        return self.spark.read.schema(EMPLOYEE_HISTORY).parquet(history)
+
+    def quarantine(self) -> DataFrame:
+        """Rejected rows of every applied load."""
+        folders = [q for _, q in self._entries().values()]
+        if not folders:
+            return self.spark.createDataFrame([], REJECT_SCHEMA)
+        return self.spark.read.schema(REJECT_SCHEMA).parquet(*folders)
+
+    def _attempt(self, kind: str, load_date: dt.date) -> str:
+        return os.path.join(self.root, kind, f"load={load_date.isoformat()}",
+                            f"attempt={uuid.uuid4().hex}")
 
     def apply(self, extract_rows: DataFrame, load_date: dt.date) -> None:
-        """Validate one load, quarantine its rejects, apply it and log it."""
+        """Validate one load, store its rejects, apply it and log it."""
         checked = validate_extract(extract_rows)
-        (
-            checked.rejected.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_date")
-            .parquet(self.quarantine)
-        )
-        new_history = apply_load(self.current(), checked.accepted, load_date)
-        new_history.write.mode("overwrite").parquet(self.version_path(load_date))
-        self.spark.createDataFrame([(load_date,)], "load_date date").write.mode("append").parquet(
-            self.log
-        )
+        quarantine = self._attempt("quarantine", load_date)
+        checked.rejected.write.mode("errorifexists").parquet(quarantine)
+        history = self._attempt("history", load_date)
+        apply_load(self.current(), checked.accepted, load_date) \
+            .write.mode("errorifexists").parquet(history)
+        self.spark.createDataFrame([(load_date, history, quarantine)], LOG_SCHEMA) \
+            .write.mode("append").parquet(self.log)
 
     def quarantine_late_load(self, extract_rows: DataFrame) -> None:
-        """A load older than the last applied one cannot be applied in order: quarantine it."""
+        """A load older than the last applied one cannot be applied in order: set it aside."""
         (
             extract_rows.select(
                 "load_date",
@@ -79,10 +98,8 @@ class HistoryStore:
                 F.lit("late_load").alias("reason"),
             )
             .distinct()
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_date")
-            .parquet(self.quarantine)
+            .write.mode("errorifexists")
+            .parquet(os.path.join(self.root, "late_loads", f"attempt={uuid.uuid4().hex}"))
         )
 
 

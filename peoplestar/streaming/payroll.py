@@ -14,7 +14,7 @@ from peoplestar.streaming.common import (
     read_batches,
     read_file_stream,
     run_to_completion,
-    write_batch_partition,
+    write_batch,
 )
 
 
@@ -41,8 +41,9 @@ def start_payroll_fact_stream(
 ):
     """Resolve arriving payroll files into fact rows and append them to ``fact_root``.
 
-    Each micro-batch lands in its own partition and is replaced, never
-    duplicated, if it is re-run after a failure; stream progress lives in
+    Each micro-batch is stored write-once and read through a commit log
+    (:class:`~peoplestar.streaming.common.BatchTable`), so a batch re-run after
+    a failure is never counted twice; stream progress lives in
     ``checkpoint``, so a restart continues with the first unprocessed file.
     """
     records = read_file_stream(spark, landing, PAYROLL_RECORD, max_files_per_trigger)
@@ -50,7 +51,7 @@ def start_payroll_fact_stream(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         facts = payroll_fact(batch, dims.employee_history, dims.departments, dims.grades, bounds,
                              dims.small)
-        write_batch_partition(facts, fact_root, batch_id)
+        write_batch(spark, facts, fact_root, batch_id)
 
     return run_to_completion(records.writeStream.foreachBatch(load_batch), checkpoint, available_now)
 
@@ -71,7 +72,7 @@ def start_payroll_upsert_stream(
     """Keep the latest version of every payroll record as payroll files arrive.
 
     Each micro-batch is reduced to its latest row per payroll id and stored
-    in its own partition (merge on read). Taking the latest row is
+    write-once in its own folder (merge on read). Taking the latest row is
     associative, commutative and idempotent, so the table read by
     :func:`read_latest_payroll` is the same whatever the batch boundaries,
     replays and restarts.
@@ -79,7 +80,7 @@ def start_payroll_upsert_stream(
     records = read_file_stream(spark, landing, PAYROLL_RECORD, max_files_per_trigger)
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(latest_by_key(batch, "payroll_id", "load_date"), table_root, batch_id)
+        write_batch(spark, latest_by_key(batch, "payroll_id", "load_date"), table_root, batch_id)
 
     return run_to_completion(records.writeStream.foreachBatch(upsert_batch), checkpoint, available_now)
 
@@ -91,5 +92,5 @@ def read_latest_payroll(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def compact_latest_payroll(spark: SparkSession, table_root: str, target: str) -> None:
-    """Write the merged latest-version table to ``target`` (for readers that want one copy)."""
-    read_latest_payroll(spark, table_root).write.mode("overwrite").parquet(target)
+    """Write the merged latest-version table to a new folder ``target`` (one copy for readers)."""
+    read_latest_payroll(spark, table_root).write.mode("errorifexists").parquet(target)

@@ -127,3 +127,15 @@ def test_history_stream_applies_each_load_once_across_restarts(spark, scratch):
     expected = build_history(validate_extract(raw).accepted)
     assert _sorted(history_stream.read_history(spark, store)) == _sorted(expected)
     assert history_stream.HistoryStore(spark, store).applied_loads() == loads
+
+
+def test_batch_written_twice_is_read_once(spark, scratch):
+    from peoplestar.streaming.common import BatchTable
+
+    table = BatchTable(spark, os.path.join(scratch, "t"))
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
+    table.write(rows, 0)
+    table.write(rows, 0)          # the same batch re-run after a failure
+    table.write(rows.limit(1), 1)
+    got = table.read(rows.schema)
+    assert sorted((r.n, r.batch_id) for r in got.collect()) == [(1, 0), (1, 1), (2, 0)]
