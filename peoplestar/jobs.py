@@ -426,3 +426,8 @@ def headcount_by_gender_grade(spark: SparkSession, source_dir: str) -> DataFrame
         star, ["gender", "grade_name"], where=F.col("date_sk") == 20241231,
         measures=["active_headcount", "terminations", "attrition_rate"],
     )
+
+
+def attendance_hours_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours, absence rate and holiday days per department and ISO week."""
+    return reports.attendance_hours_by_week(_star(spark, source_dir))

@@ -481,3 +481,32 @@ def kpi_summary(star: Star, by: list[str], measures: list[str], where: Column |
         *[F.lit(None).cast(groups.schema[c].dataType).alias(c) for c in by], *measures
     ).withColumn("is_total", F.lit(True))
     return groups.unionByName(total).select(*by, "is_total", *measures)
+
+
+def attendance_hours_by_week(star: Star) -> DataFrame:
+    """Hours worked, rows and absence rate per department and ISO week (Monday start).
+
+    Each week also carries its US and UK holiday days from the calendar, so
+    short weeks can be told apart from absence.
+    """
+    # The calendar has a fixed size; it is broadcast to the fact.
+    days = F.broadcast(star.dim_date.select(
+        "date_sk", F.to_date(F.date_trunc("week", "full_date")).alias("week_start"), "week_number"
+    ))
+    f = star.fact_attendance_daily.join(days, "date_sk").join(star.department_names(), "department_sk")
+    agg = f.groupBy("department_name", "week_start", "week_number").agg(
+        F.count(F.lit(1)).alias("attendance_rows"),
+        F.count(F.when(F.col("is_absent"), F.lit(1))).alias("absent_rows"),
+        F.sum("hours_worked").cast("decimal(15,2)").alias("hours_worked"),
+    )
+    weeks = star.dim_date.groupBy(F.to_date(F.date_trunc("week", "full_date")).alias("week_start")).agg(
+        F.count(F.when(F.col("is_holiday_us"), F.lit(1))).alias("us_holiday_days"),
+        F.count(F.when(F.col("is_holiday_uk"), F.lit(1))).alias("uk_holiday_days"),
+    )
+    out = agg.join(F.broadcast(weeks), "week_start", "left")
+    return out.select(
+        "department_name", "week_start", F.col("week_number").alias("iso_week"),
+        "attendance_rows", "absent_rows", "hours_worked",
+        ratio("absent_rows", "attendance_rows").alias("absence_rate"),
+        "us_holiday_days", "uk_holiday_days",
+    )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+
+from builders import D
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -36,3 +38,23 @@ def test_update_from_overwrites_with_null_and_keeps_unmatched(spark):
     src = spark.createDataFrame([("a", None), ("b", "new")], "id string, extra string")
     out = update_from(t, src, ["id"], {"extra": "extra"}, where=F.col("n") < 3)
     assert sorted(map(tuple, out.collect())) == [("a", 1, None), ("b", 2, "new"), ("c", 3, "z")]
+
+
+def test_staging_csv_binds_by_position_and_fails_fast(spark, scratch):
+    import os
+
+    from peoplestar.sources.raw import read_staging_csv
+    from peoplestar.sources.schemas import HOLIDAY
+
+    good = os.path.join(scratch, "good.csv")
+    with open(good, "w") as f:
+        # Header names differ from the schema: columns bind by position. Names are made up.
+        f.write("d,us,uk,name\n2024-12-25,true,true,Winter Day\n2024-12-26,,true,\n")
+    rows = sorted(read_staging_csv(spark, good, HOLIDAY).collect())
+    assert [tuple(r) for r in rows] == [
+        (D(2024, 12, 25), True, True, "Winter Day"), (D(2024, 12, 26), None, True, None)]
+    bad = os.path.join(scratch, "bad.csv")
+    with open(bad, "w") as f:
+        f.write("d,us,uk,name\nnot-a-date,true,true,X\n")
+    with pytest.raises(Exception):
+        read_staging_csv(spark, bad, HOLIDAY).collect()
