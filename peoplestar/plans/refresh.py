@@ -22,6 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from peoplestar.operators.calendar import build_dim_date, date_spine, month_end_spine
 from peoplestar.operators.dimensions import (
@@ -36,10 +37,47 @@ from peoplestar.operators.staging import latest_load, validate_extract
 from peoplestar.plans import audits
 from peoplestar.plans.star import StarOptions
 from peoplestar.sources.raw import RawTables, read_raw_tables
-from peoplestar.sources.schemas import EMPLOYEE_HISTORY
-from peoplestar.sources.tables import refresh_statistics
+from peoplestar.sources.schemas import (
+    DIM_DATE,
+    DIM_DEPARTMENT,
+    DIM_JOB_GRADE,
+    EMPLOYEE_ENRICHMENT,
+    EMPLOYEE_HISTORY,
+    FACT_ATTENDANCE,
+    FACT_HEADCOUNT,
+    FACT_PAYROLL,
+)
+from peoplestar.sources.tables import conform, refresh_statistics
 from peoplestar.streaming.common import is_directory
 
+# Declared NOT NULL columns and text length limits of the star tables.
+REQUIRED = {
+    "dim_date": ["date_sk", "full_date"],
+    "dim_department": ["department_sk", "department_id"],
+    "dim_job_grade": ["job_grade_sk", "job_grade_id"],
+    "dim_employee": ["employee_sk", "employee_id", "effective_start_date", "effective_end_date",
+                     "is_current"],
+    "fact_payroll_monthly": ["employee_sk", "department_sk", "date_sk", "job_grade_sk"],
+    "fact_attendance_daily": ["employee_sk", "department_sk", "date_sk"],
+    "fact_headcount_snapshot": ["employee_sk", "department_sk", "date_sk", "job_grade_sk"],
+}
+MAX_LENGTHS = {
+    "dim_department": {"department_id": 20, "department_name": 100},
+    "dim_job_grade": {"job_grade_id": 20, "grade_name": 50},
+    "dim_employee": {"employee_id": 20, "department_id": 20, "job_grade_id": 20, "manager_id": 20},
+}
+SCHEMAS = {
+    "dim_date": DIM_DATE,
+    "dim_department": DIM_DEPARTMENT,
+    "dim_job_grade": DIM_JOB_GRADE,
+    "dim_employee": StructType(
+        EMPLOYEE_HISTORY.fields + [f for f in EMPLOYEE_ENRICHMENT.fields if f.name != "employee_sk"]
+    ),
+    "fact_payroll_monthly": FACT_PAYROLL,
+    "fact_attendance_daily": FACT_ATTENDANCE,
+    "fact_headcount_snapshot": FACT_HEADCOUNT,
+}
+
 STAR_TABLES = [
     "dim_date",
     "dim_department",
@@ -110,7 +148,11 @@ class StarBuild:
         done = self.completed()
         if name not in done:
             location = os.path.join(self.root, name, f"run={self.run_id}")
-            writer = build().write.mode("errorifexists")
+            df = build()
+            if name in SCHEMAS:
+                # Typed like the declared table: the write fails on a NULL key or overlong text.
+                df = conform(df, SCHEMAS[name], REQUIRED[name], MAX_LENGTHS.get(name))
+            writer = df.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(partition_by)
             writer.parquet(location)
