@@ -431,3 +431,8 @@ def headcount_by_gender_grade(spark: SparkSession, source_dir: str) -> DataFrame
 def attendance_hours_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours, absence rate and holiday days per department and ISO week."""
     return reports.attendance_hours_by_week(_star(spark, source_dir))
+
+
+def reconcile_fact_counts_half_open(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source/fact reconciliation with half-open validity intervals (no change-day doubles)."""
+    return audits.reconcile_fact_counts(_star(spark, source_dir, bounds="half_open"))
