@@ -15,6 +15,8 @@ from .words import find_words, mix, shingles, slices, text_buffers
 from .work import stored
 
 COORDINATES = 64
+#: Texts on each side that are compared at once.
+BLOCK = 256
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -62,6 +64,60 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, threshold: int) -
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
+def _sets(column: pa.ChunkedArray, words: int) -> list[np.ndarray]:
+    """The shingle set of each text of a column."""
+    found = []
+    for batch in slices(iter(pa.table({"text": column}).to_batches())):
+        sets, bounds = shingles(find_words(*text_buffers(batch.column("text"))), words)
+        found += np.split(sets, bounds[1:-1])
+    return found
+
+
+def _links_across(members: DataFrame, texts: DataFrame, words: int, threshold: int) -> DataFrame:
+    """Links ``a, b`` between different components whose nodes meet in posting lists.
+
+    ``members`` has ``node, component`` and the ``least`` node of a list. Nodes that lists
+    lead to each other form a family. In each family, the largest component stands back
+    and all other nodes are compared with whoever is not of their own component, block
+    by block on the full sets. A block gives one link from a node to each component.
+    """
+    family = connected_components(members.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    placed = stored(members.select("node", "component").distinct().join(family.withColumnRenamed("component", "family"), "node"), "families")
+    sizes = placed.groupBy("family", "component").agg(F.count("*").alias("n")).groupBy("family").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    dealt = (placed.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .join(texts.withColumnRenamed("doc_id", "node"), "node"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    others = dealt.where("component != main").withColumn("left", F.col("block")).withColumn("right", every)
+    all_nodes = dealt.withColumn("right", F.col("block")).withColumn("left", every)
+    # new names keep the two sides of the grouping apart, which come from one table
+    columns = [F.col(c).alias(c) for c in ("family", "left", "right", "node", "component", "text")]
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        links: list[tuple[int, int]] = []
+        if left.num_rows and right.num_rows:
+            sets = _sets(right.column("text"), words)
+            flat = np.concatenate(sets)
+            size = np.array([len(x) for x in sets])
+            order = np.argsort(flat, kind="stable")
+            flat, owner = flat[order], np.repeat(np.arange(len(sets)), size)[order]
+            nodes, component = (right.column(c).to_numpy() for c in ("node", "component"))
+            for own, node, group in zip(_sets(left.column("text"), words), left.column("node").to_pylist(),
+                                        left.column("component").to_pylist(), strict=True):
+                low, high = np.searchsorted(flat, own), np.searchsorted(flat, own, side="right")
+                count = high - low
+                at = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+                both = np.bincount(owner[at], minlength=len(sets))
+                near = np.flatnonzero((component != group) & (both > 0) & (100 * both >= threshold * (len(own) + size - both)))
+                links += [(node, int(nodes[near[i]])) for i in np.unique(component[near], return_index=True)[1]]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    key = ["family", "left", "right"]
+    return (others.select(*columns).groupBy(key).cogroup(all_nodes.select(*columns).groupBy(key))
+            .applyInArrow(compare, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of ``words``-word shingles overlap by ``threshold`` percent or more.
 
@@ -73,8 +129,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80, id_col
     out at once.
 
     Within a posting list, each node is first compared with one hub only, another in
-    each list; that joins large groups without comparing all their pairs. Only lists
-    that then still hold several groups are compared across these. Each link is
+    each list; that joins large groups without comparing all their pairs. Only where a
+    list then still holds several groups are these compared, in blocks. Each link is
     confirmed on the full sets of both texts.
 
     Returns one row per input row: ``doc_id, n_shingles, component_id, kept``. The
@@ -111,17 +167,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80, id_col
     hubs = prefix.groupBy("post").agg(F.min_by("node", F.xxhash64("post", "node")).alias("b"), F.count("*").alias("n")).where("n > 1")
     links = stored(linked(prefix.join(hubs, "post").select(F.col("node").alias("a"), "b")), "links")
 
-    groups = connected_components(links)
-    grouped = prefix.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    # the largest group of a list stands back; all others are compared with whoever is not of their own
-    main = (grouped.groupBy("post", "component").agg(F.count("*").alias("n")).groupBy("post")
-            .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1"))
-    open_lists = stored(grouped.join(main, "post").select("post", "node", "component", "main"), "groups")
-    others = open_lists.where("component != main").select("post", F.col("node").alias("a"), F.col("component").alias("own"))
-    across = (others.join(open_lists, "post")
-              .where((F.col("own") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("node"))))
-              .select("a", F.col("node").alias("b")))
-    more = stored(linked(across), "links")
+    grouped = prefix.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    lists = (grouped.groupBy("post").agg(F.min("node").alias("least"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high"))
+    open_lists = stored(grouped.join(lists, "post").select("node", "component", "least").distinct(), "groups")
+    more = stored(_links_across(open_lists, involved, words, threshold), "links")
     groups = connected_components(links.unionAll(more)).withColumnRenamed("node", "_node")
 
     found = nodes.join(groups, F.col("node") == F.col("_node"), "left").select("set_key", F.coalesce("component", "node").alias("component"))
