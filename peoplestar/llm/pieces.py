@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -29,7 +30,6 @@ class PieceModel:
         model = SentencePieceProcessor(model_proto=content)
         size = model.get_piece_size()
         self.ids: dict[str, int] = {}
-        self.scores: dict[str, float] = {}
         self.byte_ids = [0] * 256
         texts: list[bytes] = []
         for i in range(size):
@@ -42,8 +42,10 @@ class PieceModel:
                 texts.append(b"")
             else:
                 self.ids[piece] = i
-                self.scores[piece] = model.get_score(i)
                 texts.append(piece.replace(_BLANK, " ").encode())
+        #: Pieces in the order in which merges make them, and each one's place there.
+        self.merged = sorted(self.ids, key=lambda piece: -model.get_score(self.ids[piece]))
+        self.ranks = {piece: rank << 32 for rank, piece in enumerate(self.merged)}
         self.text = np.frombuffer(b"".join(texts), np.uint8)
         self.sizes = np.array([len(x) for x in texts], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -55,40 +57,40 @@ class PieceModel:
         and the merge's place falls below ``dropout``. Blanks come as ``U+2581``.
         Characters without a piece are spelled as bytes.
         """
-        scores = self.scores
+        ranks, merged = self.ranks, self.merged
         parts: list[str | None] = list(text)
         n = len(parts)
         after = list(range(1, n + 1))
         before = list(range(-1, n - 1))
-        agenda = [(-scores[pair], i, i + 1, pair) for i in range(n - 1)
-                  if (pair := text[i : i + 2]) in scores]
+        # an agenda entry is the rank of the merged piece and the place of its left part
+        agenda = [ranks[pair] + i for i in range(n - 1) if (pair := text[i : i + 2]) in ranks]
         heapify(agenda)
         skipped_below = int(dropout * (1 << 32))
         while agenda:
-            _, i, j, pair = heappop(agenda)
-            left, right = parts[i], parts[j] if j < n else None
-            if left is None or right is None or after[i] != j or left + right != pair:
+            entry = heappop(agenda)
+            i = entry & 0xFFFFFFFF
+            left, j, pair = parts[i], after[i], merged[entry >> 32]
+            if left is None or j >= n or left + parts[j] != pair:
                 continue
             if skipped_below:
-                x = (key ^ (i * 0x9E3779B97F4A7C15) ^ (len(pair) * 0xC2B2AE3D27D4EB4F)) & _MASK
-                x = ((x ^ (x >> 31)) * 0xBF58476D1CE4E5B9) & _MASK
-                x = ((x ^ (x >> 29)) * 0x94D049BB133111EB) & _MASK
-                if x >> 32 < skipped_below:
+                x = ((key ^ entry) * 0x9E3779B97F4A7C15) & _MASK
+                if ((x ^ x >> 29) * 0xBF58476D1CE4E5B9 & _MASK) >> 32 < skipped_below:
                     continue
             parts[i], parts[j] = pair, None
             k = after[i] = after[j]
             if k < n:
                 before[k] = i
-                if (joined := pair + parts[k]) in scores:
-                    heappush(agenda, (-scores[joined], i, k, joined))
+                if (joined := pair + parts[k]) in ranks:
+                    heappush(agenda, ranks[joined] + i)
             h = before[i]
-            if h >= 0 and (joined := parts[h] + pair) in scores:
-                heappush(agenda, (-scores[joined], h, i, joined))
+            if h >= 0 and (joined := parts[h] + pair) in ranks:
+                heappush(agenda, ranks[joined] + h)
+        ids = self.ids
         out: list[int] = []
         for part in parts:
             if part is not None:
-                if part in self.ids:
-                    out.append(self.ids[part])
+                if part in ids:
+                    out.append(ids[part])
                 else:
                     own = part.replace(_LITERAL, _BLANK)
                     out.extend(self.byte_ids[b] for b in own.encode())
@@ -118,18 +120,18 @@ def _model(content: bytes) -> tuple[PieceModel, dict]:
     return _workers[key]
 
 
-def _gather(lists: list[np.ndarray], place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists at the given places put together, and where each ends."""
-    sizes = np.array([len(x) for x in lists], np.int64)
+def _gather(found: list[bytes], place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids at the given places put together, and where those of each end."""
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
     starts = np.cumsum(sizes) - sizes
     own = sizes[place]
     ends = np.cumsum(own)
     flat = np.arange(ends[-1]) + np.repeat(starts[place] - ends + own, own)
-    return np.concatenate(lists)[flat], ends
+    return np.frombuffer(b"".join(found), np.int32)[flat], ends
 
 
 def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0,
-                  variants: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  variants: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode whole texts to piece ids, with merge dropout.
 
     With ``dropout=0`` the ids are those of the sentencepiece library. Otherwise a
@@ -160,7 +162,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
             variant = mix(np.repeat(doc_key, count) + index.astype(np.uint64)) % np.uint64(variants)
             keys = mix(units.hashes + variant + np.uint64(seed * 1_000_003 & _MASK)) if dropout else units.hashes
 
-            def cut(at: np.ndarray) -> list[np.ndarray]:
+            def cut(at: np.ndarray) -> list[bytes]:
                 found = []
                 for a, b, opening, key in zip(units.starts[at].tolist(), units.ends[at].tolist(),
                                               units.opening[at].tolist(), keys[at].tolist(), strict=True):
@@ -168,7 +170,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
                     if _BLANK in text:
                         text = text.replace(_BLANK, _LITERAL)
                     text = (" " * opening + text).replace(" ", _BLANK)
-                    found.append(np.array(model.encode(text, key, dropout), np.int32))
+                    found.append(array("i", model.encode(text, key, dropout)).tobytes())
                 return found
 
             ids, ends = np.zeros(0, np.int32), np.zeros(0, np.int64)
