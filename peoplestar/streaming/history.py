@@ -1,16 +1,16 @@
 """Type-2 employee history maintained as extract loads arrive.
 
-Each arriving load is validated (rejected rows go to a quarantine table),
-then applied to the stored history with
-:func:`~peoplestar.operators.scd2.apply_load`. The history after load ``L``
-is written write-once to its own folder; a small log records the loads
-already applied and where their history is. A restart skips logged loads, and
-a load whose history was written but not yet logged is applied again from the
-previous version into a new folder, giving the same rows and keys.
-
-A load is complete when its file lands: a load must arrive as one file (or as
-files landed together in one micro-batch). Loads inside a micro-batch are
-applied one by one in load-date order.
+Arriving rows are staged by micro-batch. A load is applied once it is complete:
+when rows of a later load arrive, or when a run has read all files that were
+there. It is validated first (rejected rows go to a quarantine table), then
+applied with :func:`~peoplestar.operators.scd2.apply_load` to the history that
+the load before it left.
+
+The history after each load is kept, in a folder of its own that is written
+once, and a small log says which rows it includes. When more rows of an applied
+load arrive, or a load that belongs before it, that load and those after it are
+applied again from the history before them. The result is the same whatever the
+order of the files, and however often the stream stops.
 """
 
 from __future__ import annotations
@@ -19,41 +19,48 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from peoplestar.operators.scd2 import apply_load
 from peoplestar.operators.staging import validate_extract
 from peoplestar.sources.schemas import EMPLOYEE_EXTRACT, EMPLOYEE_HISTORY
-from peoplestar.streaming.common import is_directory, read_file_stream, run_to_completion
+from peoplestar.streaming.common import (
+    BATCH_COLUMN,
+    BatchTable,
+    is_directory,
+    read_file_stream,
+    run_to_completion,
+)
 
 
-LOG_SCHEMA = "load_date date, history string, quarantine string"
+LOG_SCHEMA = "load_date date, sequence bigint, staged_batch bigint, history string, quarantine string"
 REJECT_SCHEMA = "load_date date, employee_id string, reason string"
 
 
 class HistoryStore:
-    """Write-once history versions plus the log of applied loads, under one root.
+    """Staged extract rows, the history after each load, and the log of applied loads.
 
-    Each applied load writes the whole history after it, and its rejected
-    rows, to fresh folders; the log row written afterwards marks the load as
-    applied and says where both are. Folders of an interrupted attempt are
-    never referenced, and nothing is overwritten.
+    The log's latest row for a load, by ``sequence``, says where its history and
+    rejected rows are and up to which micro-batch its staged rows are in it.
+    Folders of an interrupted attempt are never referenced, and nothing is
+    overwritten.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.log = os.path.join(root, "applied_loads")
+        self.staged = BatchTable(spark, os.path.join(root, "staged"))
 
-    def _entries(self) -> dict[dt.date, tuple[str, str]]:
-        """Applied load -> (history folder, quarantine folder); one row per applied load."""
+    def _entries(self) -> dict[dt.date, Row]:
+        """The latest log row of each applied load."""
         if not is_directory(self.spark, self.log):
             return {}
         rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log).groupBy("load_date").agg(
-            F.min(F.struct("history", "quarantine")).alias("e")
+            F.max(F.struct("sequence", "staged_batch", "history", "quarantine")).alias("e")
         ).collect()
-        return {r.load_date: (r.e.history, r.e.quarantine) for r in rows}
+        return {r.load_date: r.e for r in rows}
 
     def applied_loads(self) -> list[dt.date]:
         """Load dates already applied, oldest first."""
@@ -62,14 +69,14 @@ class HistoryStore:
     def current(self) -> DataFrame | None:
         """The history after the last applied load, or None before the first."""
         entries = self._entries()
-        if not entries:
-            return None
-        history, _ = entries[max(entries)]
-        return self.spark.read.schema(EMPLOYEE_HISTORY).parquet(history)
+        return self._history(entries[max(entries)]) if entries else None
+
+    def _history(self, entry: Row) -> DataFrame:
+        return self.spark.read.schema(EMPLOYEE_HISTORY).parquet(entry.history)
 
     def quarantine(self) -> DataFrame:
         """Rejected rows of every applied load."""
-        folders = [q for _, q in self._entries().values()]
+        folders = [e.quarantine for e in self._entries().values()]
         if not folders:
             return self.spark.createDataFrame([], REJECT_SCHEMA)
         return self.spark.read.schema(REJECT_SCHEMA).parquet(*folders)
@@ -78,29 +85,42 @@ class HistoryStore:
         return os.path.join(self.root, kind, f"load={load_date.isoformat()}",
                             f"attempt={uuid.uuid4().hex}")
 
-    def apply(self, extract_rows: DataFrame, load_date: dt.date) -> None:
+    def apply_complete_loads(self, newest_too: bool) -> None:
+        """Apply, in date order, every load whose staged rows are not all in the history yet.
+
+        The newest load is left for later unless ``newest_too``, as more of its
+        rows may be on the way.
+        """
+        rows = self.staged.read(EMPLOYEE_EXTRACT)
+        # One row per load date.
+        staged = {r.load_date: r.batch for r in
+                  rows.groupBy("load_date").agg(F.max(BATCH_COLUMN).alias("batch")).collect()}
+        entries = self._entries()
+        sequence = max((e.sequence for e in entries.values()), default=0)
+        before: Row | None = None
+        for load_date in sorted(staged):
+            entry = entries.get(load_date)
+            outdated = (entry is None or entry.staged_batch < staged[load_date]
+                        or (before is not None and entry.sequence < before.sequence))
+            if outdated:
+                if load_date == max(staged) and not newest_too:
+                    break
+                sequence += 1
+                load = rows.where(F.col("load_date") == F.lit(load_date)).drop(BATCH_COLUMN)
+                entry = self._apply(load, load_date, before, sequence, staged[load_date])
+            before = entry
+
+    def _apply(self, load: DataFrame, load_date: dt.date, before: Row | None, sequence: int, batch: int) -> Row:
         """Validate one load, store its rejects, apply it and log it."""
-        checked = validate_extract(extract_rows)
+        checked = validate_extract(load)
         quarantine = self._attempt("quarantine", load_date)
         checked.rejected.write.mode("errorifexists").parquet(quarantine)
         history = self._attempt("history", load_date)
-        apply_load(self.current(), checked.accepted, load_date) \
+        apply_load(self._history(before) if before else None, checked.accepted, load_date) \
             .write.mode("errorifexists").parquet(history)
-        self.spark.createDataFrame([(load_date, history, quarantine)], LOG_SCHEMA) \
-            .write.mode("append").parquet(self.log)
-
-    def quarantine_late_load(self, extract_rows: DataFrame) -> None:
-        """A load older than the last applied one cannot be applied in order: set it aside."""
-        (
-            extract_rows.select(
-                "load_date",
-                F.rtrim("employee_id").alias("employee_id"),
-                F.lit("late_load").alias("reason"),
-            )
-            .distinct()
-            .write.mode("errorifexists")
-            .parquet(os.path.join(self.root, "late_loads", f"attempt={uuid.uuid4().hex}"))
-        )
+        entry = Row(load_date=load_date, sequence=sequence, staged_batch=batch, history=history, quarantine=quarantine)
+        self.spark.createDataFrame([entry], LOG_SCHEMA).write.mode("append").parquet(self.log)
+        return entry
 
 
 def start_history_stream(
@@ -111,29 +131,22 @@ def start_history_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Apply arriving extract loads to the history stored under ``store_root``."""
+    """Apply arriving extract loads to the history stored under ``store_root``.
+
+    With ``available_now`` the newest load is applied when all files are read;
+    a stream that keeps running applies it when rows of the next load arrive.
+    """
     store = HistoryStore(spark, store_root)
     extracts = read_file_stream(spark, landing, EMPLOYEE_EXTRACT, max_files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            done = set(store.applied_loads())
-            # One row per load date in the micro-batch.
-            loads = sorted(r.load_date for r in batch.select("load_date").distinct().collect())
-            for load_date in loads:
-                rows = batch.where(F.col("load_date") == F.lit(load_date))
-                if load_date in done:
-                    continue
-                if done and load_date < max(done):
-                    store.quarantine_late_load(rows)
-                    continue
-                store.apply(rows, load_date)
-                done.add(load_date)
-        finally:
-            batch.unpersist()
-
-    return run_to_completion(extracts.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
+        store.staged.write(batch, batch_id)
+        store.apply_complete_loads(newest_too=False)
+
+    query = run_to_completion(extracts.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
+    if available_now:
+        store.apply_complete_loads(newest_too=True)
+    return query
 
 
 def read_history(spark: SparkSession, store_root: str) -> DataFrame:

@@ -129,6 +129,34 @@ def test_history_stream_applies_each_load_once_across_restarts(spark, scratch):
     assert history_stream.HistoryStore(spark, store).applied_loads() == loads
 
 
+def test_attendance_stream_keeps_records_older_than_those_seen(spark, scratch):
+    landing, results, ckpt = (os.path.join(scratch, x) for x in ("landing", "results", "ckpt"))
+    day = D(2024, 7, 1)
+    newer = attendance(spark, [attendance_row("A2", "EMP2", day, D(2024, 9, 2), attendance_code="A")])
+    older = attendance(spark, [attendance_row("A1", "EMP1", day, D(2024, 7, 2), attendance_code="P")])
+    again = newer.unionByName(attendance(spark, [attendance_row("A3", "EMP3", day, D(2024, 12, 1), attendance_code="L")]))
+    for i, rows in enumerate([newer, older, again]):
+        land(rows, landing, f"b{i}")
+        attendance_stream.start_absence_stream(spark, landing, results, ckpt)
+    got = [(r.records, r.absent, r.on_leave, r.present)
+           for r in attendance_stream.read_absence_results(spark, results).collect()]
+    assert got == [(3, 1, 1, 1)]
+
+
+def test_history_stream_takes_files_in_any_order_and_loads_in_several_files(spark, scratch):
+    landing, store, ckpt = (os.path.join(scratch, x) for x in ("landing", "store", "ckpt"))
+    raw = spark.read.parquet(str(data_root() / "sf0.001" / "employee_extracts.parquet"))
+    loads = sorted(r.load_date for r in raw.select("load_date").distinct().collect())[:3]
+    half = F.crc32(F.rtrim("employee_id")) % 2
+    parts = [(loads[1], 0), (loads[0], 1), (loads[2], 0), (loads[1], 1), (loads[0], 0), (loads[2], 1)]
+    for i, (load, side) in enumerate(parts):
+        land(raw.where((F.col("load_date") == load) & (half == side)), landing, f"part{i}")
+        if i in (2, 5):   # a stop in the middle of all three loads
+            history_stream.start_history_stream(spark, landing, store, ckpt, max_files_per_trigger=1)
+    expected = build_history(validate_extract(raw.where(F.col("load_date").isin(loads))).accepted)
+    assert _sorted(history_stream.read_history(spark, store)) == _sorted(expected)
+
+
 def test_batch_written_twice_is_read_once(spark, scratch):
     from peoplestar.streaming.common import BatchTable
 
