@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from peoplestar.operators.dedup import drop_copies, latest_by_key
 from peoplestar.plans import audits, measures, model, refresh, reports, semantic, summaries
 from peoplestar.plans.star import Star
-from peoplestar.session import new_work_dir
+from peoplestar.session import checkpoint_root, new_work_dir
 from peoplestar.sources.raw import read_raw_tables, table_path
 from peoplestar.streaming import attendance as attendance_stream
 from peoplestar.streaming import history as history_stream
@@ -386,10 +386,12 @@ def employee_history_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 # Whole-star refresh -------------------------------------------------------------------
 
 def hr_star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild and publish the whole star into a fresh folder; row count per star table."""
-    return refresh.refresh_star(
-        spark, source_dir, new_work_dir(spark, "hr_star_refresh"), database="hr_gold"
-    )
+    """Rebuild and publish the whole star; row count per star table.
+
+    The folder is the same on each call, so a call after a stop resumes the build.
+    """
+    root = os.path.join(checkpoint_root(spark), "peoplestar", "hr_star_refresh")
+    return refresh.refresh_star(spark, source_dir, root, database="hr_gold")
 
 
 # Attrition risk model -----------------------------------------------------------------

@@ -5,17 +5,20 @@ grade dimensions; employee history and enrichment; payroll, attendance and
 snapshot facts; key audits; table registration, views and statistics.
 
 Each table is written to a fresh folder ``<root>/<table>/run=<id>`` and, once
-the write has committed, recorded in the completion log ``<root>/_completed``.
-A rerun with the same root reuses every logged table and continues with the
-first unfinished one; later tables are always computed from the stored
-earlier ones, so a resumed build equals an uninterrupted one. Keys are
-deterministic, so a rerun with the same inputs gives the same tables.
+the write has committed, recorded in a completion log below
+``<root>/_completed``. There is one log for each state of the input files and
+options: a rerun on the same inputs reuses every logged table and continues with
+the first unfinished one, and new or changed extracts start a new build. Later
+tables are always computed from the stored earlier ones, so a resumed build
+equals an uninterrupted one. Keys are deterministic, so a rerun with the same
+inputs gives the same tables.
 Nothing is ever deleted: a folder left by an interrupted write is simply not
 referenced.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from collections.abc import Callable
@@ -36,7 +39,7 @@ from peoplestar.operators.scd2 import build_history
 from peoplestar.operators.staging import latest_load, validate_extract
 from peoplestar.plans import audits
 from peoplestar.plans.star import StarOptions
-from peoplestar.sources.raw import RawTables, read_raw_tables
+from peoplestar.sources.raw import RawTables, read_raw_tables, table_path
 from peoplestar.sources.schemas import (
     DIM_DATE,
     DIM_DEPARTMENT,
@@ -124,13 +127,13 @@ class StarBuild:
     """One (possibly resumed) build of the star under ``root``."""
 
     def __init__(self, spark: SparkSession, raw: RawTables, root: str,
-                 options: StarOptions | None = None):
+                 options: StarOptions | None = None, inputs: str = "default"):
         self.spark = spark
         self.raw = raw
         self.root = root
         self.options = options or StarOptions()
         self.run_id = uuid.uuid4().hex
-        self.log_path = os.path.join(root, "_completed")
+        self.log_path = os.path.join(root, "_completed", f"inputs={inputs}")
 
     # Completion log ---------------------------------------------------------
     def completed(self) -> dict[str, str]:
@@ -146,6 +149,8 @@ class StarBuild:
                partition_by: str | None = None) -> DataFrame:
         """The stored table ``name``, writing it first unless a previous run finished it."""
         done = self.completed()
+        # An empty partitioned table has no file to take a schema from.
+        schema = SCHEMAS.get(name) or build().schema
         if name not in done:
             location = os.path.join(self.root, name, f"run={self.run_id}")
             df = build()
@@ -159,7 +164,7 @@ class StarBuild:
             self.spark.createDataFrame([(name, location)], "table_name string, location string") \
                 .write.mode("append").parquet(self.log_path)
             done[name] = location
-        return self.spark.read.parquet(done[name])
+        return self.spark.read.schema(schema).parquet(done[name])
 
     # Build ----------------------------------------------------------------------
     def run(self) -> dict[str, DataFrame]:
@@ -226,17 +231,33 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], database: str,
     """Register the tables and the two reporting views in ``database`` and compute statistics."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in STAR_TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.catalog.createTable(f"{database}.{name}", path=locations[name], source="parquet")
+        table = f"{database}.{name}"
+        if spark.catalog.tableExists(table):
+            # Readers see the old table or the new one, never a missing one.
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{locations[name]}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path=locations[name], source="parquet", schema=tables[name].schema)
     refresh_statistics(spark, [f"{database}.{name}" for name in STAR_TABLES])
     spark.sql(HEADCOUNT_VIEW.format(db=database))
     spark.sql(ATTRITION_VIEW.format(db=database))
 
 
+def input_state(spark: SparkSession, source_dir: str, options: StarOptions) -> str:
+    """A name for the present state of the raw tables' files (path, size, time) and the options."""
+    paths = [table_path(source_dir, table) for table in RawTables.__dataclass_fields__]
+    # Only the files' metadata is read.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return "state-" + hashlib.sha256(repr((tuple(state), options)).encode()).hexdigest()[:16]
+
+
 def refresh_star(spark: SparkSession, source_dir: str, root: str,
                  database: str = "hr_gold", options: StarOptions | None = None) -> DataFrame:
     """Build (or resume building) the star under ``root``, publish it, and return row counts."""
-    build = StarBuild(spark, read_raw_tables(spark, source_dir), root, options)
+    options = options or StarOptions()
+    build = StarBuild(spark, read_raw_tables(spark, source_dir), root, options,
+                      input_state(spark, source_dir, options))
     tables = build.run()
     build.audit(tables)
     publish(spark, tables, database, build.completed())

@@ -6,11 +6,15 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import data_root
 from peoplestar import jobs
+from peoplestar.operators.staging import validate_extract
 from peoplestar.plans import model
 from peoplestar.plans.refresh import STAR_TABLES, refresh_star
 from peoplestar.plans.star import Star
+from peoplestar.sources.raw import read_raw_tables
 
 BATCH_JOBS = [
     "validate_employee_extract", "load_dim_department", "load_dim_job_grade", "scd2_employee_history",
@@ -56,7 +60,7 @@ def test_refresh_resumes_from_logged_tables_and_is_reproducible(spark, small_dir
     log = spark.read.parquet(os.path.join(first_root, "_completed"))
     resumed_root = os.path.join(scratch, "resumed")
     log.where("table_name IN ('dim_date', 'staging_employee_extract', 'dim_department')") \
-        .write.parquet(os.path.join(resumed_root, "_completed"))
+        .write.partitionBy("inputs").parquet(os.path.join(resumed_root, "_completed"))
     resumed = {r.table_name: r.row_count
                for r in refresh_star(spark, small_dir, resumed_root, "t_resumed").collect()}
     assert resumed == counts
@@ -67,6 +71,23 @@ def test_refresh_resumes_from_logged_tables_and_is_reproducible(spark, small_dir
     assert spark.table("t_resumed.vw_attrition_summary").count() > 0
 
 
+def test_refresh_takes_clean_and_new_extracts_on_the_same_root(spark, small_dir, scratch):
+    source, root = os.path.join(scratch, "source"), os.path.join(scratch, "root")
+    raw = read_raw_tables(spark, small_dir)
+    for name in ("payroll_records", "attendance_records", "holiday_list"):
+        getattr(raw, name).write.parquet(os.path.join(source, f"{name}.parquet"))
+    clean = validate_extract(raw.employee_extracts).accepted.select(raw.employee_extracts.columns)
+    loads = sorted(r.load_date for r in clean.select("load_date").distinct().collect())
+    extracts = os.path.join(source, "employee_extracts.parquet")
+    for load in loads[:2]:      # no row is rejected, and the second call finds one more extract
+        clean.where(F.col("load_date") == load).write.mode("append").parquet(extracts)
+        refresh_star(spark, source, root, "t_monthly").collect()
+        expected = Star.from_dir(spark, source).employee_history
+        assert spark.table("t_monthly.dim_employee").count() == expected.count()
+        assert spark.table("t_monthly.dim_employee").agg(F.max("effective_start_date")).first() \
+            == expected.agg(F.max("effective_start_date")).first()
+
+
 def test_attrition_model_beats_chance_on_held_out_rows(spark):
     star = Star.from_dir(spark, str(data_root() / "sf0.1"))
     train_load = model.latest_trainable_load(star.accepted)
