@@ -98,10 +98,19 @@ HEADCOUNT_MEASURES = [
 
 
 def headcount_table(star: Star, by: Sequence[str] = (), where: Column | None = None,
-                    measures: Sequence[str] = tuple(HEADCOUNT_MEASURES)) -> DataFrame:
-    """Several headcount measures in one pass over the snapshot."""
+                    measures: Sequence[str] = tuple(HEADCOUNT_MEASURES),
+                    gender: str | None = None) -> DataFrame:
+    """Several headcount measures in one pass over the snapshot.
+
+    ``gender`` selects one gender. ``headcount_signed`` is negative where men are
+    selected, by that or by grouping by ``gender``; a group that merely happens to
+    hold only men stays positive.
+    """
     by = list(by)
     m = _where(snapshot_model(star), where)
+    if gender is not None:
+        m = m.where(F.col("gender") == gender)
+    men = F.coalesce(F.col("gender") == "Male", F.lit(False)) if "gender" in by else F.lit(gender == "Male")
     active = F.col("is_active")
     per_emp = m.groupBy(*by, "employee_sk").agg(
         F.bool_or(active).alias("_a"),
@@ -111,9 +120,6 @@ def headcount_table(star: Star, by: Sequence[str] = (), where: Column | None = N
         F.count(F.when(active, F.lit(1))).alias("_an"),
         F.sum(F.col("tenure_days").cast("long")).alias("_tt"),
         F.count(F.lit(1)).alias("_tn"),
-        F.min("gender").alias("_gmin"),
-        F.max("gender").alias("_gmax"),
-        F.count("gender").alias("_gn"),
     )
 
     def flag(c: str) -> Column:
@@ -125,23 +131,22 @@ def headcount_table(star: Star, by: Sequence[str] = (), where: Column | None = N
         flag("_t").alias("terminations"),
         (ratio(F.sum("_at"), F.sum("_an")) / 365.0).alias("avg_tenure_years"),
         ratio(F.sum("_tt"), F.sum("_tn")).alias("avg_tenure_days"),
-        ((F.min("_gmin") == F.max("_gmax")) & (F.max("_gmax") == "Male")
-         & (F.sum("_gn") == F.sum("_tn"))).alias("_only_men"),
     )
     full = agg.select(
         *by, "active_headcount", "new_hires", "terminations", "avg_tenure_years",
         "avg_tenure_days",
         blank_aware_diff("new_hires", "terminations").cast("long").alias("net_headcount_change"),
         ratio("terminations", "active_headcount").alias("attrition_rate"),
-        F.when(F.coalesce(F.col("_only_men"), F.lit(False)), -F.col("active_headcount"))
+        F.when(men, -F.col("active_headcount"))
         .otherwise(F.col("active_headcount")).alias("headcount_signed"),
     )
     return full.select(*by, *measures)
 
 
 def _single(name: str) -> Callable:
-    def measure(star: Star, by: Sequence[str] = (), where: Column | None = None) -> DataFrame:
-        return headcount_table(star, by, where, [name])
+    def measure(star: Star, by: Sequence[str] = (), where: Column | None = None,
+                gender: str | None = None) -> DataFrame:
+        return headcount_table(star, by, where, [name], gender)
 
     measure.__name__ = name
     measure.__doc__ = f"The ``{name}`` headcount measure grouped by ``by``."
@@ -296,25 +301,29 @@ def avg_salary_by_grade(star: Star, by: Sequence[str] = (), where: Column | None
     return joined.groupBy(*by).agg(F.avg(ratio("_g", "_ge")).alias("avg_salary_by_grade"))
 
 
-def salary_variance_vs_band(star: Star, by: Sequence[str] = (), where: Column | None = None
-                            ) -> DataFrame:
-    """(avg_salary_by_grade - band midpoint) / midpoint, midpoint averaged over the group's grades."""
+def salary_variance_vs_band(star: Star, by: Sequence[str] = (), where: Column | None = None,
+                            grades: Column | None = None) -> DataFrame:
+    """(avg_salary_by_grade - band midpoint) / midpoint.
+
+    The midpoint is the mean over all selected grades, whether or not anyone in the
+    group was paid in them. Grades are selected by ``grades``, a condition on the grade
+    dimension, and by grade attributes in ``by``; other grouping leaves it unchanged.
+    """
     by = list(by)
-    m = _where(payroll_model(star), where)
-    mids = m.select(*by, "grade_name",
-                    ((F.col("salary_band_min") + F.col("salary_band_max")).cast("double") / 2.0)
-                    .alias("_mid")).distinct()
-    mid = mids.groupBy(*by).agg(F.avg("_mid").alias("_midpoint"))
+    selected = _where(star.dim_job_grade, grades)
+    if grades is not None:
+        names = F.col("grade_name").isin([r.grade_name for r in selected.select("grade_name").distinct().collect()])
+        where = names if where is None else where & names
     avg = avg_salary_by_grade(star, by, where)
-    if by:
-        k = [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in by]
-        j = avg.join(mid.select(*[F.col(c).alias(f"_m_{c}") for c in by], "_midpoint"), k, "full_outer")
-        keys = [F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) for c in by]
+    own = [c for c in by if c in selected.columns]
+    middle = F.avg((F.col("salary_band_min") + F.col("salary_band_max")).cast("double") / 2.0)
+    mid = selected.groupBy(*[F.col(c).alias(f"_m_{c}") for c in own]).agg(middle.alias("_midpoint"))
+    if own:
+        j = avg.join(mid, [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in own], "left")
     else:
         j = avg.withColumn("_midpoint", mid.select("_midpoint").scalar())
-        keys = []
     change = blank_aware_diff("avg_salary_by_grade", "_midpoint")
-    return j.select(*keys, F.try_divide(change, F.nullif(F.col("_midpoint"), F.lit(0.0)))
+    return j.select(*by, F.try_divide(change, F.nullif(F.col("_midpoint"), F.lit(0.0)))
                     .alias("salary_variance_vs_band"))
 
 

@@ -97,6 +97,36 @@ def test_avg_salary_by_grade_denominators(spark):
     assert semantic.avg_payroll_per_employee(star).first()[0] == 200.0
 
 
+def test_band_midpoint_covers_grades_nobody_was_paid_in(spark):
+    load = D(2024, 1, 15)
+    # Made-up employees: G1 has a band around 100, G2 around 300; only E1 is paid.
+    employees = [extract_row("E1", load, job_grade="G1", base_salary_usd=Decimal("100.00")),
+                 extract_row("E2", load, job_grade="G2", base_salary_usd=Decimal("300.00"))]
+    pay = [payroll_row("P1", "E1", D(2024, 2, 29), D(2024, 3, 1), job_grade="G1",
+                       monthly_salary_usd=Decimal("100.00"), overtime_pay_usd=Decimal("0.00"))]
+    star = _tiny_star(spark, employees, pay)
+    assert _close(semantic.salary_variance_vs_band(star).first()[0], -0.5)
+    by_department = semantic.salary_variance_vs_band(star, ["department_name"]).collect()
+    assert [round(r.salary_variance_vs_band, 9) for r in by_department] == [-0.5]
+    by_grade = {r.grade_name: r.salary_variance_vs_band
+                for r in semantic.salary_variance_vs_band(star, ["grade_name"]).collect()}
+    assert by_grade == {"G1": 0.0}
+    assert semantic.salary_variance_vs_band(star, grades=F.col("grade_name") == "G1").first()[0] == 0.0
+
+
+def test_signed_headcount_is_negative_only_where_men_are_selected(spark):
+    load = D(2023, 12, 1)
+    # Made-up employees: one department of men only, one mixed.
+    rows = [extract_row("M1", load, gender="Male", department="Depot"),
+            extract_row("M2", load, gender="Male", department="Risk"),
+            extract_row("F1", load, gender="Female", department="Risk")]
+    star, last = _tiny_star(spark, rows, []), F.col("date_sk") == 20241231
+    by = lambda *keys, **more: {tuple(r)[:-1]: r[-1] for r in semantic.headcount_signed(star, keys, last, **more).collect()}
+    assert by("department_name") == {("Depot",): 1, ("Risk",): 2}
+    assert by("gender") == {("Male",): -2, ("Female",): 1}
+    assert by("department_name", gender="Male") == {("Depot",): -1, ("Risk",): -1}
+
+
 def test_pay_equity_gap_mean_of_means(spark):
     load = D(2024, 1, 15)
     # Made-up employees: three men paid 100 and one woman paid 60.
