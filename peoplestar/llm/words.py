@@ -125,7 +125,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.zeros(len(words.hashes), np.uint64)
     rolling = order.copy()
     n = len(words.hashes)
-    for k in range(size):
+    for k in range(min(size, n)):
         rolling[: n - k] = mix(rolling[: n - k] + words.hashes[k:] + np.uint64(k + 1))
     parts, bounds = [], np.zeros(len(count) + 1, np.int64)
     for i, c in enumerate(count.tolist()):
