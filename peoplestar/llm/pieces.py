@@ -46,6 +46,10 @@ class PieceModel:
         #: Pieces in the order in which merges make them, and each one's place there.
         self.merged = sorted(self.ids, key=lambda piece: -model.get_score(self.ids[piece]))
         self.ranks = {piece: rank << 32 for rank, piece in enumerate(self.merged)}
+        self.joined = np.zeros((256, 256), bool)
+        for piece in self.ids:
+            own = np.frombuffer(piece.replace(_BLANK, " ").encode(), np.uint8)
+            self.joined[own[:-1], own[1:]] = True
         self.text = np.frombuffer(b"".join(texts), np.uint8)
         self.sizes = np.array([len(x) for x in texts], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -153,7 +157,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
         memory = memories.setdefault((dropout, seed), Remembered())
         for batch in slices(batches, text_col):
             data, offsets = text_buffers(batch.column(text_col))
-            units = find_units(data, offsets, only_blanks=True)
+            units = find_units(data, offsets, joined=model.joined)
             n = len(units.hashes)
             raw = data.tobytes()
             doc_key = batch.column("_key").to_numpy(zero_copy_only=False).astype(np.uint64)

@@ -37,16 +37,21 @@ class Units(NamedTuple):
     opening: np.ndarray
 
 
-def find_units(data: np.ndarray, offsets: np.ndarray, only_blanks: bool = False) -> Units:
+def find_units(data: np.ndarray, offsets: np.ndarray, only_blanks: bool = False, joined: np.ndarray | None = None) -> Units:
     """Cut documents before each run of white space that follows another character.
 
     ``only_blanks`` cuts before the plain blank alone, for tokenizers that treat
-    other white space as ordinary characters. Pieces that open a document are
+    other white space as ordinary characters. ``joined`` says which two bytes stand side
+    by side in some entry of the vocabulary, and cuts between characters wherever none
+    does, as no merge can cross there. Pieces that open a document are
     marked, and hash differently from equal pieces elsewhere.
     """
-    space = data == 0x20 if only_blanks else _SPACE[data]
-    cut = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-    if not only_blanks:
+    if joined is not None:
+        cut = np.flatnonzero(~joined[data[:-1], data[1:]] & ((data[1:] & 0xC0) != 0x80)) + 1
+    else:
+        space = data == 0x20 if only_blanks else _SPACE[data]
+        cut = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    if joined is None and not only_blanks:
         before = data[cut - 1]
         wide = _WIDE_SPACE_END[before] & (
             (data[cut - 2] == 0xC2) | _WIDE_SPACE_LEAD[data[np.maximum(cut - 3, 0)]])
@@ -61,7 +66,7 @@ def find_units(data: np.ndarray, offsets: np.ndarray, only_blanks: bool = False)
         return Units(np.zeros(0, np.uint64), first, starts, ends, opening)
     codes = (data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(data))[: len(data)]
     hashes = np.add.reduceat(codes, starts) * _power_table(_BASE_INVERSE, len(data))[starts]
-    return Units(mix(hashes + opening.astype(np.uint64)), first, starts, ends, opening)
+    return Units(mix(hashes + opening * np.uint64(0xD6E8FEB86659FD93)), first, starts, ends, opening)
 
 
 class Remembered:
