@@ -19,6 +19,10 @@ _BLANK = "▁"
 #: Stands for a U+2581 of the text itself; a lone surrogate cannot occur in UTF-8.
 _LITERAL = "\ud800"
 _MASK = (1 << 64) - 1
+#: Stands for two parts that make no piece.
+_NO_RANK = 1 << 31
+#: Texts up to these sizes are merged side by side, each class on its own.
+_WIDTHS = (8, 16, 32)
 
 
 class PieceModel:
@@ -50,6 +54,21 @@ class PieceModel:
         for piece in self.ids:
             own = np.frombuffer(piece.replace(_BLANK, " ").encode(), np.uint8)
             self.joined[own[:-1], own[1:]] = True
+        #: The piece that each character is by itself, or -1.
+        self.single = np.full(0x110000, -1, np.int64)
+        made: dict[int, int] = {}
+        self.base = size + 1
+        for rank, piece in enumerate(self.merged):
+            if len(piece) == 1:
+                self.single[ord(piece)] = self.ids[piece]
+            for i in range(1, len(piece)):
+                left, right = self.ids.get(piece[:i]), self.ids.get(piece[i:])
+                if left is not None and right is not None:
+                    made[left * self.base + right + 1] = rank
+        #: Pairs of pieces that make a piece, sorted, and the rank of each one's merge.
+        self.pairs = np.array([*sorted(made), 1 << 62])
+        self.pair_ranks = np.array([made.get(pair, _NO_RANK) for pair in self.pairs.tolist()])
+        self.merged_ids = np.array([self.ids[piece] for piece in self.merged])
         self.text = np.frombuffer(b"".join(texts), np.uint8)
         self.sizes = np.array([len(x) for x in texts], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -100,6 +119,74 @@ class PieceModel:
                     out.extend(self.byte_ids[b] for b in own.encode())
         return out
 
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of two parts; -1 stands for no part."""
+        pair = left * self.base + right + 1
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], _NO_RANK)
+
+    def _encode_side_by_side(self, part: np.ndarray, keys: np.ndarray, dropout: float) -> list[bytes]:
+        """What ``encode`` gives for each row of single-character pieces.
+
+        Rows are filled up with -1, and the last column is empty. Each step takes the first
+        candidate off every row's agenda.
+        """
+        n, width = part.shape
+        places = np.arange(width)
+        after, before = (np.tile(x, (n, 1)) for x in (np.minimum(places + 1, width - 1), places - 1))
+        agenda = np.full((n, width), _NO_RANK)
+        agenda[:, :-1] = self._rank(part[:, :-1], part[:, 1:])
+        skipped_below = np.uint64(int(dropout * (1 << 32)))
+        row = np.arange(n)
+        while True:
+            open_rows = agenda[row]
+            i = open_rows.argmin(axis=1)
+            rank = open_rows[np.arange(len(row)), i]
+            some = rank < _NO_RANK
+            row, i, rank = row[some], i[some], rank[some]
+            if not len(row):
+                break
+            agenda[row, i] = _NO_RANK
+            x = (keys[row] ^ ((rank << 32) + i).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            taken = ((x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(32) >= skipped_below
+            r, i = row[taken], i[taken]
+            j = after[r, i]
+            h, k = before[r, i], after[r, j]
+            whole = self.merged_ids[rank[taken]]
+            part[r, i], part[r, j], agenda[r, j] = whole, -1, _NO_RANK
+            after[r, i], before[r, k] = k, i
+            agenda[r, i] = self._rank(whole, part[r, k])
+            agenda[r, h] = self._rank(part[r, h], whole)
+        kept = part >= 0
+        ids = part[kept].astype(np.int32).tobytes()
+        ends = (np.cumsum(kept.sum(axis=1)) * 4).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+    def encode_all(self, texts: list[str], keys: np.ndarray, dropout: float) -> list[bytes]:
+        """What ``encode`` gives for each non-empty text and its key, as bytes of 32-bit ids.
+
+        Short texts are merged side by side; long ones and those with characters that have
+        no piece are merged one by one.
+        """
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        starts = np.cumsum(sizes) - sizes
+        single = self.single[np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        known = np.minimum.reduceat(single, starts) >= 0
+        found = [b""] * len(texts)
+        shortest = 1
+        for width in _WIDTHS:
+            chosen = np.flatnonzero(known & (sizes >= shortest) & (sizes <= width))
+            places = np.arange(width + 1)
+            inside = places < sizes[chosen, None]
+            part = np.full(inside.shape, -1)
+            part[inside] = single[(starts[chosen, None] + places)[inside]]
+            for i, ids in zip(chosen.tolist(), self._encode_side_by_side(part, keys[chosen], dropout), strict=True):
+                found[i] = ids
+            shortest = width + 1
+        for i in np.flatnonzero(~known | (sizes >= shortest)).tolist():
+            found[i] = array("i", self.encode(texts[i], int(keys[i]), dropout)).tobytes()
+        return found
+
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes and offsets of the texts whose ids lie between the bounds."""
         sizes = self.sizes[ids]
@@ -167,15 +254,14 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
             keys = mix(units.hashes + variant + np.uint64(seed * 1_000_003 & _MASK)) if dropout else units.hashes
 
             def cut(at: np.ndarray) -> list[bytes]:
-                found = []
-                for a, b, opening, key in zip(units.starts[at].tolist(), units.ends[at].tolist(),
-                                              units.opening[at].tolist(), keys[at].tolist(), strict=True):
+                texts = []
+                for a, b, opening in zip(units.starts[at].tolist(), units.ends[at].tolist(),
+                                         units.opening[at].tolist(), strict=True):
                     text = raw[a:b].decode()
                     if _BLANK in text:
                         text = text.replace(_BLANK, _LITERAL)
-                    text = (" " * opening + text).replace(" ", _BLANK)
-                    found.append(array("i", model.encode(text, key, dropout)).tobytes())
-                return found
+                    texts.append((" " * opening + text).replace(" ", _BLANK))
+                return model.encode_all(texts, keys[at], dropout)
 
             ids, ends = np.zeros(0, np.int32), np.zeros(0, np.int64)
             if n:

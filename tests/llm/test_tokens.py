@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from peoplestar.llm.pieces import decode_pieces, encode_pieces
+from peoplestar.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from peoplestar.llm.token_counts import count_tokens
 
 # Made-up texts that stress cutting: white space of all kinds, no white space, other scripts.
@@ -75,3 +76,14 @@ def test_dropout_varies_the_pieces_and_keeps_the_text(spark, small_dir, odd):
     assert again == {k: r.piece_ids for k, r in one.items()}
     other = {r.doc_id: r.piece_ids for r in encode_pieces(docs, model, seed=2).collect()}
     assert sum(other[k] != r.piece_ids for k, r in one.items()) > len(one) / 2
+
+
+def test_pieces_merged_side_by_side_equal_those_merged_one_by_one():
+    with open(path("piece_bpe_32k.model"), "rb") as file:
+        model = PieceModel(file.read())
+    # words made up for the test: repeats, characters without a piece, one longer than any class of sizes
+    texts = ["a", "▁the", "aaaaaaaa", "▁internationally", "▁un͸known", "\ud800x", "ab" * 200, "▁▁▁▁▁▁▁▁▁", "été"] * 20
+    keys = np.arange(len(texts), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for dropout in (0, 0.1, 0.7):
+        expected = [model.encode(text, int(key), dropout) for text, key in zip(texts, keys, strict=True)]
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in model.encode_all(texts, keys, dropout)] == expected
