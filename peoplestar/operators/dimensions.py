@@ -27,31 +27,24 @@ def _first_seen(accepted: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _append_new(
-    existing: DataFrame | None, new: DataFrame, id_col: str, key_col: str,
-    within_limit: bool | None = None,
-) -> DataFrame:
+def _append_new(existing: DataFrame | None, new: DataFrame, id_col: str, key_col: str) -> DataFrame:
     """Insert-only: keep existing rows and keys; number unseen ids after them."""
     if existing is not None:
         new = new.join(existing.select(F.col(id_col).alias("_id")), "_id", "left_anti")
         start = next_key_start(existing, key_col)
     else:
         start = 0
-    return sequential_ids(new, ["_first_load", "_id"], key_col, start=start,
-                          within_limit=within_limit)
+    return sequential_ids(new, ["_first_load", "_id"], key_col, start=start)
 
 
-def load_dim_department(accepted: DataFrame, existing: DataFrame | None = None,
-                        within_limit: bool | None = None) -> DataFrame:
+def load_dim_department(accepted: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """One row per trimmed department, keyed by first load then id (code-point order).
 
     Case variants are separate departments. ``division`` and ``cost_center``
     are not supplied by the extracts and stay NULL. Existing keys never change.
-    ``within_limit`` passes a row bound already measured on ``accepted`` to
-    the key numbering (see :func:`~peoplestar.operators.keys.sequential_ids`).
     """
     numbered = _append_new(existing, _first_seen(accepted, "department"),
-                           "department_id", "department_sk", within_limit)
+                           "department_id", "department_sk")
     new_rows = numbered.select(
         "department_sk",
         F.col("_id").alias("department_id"),
@@ -73,25 +66,24 @@ def grade_level(grade_id: str = "job_grade_id"):
     return F.when(rest == "", F.lit(0)).otherwise(rest.try_cast("int")).cast("int")
 
 
-def load_dim_job_grade(accepted: DataFrame, existing: DataFrame | None = None,
-                       within_limit: bool | None = None) -> DataFrame:
+def load_dim_job_grade(accepted: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """One row per trimmed job grade with its level and salary band.
 
     The band is the min and max base salary over the rows of the first load
     that shows the grade (leavers included) and is never revised later.
     """
-    first = _first_seen(accepted, "job_grade")
-    bands = (
+    per_load = (
         accepted.select(business_key("job_grade").alias("_id"), "load_date", "base_salary_usd")
-        .join(first, "_id")
-        .where(F.col("load_date") == F.col("_first_load"))
-        .groupBy("_id", "_first_load")
-        .agg(
-            F.min("base_salary_usd").alias("salary_band_min"),
-            F.max("base_salary_usd").alias("salary_band_max"),
-        )
+        .where(F.col("_id").isNotNull())
+        .groupBy("_id", "load_date")
+        .agg(F.min("base_salary_usd").alias("_min"), F.max("base_salary_usd").alias("_max"))
+    )
+    bands = per_load.groupBy("_id").agg(
+        F.min("load_date").alias("_first_load"),
+        F.min_by("_min", "load_date").alias("salary_band_min"),
+        F.min_by("_max", "load_date").alias("salary_band_max"),
     )
-    numbered = _append_new(existing, bands, "job_grade_id", "job_grade_sk", within_limit)
+    numbered = _append_new(existing, bands, "job_grade_id", "job_grade_sk")
     new_rows = numbered.select(
         "job_grade_sk",
         F.col("_id").alias("job_grade_id"),

@@ -3,16 +3,12 @@
 Every fact row is resolved to the employee version in force on its business
 date (:func:`~peoplestar.operators.scd2.asof_join`) and to the department and
 grade dimensions by trimmed text key. Rows without a match are dropped, as the
-warehouse's inner joins do; :mod:`peoplestar.plans.audits` reports them. The
-dimensions are broadcast only when ``small`` says their row count was
-measured within the broadcast bound (see :mod:`peoplestar.operators.joins`);
-otherwise the join is a shuffle join whose hot keys adaptive execution splits.
+warehouse's inner joins do; :mod:`peoplestar.plans.audits` reports them. How
+large dimensions may be is left to Spark (see :mod:`peoplestar.operators.joins`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,29 +18,12 @@ from peoplestar.operators.scd2 import asof_join
 from peoplestar.sources.schemas import FACT_ATTENDANCE, FACT_HEADCOUNT, FACT_PAYROLL, MONEY
 
 
-# Tasks a hot employee's facts are spread over when the history is too large
-# to broadcast.
-HOT_KEY_SALT_BUCKETS = 32
-
-
-def _small(small: Mapping[str, bool] | None, name: str) -> bool:
-    return bool(small and small.get(name))
-
-
-def _resolve(rows: DataFrame, history: DataFrame, date: str, bounds: str,
-             small: Mapping[str, bool] | None) -> DataFrame:
-    broadcast = _small(small, "history")
-    return asof_join(rows, history, "_eid", date, bounds, broadcast,
-                     0 if broadcast else HOT_KEY_SALT_BUCKETS)
-
-
 def payroll_fact(
     payroll: DataFrame,
     history: DataFrame,
     departments: DataFrame,
     grades: DataFrame,
     bounds: str = "closed",
-    small: Mapping[str, bool] | None = None,
 ) -> DataFrame:
     """Resolve every payroll record (repeats and corrections included) into the fact.
 
@@ -61,11 +40,9 @@ def payroll_fact(
         "deductions_usd",
         "net_pay_usd",
     )
-    resolved = _resolve(rows, history, "pay_date", bounds, small)
-    resolved = lookup(resolved, departments, "_dept", "department_id", "department_sk",
-                      _small(small, "departments"))
-    resolved = lookup(resolved, grades, "_grade", "job_grade_id", "job_grade_sk",
-                      _small(small, "grades"))
+    resolved = asof_join(rows, history, "_eid", "pay_date", bounds)
+    resolved = lookup(resolved, departments, "_dept", "department_id", "department_sk")
+    resolved = lookup(resolved, grades, "_grade", "job_grade_id", "job_grade_sk")
     return resolved.select(
         "employee_sk",
         "department_sk",
@@ -85,7 +62,6 @@ def attendance_fact(
     history: DataFrame,
     departments: DataFrame,
     bounds: str = "closed",
-    small: Mapping[str, bool] | None = None,
 ) -> DataFrame:
     """Resolve every attendance record into the daily fact.
 
@@ -102,9 +78,8 @@ def attendance_fact(
         F.coalesce(code == "A", F.lit(False)).alias("is_absent"),
         F.when(code == "L", F.lit("On Leave")).alias("leave_type"),
     )
-    resolved = _resolve(rows, history, "work_date", bounds, small)
-    resolved = lookup(resolved, departments, "_dept", "department_id", "department_sk",
-                      _small(small, "departments"))
+    resolved = asof_join(rows, history, "_eid", "work_date", bounds)
+    resolved = lookup(resolved, departments, "_dept", "department_id", "department_sk")
     return resolved.select(
         "employee_sk",
         "department_sk",
@@ -133,7 +108,6 @@ def headcount_snapshot_fact(
     grades: DataFrame,
     month_ends: DataFrame,
     bounds: str = "closed",
-    small: Mapping[str, bool] | None = None,
 ) -> DataFrame:
     """One row per master employee per snapshot date on or after hire.
 
@@ -157,11 +131,9 @@ def headcount_snapshot_fact(
         F.coalesce(same_month(term), F.lit(False)).alias("is_termination"),
         F.datediff(s, hire).alias("tenure_days"),
     )
-    resolved = _resolve(rows, history, "snapshot_date", bounds, small)
-    resolved = lookup(resolved, departments, "_dept", "department_id", "department_sk",
-                      _small(small, "departments"))
-    resolved = lookup(resolved, grades, "_grade", "job_grade_id", "job_grade_sk",
-                      _small(small, "grades"))
+    resolved = asof_join(rows, history, "_eid", "snapshot_date", bounds)
+    resolved = lookup(resolved, departments, "_dept", "department_id", "department_sk")
+    resolved = lookup(resolved, grades, "_grade", "job_grade_id", "job_grade_sk")
     return resolved.select(
         "employee_sk",
         "department_sk",

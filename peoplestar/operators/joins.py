@@ -1,47 +1,17 @@
-"""Size-checked broadcast joins for dimension lookups.
+"""Dimension lookups by text key.
 
-A fact table must not be shuffled just to look up a small dimension. Hints
-are only given behind a measured bound: :func:`row_bounds` counts each
-dimension once (stopping at the limit) and :func:`lookup` broadcasts it only
-when it is within the bound. Beyond the bound the join is left to Spark's
-shuffle join, where adaptive execution splits partitions of hot keys.
+The joins carry no hints. Dimensions are stored tables, so Spark knows their
+real sizes: it broadcasts small ones, which leaves the facts where they are,
+and shuffles for large ones, splitting the partitions of hot keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) broadcast to every task. Dimension rows used for
-# lookups are narrow (a key, a surrogate key and two dates), so this stays well
-# below a few hundred megabytes.
-BROADCAST_ROW_LIMIT = 5_000_000
-
-
-def row_bounds(frames: Mapping[str, DataFrame], limit: int = BROADCAST_ROW_LIMIT) -> dict[str, bool]:
-    """For each frame, whether it has at most ``limit`` rows, measured in one job."""
-    if not frames:
-        return {}
-    names = list(frames)
-    counts = None
-    for name in names:
-        c = frames[name].limit(limit + 1).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(name).alias("name"), "n"
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    measured = {r["name"]: r["n"] for r in counts.collect()}
-    return {name: measured[name] <= limit for name in names}
-
-
-def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
-
 
-def lookup(df: DataFrame, dim: DataFrame, fact_key: str, dim_id: str, dim_sk: str,
-           small: bool = False) -> DataFrame:
+def lookup(df: DataFrame, dim: DataFrame, fact_key: str, dim_id: str, dim_sk: str) -> DataFrame:
     """Inner-join ``df`` to ``dim`` on ``fact_key = dim_id``, adding ``dim_sk``."""
     d = dim.select(F.col(dim_id).alias(f"_{dim_id}"), dim_sk)
-    return df.join(maybe_broadcast(d, small), F.col(fact_key) == F.col(f"_{dim_id}"), "inner") \
-        .drop(f"_{dim_id}")
+    return df.join(d, F.col(fact_key) == F.col(f"_{dim_id}"), "inner").drop(f"_{dim_id}")

@@ -3,24 +3,20 @@
 A surrogate key here is the 1-based position of a row in a total order of
 natural keys, offset by the largest key already issued. It equals
 ``row_number() OVER (ORDER BY ...)`` but never moves all rows into one task:
-rows are range-partitioned on the order, numbered inside each partition, and
-shifted by the sizes of the partitions before them.
+rows are range-partitioned on the order, written to the shared work folder
+with their places, and shifted by the sizes of the partitions before them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from peoplestar.session import ensure_checkpoint_dir
+from itertools import accumulate
 
-_PID = "__key_partition"
-_MID = "__key_position"
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from peoplestar.session import stored
 
-# Inputs up to this many rows are numbered by one ordered window in a single
-# task; larger inputs are numbered in parallel by range.
-SINGLE_TASK_LIMIT = 1_000_000
+_PLACE = "__key_place"
 
 
 def sequential_ids(
@@ -29,68 +25,27 @@ def sequential_ids(
     id_col: str,
     start: int | Column = 0,
     partitions: int | None = None,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
-    within_limit: bool | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + position of the row in ``order_by`` (1-based).
 
     ``order_by`` must be unique per row, which makes the numbering a pure
-    function of the rows: recomputing it after a lost task gives the same
-    keys. Up to ``single_task_limit`` rows one ordered window numbers them;
-    above it the rows are numbered in parallel by :func:`_range_ids`. The
-    input is counted to decide, unless the caller already measured a bound
-    and passes ``within_limit``.
+    function of the rows. The result reads a stored table, so a lost task never
+    renumbers anything, and Spark knows its real size when it plans joins.
     """
-    base = start if isinstance(start, Column) else F.lit(start)
-    if within_limit is None:
-        within_limit = bool(single_task_limit) and \
-            df.limit(single_task_limit + 1).count() <= single_task_limit
-    if within_limit:
-        position = F.row_number().over(Window.orderBy(*order_by))
-        return df.withColumn(id_col, (base + position).cast("long"))
-    return _range_ids(df, order_by, id_col, base, partitions)
-
-
-def _range_ids(
-    df: DataFrame,
-    order_by: list[str | Column],
-    id_col: str,
-    base: Column,
-    partitions: int | None,
-) -> DataFrame:
-    """Parallel numbering: range partitions, in-partition positions, partition offsets.
-
-    The range-partitioned rows are checkpointed to the shared checkpoint
-    folder, so the partition sizes and the in-partition positions come from
-    the same materialised data even if a task is retried.
-    """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_MID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    # One row per partition: a table whose size is bounded by ``n``.
-    sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        _PID,
-        F.coalesce(
-            F.sum("__n").over(
-                Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("__offset"),
-    )
-    local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    return (
-        ranged.join(F.broadcast(offsets), _PID)
-        .withColumn(id_col, (base + F.col("__offset") + local + 1).cast("long"))
-        .drop(_PID, _MID, "__offset")
+    spread = [*order_by] if partitions is None else [partitions, *order_by]
+    placed = stored(
+        df.repartitionByRange(*spread).sortWithinPartitions(*order_by)
+        .withColumn(_PLACE, F.monotonically_increasing_id()),
+        "numbered",
     )
+    # The place holds the partition in its upper bits. One size per partition is collected.
+    partition = F.shiftright(_PLACE, 33).cast("int")
+    sizes = {r.p: r.n for r in placed.groupBy(partition.alias("p")).agg(F.count("*").alias("n")).collect()}
+    before = [0, *accumulate(sizes.get(p, 0) for p in range(max(sizes, default=0)))]
+    within = F.col(_PLACE) - F.shiftleft(partition.cast("long"), 33)
+    base = start if isinstance(start, Column) else F.lit(start)
+    position = F.get(F.lit(before), partition) + within + 1
+    return placed.withColumn(id_col, (base + position).cast("long")).drop(_PLACE)
 
 
 def next_key_start(existing: DataFrame, key_col: str) -> Column:

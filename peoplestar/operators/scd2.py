@@ -60,8 +60,7 @@ def tracked_signature(prefix: str = "") -> F.Column:
     return F.struct(*[null_as_empty(prefix + c).alias(c) for c in TRACKED.values()])
 
 
-def build_history(accepted: DataFrame, backdate: bool = True,
-                  within_limit: bool | None = None) -> DataFrame:
+def build_history(accepted: DataFrame, backdate: bool = True) -> DataFrame:
     """Type-2 history after applying every load of ``accepted`` in load-date order.
 
     One shuffle by employee id; each window partition holds one employee's
@@ -92,8 +91,7 @@ def build_history(accepted: DataFrame, backdate: bool = True,
         F.coalesce(nxt, F.lit(OPEN_END)).alias("effective_end_date"),
         nxt.isNull().alias("is_current"),
     )
-    keyed = sequential_ids(versions, ["_load", "employee_id"], "employee_sk",
-                           within_limit=within_limit)
+    keyed = sequential_ids(versions, ["_load", "employee_id"], "employee_sk")
     return keyed.select(*EMPLOYEE_HISTORY.fieldNames())
 
 
@@ -162,7 +160,6 @@ def asof_join(
     fact_key,
     fact_date,
     bounds: str = "closed",
-    broadcast_history: bool = False,
     salt_buckets: int = 0,
 ) -> DataFrame:
     """Join each fact to the versions of its employee in force on ``fact_date``.
@@ -170,12 +167,11 @@ def asof_join(
     ``bounds="closed"`` includes both interval ends, so a fact dated on a
     change day matches the ending and the starting version;
     ``"half_open"`` (start inclusive, end exclusive) matches at most one.
-    This is an equi-join on the employee id with a range residual. With
-    ``broadcast_history`` (for a history whose size was checked) the facts are
-    never shuffled. Otherwise it is a shuffle join; with ``salt_buckets`` > 1
-    the rows of hot employees (see :func:`hot_keys`) are spread over that many
-    tasks, their versions being copied to each, and adaptive execution splits
-    whatever skew remains.
+    This is an equi-join on the employee id with a range residual. Spark
+    broadcasts a small history; otherwise it shuffles, and adaptive execution
+    splits the partitions of hot employees. Where that is not wanted,
+    ``salt_buckets`` > 1 spreads the rows of hot employees (see
+    :func:`hot_keys`) over that many tasks, their versions being copied to each.
     """
     h = history.select(
         F.col("employee_id").alias("_h_eid"),
@@ -191,10 +187,6 @@ def asof_join(
         in_force = (F.col("_h_start") <= d) & (d < F.col("_h_end"))
     else:
         raise ValueError(f"bounds must be 'closed' or 'half_open', not {bounds!r}")
-    if broadcast_history:
-        return facts.join(F.broadcast(h), (k == F.col("_h_eid")) & in_force, "inner").drop(
-            "_h_eid", "_h_start", "_h_end"
-        )
     if salt_buckets > 1:
         hot = F.broadcast(hot_keys(facts, k).select(F.col("_hot_key"), F.lit(True).alias("_hot")))
         salted_facts = facts.join(hot, k == F.col("_hot_key"), "left").withColumn(

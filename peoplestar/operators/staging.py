@@ -51,7 +51,7 @@ def validate_extract(extract: DataFrame) -> ValidatedExtract:
 
     Accepted rows keep their stored values, with ``employee_id`` trimmed; there
     is exactly one per ``(load_date, employee_id)``. The work is one
-    aggregation keyed by load and employee, partial-aggregated map-side: each
+    shuffle by employee and an aggregation keyed by load and employee: each
     reason is an OR over the key's rows, and a key is ambiguous when its
     smallest and largest trimmed rows differ.
     """
@@ -61,16 +61,16 @@ def validate_extract(extract: DataFrame) -> ValidatedExtract:
         (business_key(c) if c in text_cols else F.col(c)).alias(c) for c in cols
     ])
     flags = _row_flags()
-    rows = extract.select(
+    # Partitioned by employee alone; each row travels once, and what is derived from it follows.
+    spread = extract.withColumn("_key", business_key("employee_id")).repartition("_key")
+    rows = spread.select(
         "load_date",
-        business_key("employee_id").alias("_key"),
+        "_key",
         normalised.alias("_norm"),
         F.struct(*cols).alias("_row"),
         *[cond.alias(reason) for reason, cond in flags.items()],
     )
-    # Partitioned by employee alone, so the per-employee history window that
-    # follows reuses this partitioning instead of shuffling the rows again.
-    per_key = rows.repartition("_key").groupBy("load_date", "_key").agg(
+    per_key = rows.groupBy("load_date", "_key").agg(
         *[F.bool_or(reason).alias(reason) for reason in flags],
         (F.min("_norm") != F.max("_norm")).alias("duplicate_id"),
         F.min("_row").alias("_row"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from peoplestar.functions import business_key, ratio
 from peoplestar.operators.calendar import CALENDAR_END, CALENDAR_START
-from peoplestar.operators.joins import maybe_broadcast, row_bounds
 from peoplestar.operators.scd2 import (
     BACKDATED_START,
     OPEN_END,
@@ -71,18 +70,15 @@ def _reconcile_row(name: str, profile: DataFrame, fact: DataFrame) -> DataFrame:
 def reconcile_fact_counts(star: Star) -> DataFrame:
     """Source rows against fact rows for payroll and attendance, with unmatched and multi-matched rows."""
     h = star.employee_history
-    small = star.small_dimensions
-    dept = maybe_broadcast(star.dim_department.select(F.col("department_id").alias("_d")),
-                           small["departments"])
-    grade = maybe_broadcast(star.dim_job_grade.select(F.col("job_grade_id").alias("_g")),
-                            small["grades"])
+    dept = star.dim_department.select(F.col("department_id").alias("_d"))
+    grade = star.dim_job_grade.select(F.col("job_grade_id").alias("_g"))
 
     def resolve_payroll(g: DataFrame) -> DataFrame:
-        r = asof_join(g, h, "_eid", "_date", star.options.bounds, small["history"])
+        r = asof_join(g, h, "_eid", "_date", star.options.bounds)
         return r.join(dept, F.col("_dept") == F.col("_d")).join(grade, F.col("_grade") == F.col("_g"))
 
     def resolve_attendance(g: DataFrame) -> DataFrame:
-        r = asof_join(g, h, "_eid", "_date", star.options.bounds, small["history"])
+        r = asof_join(g, h, "_eid", "_date", star.options.bounds)
         return r.join(dept, F.col("_dept") == F.col("_d"))
 
     pay = _match_profile(
@@ -175,23 +171,12 @@ def foreign_key_audit(star: Star) -> DataFrame:
         "fact_attendance_daily": star.fact_attendance_daily,
         "fact_headcount_snapshot": star.fact_headcount_snapshot,
     }
-    small = getattr(star, "small_dimensions", {})
-    # The calendar holds one row per day of a fixed range: always small.
-    small_dims = {
-        "dim_date": True,
-        "dim_department": small.get("departments", False),
-        "dim_job_grade": small.get("grades", False),
-        "dim_employee": small.get("history", False),
-    }
     frames = []
     for fact_name, fks in FOREIGN_KEYS.items():
         f = facts[fact_name].select(*fks.keys())
         for col, dim_name in fks.items():
-            keys = maybe_broadcast(
-                _dimension(star, dim_name).select(F.col(col).alias(f"_k_{col}")).distinct()
-                .withColumn(f"_hit_{col}", F.lit(True)),
-                small_dims[dim_name],
-            )
+            keys = (_dimension(star, dim_name).select(F.col(col).alias(f"_k_{col}")).distinct()
+                    .withColumn(f"_hit_{col}", F.lit(True)))
             f = f.join(keys, F.col(col) == F.col(f"_k_{col}"), "left").drop(f"_k_{col}")
         aggs = []
         for col in fks:
@@ -294,9 +279,7 @@ def _known_ids(extracts: DataFrame) -> DataFrame:
 
 def _with_known(df: DataFrame, extracts: DataFrame) -> DataFrame:
     ids = _known_ids(extracts)
-    small = row_bounds({"ids": ids})["ids"]
-    return df.join(maybe_broadcast(ids, small), business_key("employee_id") == F.col("_known_id"),
-                   "left")
+    return df.join(ids, business_key("employee_id") == F.col("_known_id"), "left")
 
 
 def _explode_reasons(df: DataFrame, keys: list[str], reasons: list[Column]) -> DataFrame:

@@ -346,14 +346,18 @@ def grade_band_drift(star: Star) -> DataFrame:
         "job_grade_id", F.col("salary_band_min").alias("band_min"),
         F.col("salary_band_max").alias("band_max"),
     )
-    j = g.join(latest, g["job_grade_id"] == latest["_gid"], "left")
     sal = F.col("base_salary_usd")
-    return j.groupBy("job_grade_id", "band_min", "band_max").agg(
+    seen = latest.join(g, F.col("_gid") == F.col("job_grade_id")).groupBy("_gid").agg(
         F.min(sal).alias("latest_min"),
         F.max(sal).alias("latest_max"),
         F.count(F.when((sal < F.col("band_min")) | (sal > F.col("band_max")), F.lit(1)))
         .alias("outside_band"),
     )
+    # Grades that nobody holds now stay in the report.
+    return g.join(seen, F.col("job_grade_id") == F.col("_gid"), "left").select(
+        "job_grade_id", "band_min", "band_max", "latest_min", "latest_max",
+        F.coalesce("outside_band", F.lit(0)).alias("outside_band"),
+    )
 
 
 def overtime_by_region_month(star: Star) -> DataFrame:

@@ -2,10 +2,9 @@
 
 :class:`Star` holds the raw extracts and derives every star table on first
 use, so a report touching only the snapshot never builds the payroll fact.
-Tables are lazy DataFrames; only the surrogate-key steps run a job when they
-are first touched (they count, and above a bound checkpoint, the rows they
-number), plus one job measuring which dimensions are small enough to
-broadcast to the facts.
+Accepted extract rows and dimensions are written to the shared work folder when
+they are first touched, so each is built once and Spark knows its real size;
+facts and reports are lazy.
 
 Build order: calendar; extract validation; department and grade dimensions;
 type-2 employee history; enrichment; facts.
@@ -27,10 +26,9 @@ from peoplestar.operators.dimensions import (
     load_dim_job_grade,
 )
 from peoplestar.operators.facts import attendance_fact, headcount_snapshot_fact, payroll_fact
-from peoplestar.operators.joins import BROADCAST_ROW_LIMIT, maybe_broadcast, row_bounds
-from peoplestar.operators.keys import SINGLE_TASK_LIMIT
 from peoplestar.operators.scd2 import build_history
 from peoplestar.operators.staging import latest_load, validate_extract
+from peoplestar.session import stored
 from peoplestar.sources.raw import RawTables, read_raw_tables
 
 SNAPSHOT_FIRST_MONTH = dt.date(2024, 1, 1)
@@ -65,24 +63,15 @@ class Star:
     def _validated(self):
         return validate_extract(self.raw.employee_extracts)
 
-    @property
+    @cached_property
     def accepted(self) -> DataFrame:
-        return self._validated.accepted
+        """Accepted extract rows, stored so that the dimensions do not validate the extracts again."""
+        return stored(self._validated.accepted, "accepted")
 
     @property
     def rejected(self) -> DataFrame:
         return self._validated.rejected
 
-    @cached_property
-    def accepted_within_limit(self) -> bool:
-        """Whether the accepted rows fit the single-task numbering bound.
-
-        Every dimension has at most as many rows as the accepted extract
-        rows, so this one measurement bounds all of them.
-        """
-        limit = min(SINGLE_TASK_LIMIT, BROADCAST_ROW_LIMIT)
-        return self.accepted.limit(limit + 1).count() <= limit
-
     @cached_property
     def master(self) -> DataFrame:
         """Accepted rows of the latest extract load."""
@@ -95,61 +84,43 @@ class Star:
 
     @cached_property
     def dim_department(self) -> DataFrame:
-        return load_dim_department(self.accepted, within_limit=self._bound())
+        return load_dim_department(self.accepted)
 
     @cached_property
     def dim_job_grade(self) -> DataFrame:
-        return load_dim_job_grade(self.accepted, within_limit=self._bound())
+        return load_dim_job_grade(self.accepted)
 
     @cached_property
     def employee_history(self) -> DataFrame:
-        return build_history(self.accepted, within_limit=self._bound())
-
-    def _bound(self) -> bool | None:
-        # True proves every dimension small; otherwise each step measures its own input.
-        return True if self.accepted_within_limit else None
-
-    @cached_property
-    def employee_enrichment(self) -> DataFrame:
-        return enrich_employee_versions(self.employee_history, self.master, self.options.as_of)
+        return build_history(self.accepted)
 
     @cached_property
     def dim_employee(self) -> DataFrame:
         """History plus the enrichment columns: the full employee dimension."""
-        return self.employee_history.join(self.employee_enrichment, "employee_sk", "left")
+        enriched = enrich_employee_versions(self.employee_history, self.master, self.options.as_of)
+        return stored(self.employee_history.join(enriched, "employee_sk", "left"), "employees")
 
-    @cached_property
-    def small_dimensions(self) -> dict[str, bool]:
-        """Which lookup dimensions are within the broadcast bound (at most one counting job)."""
-        if self.accepted_within_limit:
-            return {"history": True, "departments": True, "grades": True}
-        return row_bounds({
-            "history": self.employee_history,
-            "departments": self.dim_department,
-            "grades": self.dim_job_grade,
-        })
-
-    def joinable(self, which: str, df: DataFrame) -> DataFrame:
-        """``df`` (a projection of dimension ``which``) hinted for broadcast if it was measured small."""
-        return maybe_broadcast(df, self.small_dimensions[which])
+    @property
+    def employee_enrichment(self) -> DataFrame:
+        """``employee_sk`` and the columns that enrichment added."""
+        own = set(self.employee_history.columns) - {"employee_sk"}
+        return self.dim_employee.select([c for c in self.dim_employee.columns if c not in own])
 
     def department_names(self) -> DataFrame:
-        """``department_sk, department_name`` ready to join to a fact."""
-        return self.joinable(
-            "departments", self.dim_department.select("department_sk", "department_name")
-        )
+        """``department_sk, department_name`` to join to a fact."""
+        return self.dim_department.select("department_sk", "department_name")
 
     def grade_names(self) -> DataFrame:
-        """``job_grade_sk, grade_name`` ready to join to a fact."""
-        return self.joinable("grades", self.dim_job_grade.select("job_grade_sk", "grade_name"))
+        """``job_grade_sk, grade_name`` to join to a fact."""
+        return self.dim_job_grade.select("job_grade_sk", "grade_name")
 
     def history_columns(self, *cols: str) -> DataFrame:
-        """``employee_sk`` plus history columns, ready to join to a fact."""
-        return self.joinable("history", self.employee_history.select("employee_sk", *cols))
+        """``employee_sk`` plus history columns to join to a fact."""
+        return self.employee_history.select("employee_sk", *cols)
 
     def enrichment_columns(self, *cols: str) -> DataFrame:
-        """``employee_sk`` plus enrichment columns, ready to join to a fact."""
-        return self.joinable("history", self.employee_enrichment.select("employee_sk", *cols))
+        """``employee_sk`` plus enrichment columns to join to a fact."""
+        return self.employee_enrichment.select("employee_sk", *cols)
 
     @cached_property
     def month_ends(self) -> DataFrame:
@@ -165,7 +136,6 @@ class Star:
             self.dim_department,
             self.dim_job_grade,
             bounds or self.options.bounds,
-            self.small_dimensions,
         )
 
     @cached_property
@@ -179,7 +149,6 @@ class Star:
             self.employee_history,
             self.dim_department,
             self.options.bounds,
-            self.small_dimensions,
         )
 
     @cached_property
@@ -191,7 +160,6 @@ class Star:
             self.dim_job_grade,
             self.month_ends,
             self.options.bounds,
-            self.small_dimensions,
         )
 
     # Convenience joins ----------------------------------------------------

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. Adaptive execution re-plans joins at run
 # time (broadcast only when the measured side is small, split skewed partitions).
@@ -57,12 +57,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    checkpoint_root(spark)
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, below the shared checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root, "peoplestar", purpose, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table below the shared checkpoint root and read it back.
+
+    Later steps start from its files, which outlive lost executors. They stay
+    until the shared folder is cleared.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

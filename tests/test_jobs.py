@@ -95,11 +95,16 @@ def test_attrition_model_beats_chance_on_held_out_rows(spark):
 
 
 def test_fact_loads_agree_with_and_without_broadcast(spark, small_dir):
-    broadcast = Star.from_dir(spark, small_dir)
-    shuffled = Star.from_dir(spark, small_dir)
-    # Pretend every dimension is too large to broadcast: shuffle joins with salting.
-    shuffled.__dict__["small_dimensions"] = {"history": False, "departments": False, "grades": False}
-    for name in ("fact_payroll_monthly", "fact_attendance_daily", "fact_headcount_snapshot"):
-        a = sorted(map(tuple, getattr(broadcast, name).collect()), key=repr)
-        b = sorted(map(tuple, getattr(shuffled, name).collect()), key=repr)
-        assert a == b, name
+    names = ("fact_payroll_monthly", "fact_attendance_daily", "fact_headcount_snapshot")
+
+    def rows() -> dict[str, list]:
+        star = Star.from_dir(spark, small_dir)
+        return {name: sorted(map(tuple, getattr(star, name).collect()), key=repr) for name in names}
+
+    broadcast = rows()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert rows() == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
