@@ -25,6 +25,32 @@ _NO_RANK = 1 << 31
 _WIDTHS = (8, 16, 32)
 
 
+def _skipped(keys: np.ndarray, turn: np.ndarray | int, dropout: float) -> np.ndarray:
+    """Whether each key skips the merge that comes up at its given turn."""
+    x = (keys ^ np.asarray(turn + 1, np.uint64) * np.uint64(0xD6E8FEB86659FD93)) * np.uint64(0x9E3779B97F4A7C15)
+    return ((x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(32) < np.uint64(int(dropout * (1 << 32)))
+
+
+def skip_patterns(keys: np.ndarray, sizes: np.ndarray, dropout: float) -> np.ndarray:
+    """A hash of the turns at which each key skips a merge, in a text of the given number of characters.
+
+    Texts with equal patterns are cut alike. A text of ``n`` characters has at most ``n - 1`` merges,
+    so after ``s`` skips no turn from ``n - 1 + s`` on comes up. Texts too long to be
+    merged side by side hardly ever share a pattern and get their key.
+    """
+    found = np.where(sizes > _WIDTHS[-1], keys, np.uint64(0))
+    row = np.flatnonzero((sizes > 1) & (sizes <= _WIDTHS[-1]))
+    own, left, turn = keys[row], sizes[row] - 1, 0
+    while len(row):
+        skips = _skipped(own, turn, dropout)
+        found[row[skips]] = mix(found[row[skips]] + np.uint64(turn + 1))
+        left = left - ~skips
+        # a text has fewer than three candidates a character
+        going = (left > 0) & (turn < 3 * _WIDTHS[-1])
+        row, own, left, turn = row[going], own[going], left[going], turn + 1
+    return found
+
+
 class PieceModel:
     """Pieces of a BPE model: their ids, merge order and bytes."""
 
@@ -77,7 +103,7 @@ class PieceModel:
         """Merge the text's characters by score, skipping merges that the key picks.
 
         Each merge that comes up on the agenda is skipped if the hash of the key
-        and the merge's place falls below ``dropout``. Blanks come as ``U+2581``.
+        and the merge's turn falls below ``dropout``. Blanks come as ``U+2581``.
         Characters without a piece are spelled as bytes.
         """
         ranks, merged = self.ranks, self.merged
@@ -88,7 +114,7 @@ class PieceModel:
         # an agenda entry is the rank of the merged piece and the place of its left part
         agenda = [ranks[pair] + i for i in range(n - 1) if (pair := text[i : i + 2]) in ranks]
         heapify(agenda)
-        skipped_below = int(dropout * (1 << 32))
+        skipped_below, turn = int(dropout * (1 << 32)), 0
         while agenda:
             entry = heappop(agenda)
             i = entry & 0xFFFFFFFF
@@ -96,7 +122,8 @@ class PieceModel:
             if left is None or j >= n or left + parts[j] != pair:
                 continue
             if skipped_below:
-                x = ((key ^ entry) * 0x9E3779B97F4A7C15) & _MASK
+                turn += 1
+                x = ((key ^ turn * 0xD6E8FEB86659FD93 & _MASK) * 0x9E3779B97F4A7C15) & _MASK
                 if ((x ^ x >> 29) * 0xBF58476D1CE4E5B9 & _MASK) >> 32 < skipped_below:
                     continue
             parts[i], parts[j] = pair, None
@@ -136,8 +163,7 @@ class PieceModel:
         after, before = (np.tile(x, (n, 1)) for x in (np.minimum(places + 1, width - 1), places - 1))
         agenda = np.full((n, width), _NO_RANK)
         agenda[:, :-1] = self._rank(part[:, :-1], part[:, 1:])
-        skipped_below = np.uint64(int(dropout * (1 << 32)))
-        row = np.arange(n)
+        row, turn = np.arange(n), 0
         while True:
             open_rows = agenda[row]
             i = open_rows.argmin(axis=1)
@@ -147,8 +173,8 @@ class PieceModel:
             if not len(row):
                 break
             agenda[row, i] = _NO_RANK
-            x = (keys[row] ^ ((rank << 32) + i).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-            taken = ((x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(32) >= skipped_below
+            taken = ~_skipped(keys[row], turn, dropout)
+            turn += 1
             r, i = row[taken], i[taken]
             j = after[r, i]
             h, k = before[r, i], after[r, j]
@@ -222,14 +248,14 @@ def _gather(found: list[bytes], place: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0,
-                  variants: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode whole texts to piece ids, with merge dropout.
 
     With ``dropout=0`` the ids are those of the sentencepiece library. Otherwise a
-    merge is skipped when a hash of the seed, the word, the merge's place in it and
-    one of ``variants`` keys falls below ``dropout``; the key depends on the
-    document's id and the word's place, so a word is cut in several ways over the
-    corpus while a rerun gives the same ids. All ids decode to the text itself.
+    merge is skipped when a hash of the seed, the document's id, the word's place in it
+    and the merge's turn falls below ``dropout``. So every occurrence of a word draws its
+    own merges, while a rerun gives the same ids; occurrences that draw the same are
+    cut once. All ids decode to the text itself.
 
     Returns the columns of ``docs`` and ``piece_ids`` (array of int), with one row
     per input row; a column of that name is replaced. A null or empty text has an
@@ -250,8 +276,11 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
             doc_key = batch.column("_key").to_numpy(zero_copy_only=False).astype(np.uint64)
             count = np.diff(units.first)
             index = np.arange(n) - np.repeat(units.first[:-1], count)
-            variant = mix(np.repeat(doc_key, count) + index.astype(np.uint64)) % np.uint64(variants)
-            keys = mix(units.hashes + variant + np.uint64(seed * 1_000_003 & _MASK)) if dropout else units.hashes
+            keys = mix(mix(np.repeat(doc_key, count) + np.uint64(seed * 1_000_003 & _MASK)) + index.astype(np.uint64))
+            cuts = units.hashes
+            if dropout and n:
+                sizes = np.add.reduceat((data & 0xC0) != 0x80, units.starts, dtype=np.int64) + units.opening
+                cuts = mix(cuts + skip_patterns(keys, sizes, dropout))
 
             def cut(at: np.ndarray) -> list[bytes]:
                 texts = []
@@ -265,7 +294,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
 
             ids, ends = np.zeros(0, np.int32), np.zeros(0, np.int64)
             if n:
-                ids, ends = _gather(*memory.look_up(keys, cut))
+                ids, ends = _gather(*memory.look_up(cuts, cut))
             bounds = np.append(0, ends)[units.first].astype(np.int32)
             columns = {name: batch.column(name) for name in batch.schema.names if name != "_key"}
             columns["piece_ids"] = pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids))

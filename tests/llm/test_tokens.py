@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -87,3 +88,21 @@ def test_pieces_merged_side_by_side_equal_those_merged_one_by_one():
     for dropout in (0, 0.1, 0.7):
         expected = [model.encode(text, int(key), dropout) for text, key in zip(texts, keys, strict=True)]
         assert [np.frombuffer(ids, np.int32).tolist() for ids in model.encode_all(texts, keys, dropout)] == expected
+
+
+def test_every_occurrence_of_a_word_draws_its_own_merges(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path("piece_bpe_32k.model"))
+    # one word, repeated for the test
+    docs = spark.createDataFrame([(i, "understanding " * 1000) for i in range(8)], "doc_id long, text string")
+    cuts = Counter()
+    for r in encode_pieces(docs, path("piece_bpe_32k.model")).collect():
+        pieces = "\n".join(model.id_to_piece(r.piece_ids))
+        cuts.update(pieces.split("▁")[2:-1])
+    usual = "\n".join(model.encode("understanding", out_type=str))[1:]
+    merges = len("▁understanding") - len(usual.split("\n"))
+    whole = sum(n for cut, n in cuts.items() if cut.strip("\n") == usual)
+    # a word keeps its usual cut at least if none of its merges is skipped
+    assert 0.9**merges - 0.03 < whole / cuts.total() < 0.95
+    assert len(cuts) > 20
