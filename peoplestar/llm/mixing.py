@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
@@ -42,18 +44,31 @@ def domain_posteriors(docs: DataFrame, classifier: PipelineModel, text_col: str
             .drop("_words", "_features", "rawPrediction", "prediction")), list(index.labels)
 
 
-def fit_rates(docs: DataFrame, domains: list[str], targets: dict[str, float], most: float = 4.0,
-              steps: int = 12, tolerance: float = 0.002) -> tuple[Column, dict[str, float]]:
+def _pushed(pushes: list[list[float]]) -> Column:
+    """The rate after all steps; as a fold over them, it stays a small expression however many there are."""
+    def step(rate: Column, push: Column) -> Column:
+        change = sum(F.col("_posterior")[i] * push[i] for i in range(len(pushes[0])))
+        return F.greatest(F.lit(0.0), rate - change)
+
+    return F.aggregate(F.lit(pushes), F.lit(1.0), step)
+
+
+def fit_rates(docs: DataFrame, domains: list[str], targets: dict[str, float],
+              tolerance: float = 0.002) -> tuple[Column, dict[str, float]]:
     """Nonnegative rates whose expected token totals by domain meet the targets.
 
     Minimises, by projected gradient, the squared differences between the mix's
     token shares and the targets, each over the domain's share in ``docs``. A step
     changes a document's rate by its posteriors times the remaining differences and
-    cuts it to ``[0, most]``, so a rate is a function of the posteriors and the
+    raises it to 0 if it is below, so a rate is a function of the posteriors and the
     differences so far: no rates are stored between steps, and a step sends one sum
     per domain to the driver. The whole mix has as many tokens as ``docs``. Domains
     without tokens or targets get no share; the rest is scaled to one.
 
+    Steps go on until every share is within ``tolerance`` of its target. Only where no
+    rates can meet the targets, as no text is clearly of some domain, do they end when the
+    shares stand still, with a warning that names the shares reached.
+
     Returns the rate as a column expression and the shares reached.
     """
     def totals(rate: Column) -> list[float]:
@@ -67,13 +82,14 @@ def fit_rates(docs: DataFrame, domains: list[str], targets: dict[str, float], mo
     if not sum(wanted):
         return rate, dict(zip(domains, own, strict=True))
     wanted = [w / sum(wanted) for w in wanted]
-    reached = own
-    for _ in range(steps):
-        if max(abs(a - b) for a, b in zip(reached, wanted, strict=True)) < tolerance:
+    reached, pushes = own, []
+    while max(abs(a - b) for a, b in zip(reached, wanted, strict=True)) >= tolerance:
+        pushes.append([(r - w) / o if o > 0 else 0.0 for r, w, o in zip(reached, wanted, own, strict=True)])
+        rate = _pushed(pushes)
+        before, reached = reached, [s / tokens for s in totals(rate)[1:]]
+        if max(abs(a - b) for a, b in zip(reached, before, strict=True)) < tolerance / 1000:
+            warnings.warn(f"the mix misses its targets; shares reached: {dict(zip(domains, reached, strict=True))}", stacklevel=2)
             break
-        push = sum(F.col("_posterior")[i] * ((reached[i] - wanted[i]) / own[i]) for i in range(len(domains)) if own[i] > 0)
-        rate = F.greatest(F.lit(0.0), F.least(F.lit(most), rate - push))
-        reached = [s / tokens for s in totals(rate)[1:]]
     return rate, dict(zip(domains, reached, strict=True))
 
 

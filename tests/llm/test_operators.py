@@ -158,6 +158,18 @@ def test_mix_meets_the_targets(docs, odd):
     assert mixing.mixing_rates(odd, docs.limit(0), "lang", mixing.LANGUAGE_TARGETS).where("rate = 1").count() == len(ODD)
 
 
+def test_mix_meets_the_targets_of_rare_domains(spark):
+    # made-up posteriors: one text in a hundred is of each rare domain
+    rows = [(i, 100.0, [0.01, 0.98, 0.01] if i % 100 == 0 else [0.01, 0.01, 0.98] if i % 100 == 1 else [0.98, 0.01, 0.01])
+            for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, _tokens double, _posterior array<double>")
+    rate, reached = mixing.fit_rates(table, ["en", "de", "fr"], {"en": 0.4, "de": 0.4, "fr": 0.2})
+    assert all(abs(reached[d] - share) < 0.002 for d, share in {"en": 0.4, "de": 0.4, "fr": 0.2}.items())
+    assert table.agg(F.max(rate)).first()[0] > 20
+    with pytest.warns(UserWarning, match="misses its targets"):
+        mixing.fit_rates(table.where("doc_id % 100 > 1"), ["en", "de", "fr"], {"en": 0.4, "de": 0.4, "fr": 0.2})
+
+
 @pytest.mark.parametrize(("module", "label", "least"), [("quality", "quality", 0.97), ("toxicity", "toxic", 0.93)])
 def test_classifiers_on_held_out_labels(spark, small_dir, odd, module, label, least):
     folder = f"{small_dir}/../sf0.1"
