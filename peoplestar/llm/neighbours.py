@@ -14,6 +14,8 @@ from .work import stored
 
 #: Vectors that are compared with a set of queries at once.
 CELL_ROWS = 4096
+#: Queries that visit a cell at once.
+QUERY_ROWS = 16384
 
 
 class StableHashes:
@@ -72,7 +74,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
     the vector of its own id. All vectors are indexed. Equal vectors are hashed and
     compared once, so copies cost nothing. Buckets are dealt to cells of about
     ``CELL_ROWS`` vectors, and large buckets to several; a query goes to the cells that
-    hold its probed buckets, where exact inner products rank the candidates.
+    hold its probed buckets, where exact inner products rank the candidates. Queries are
+    dealt to blocks of about ``QUERY_ROWS``, and each block has its own copy of the cells, so
+    that neither side of a comparison grows with the tables.
 
     ``width`` is relative to the largest norm. Wider buckets, more tables and more
     probes find more and compare more. Vectors that are null, zero, of another length
@@ -126,11 +130,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
     cell = F.pmod(F.xxhash64("bucket", "part"), F.lit(cells * tables)).alias("cell")
     filed = (postings.join(sizes, "bucket").withColumn("part", part.cast("int"))
              .select(cell, "bucket", "key", "least", "vector"))
+    blocks = asked.select("key").distinct().count() // QUERY_ROWS + 1
     questions = asked.groupBy("key").agg(F.first("vector").alias("vector"))
     visits = (questions.mapInArrow(probe, "query long, bucket long").join(sizes, "bucket")
               .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select(cell, "query", "bucket").groupBy("cell", "query").agg(F.collect_set("bucket").alias("buckets"))
-              .join(questions.withColumnRenamed("key", "query"), "query"))
+              .join(questions.withColumnRenamed("key", "query"), "query")
+              .withColumn("block", F.pmod("query", F.lit(blocks)).cast("int")))
+    copies = filed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         out = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),)]
@@ -165,7 +172,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
                 out.append((some.column("query").to_numpy()[row[best]], key[top[best]], least[top[best]], score[best]))
         return pa.table({n: np.concatenate(c) for n, c in zip(("query", "key", "least", "score"), zip(*out, strict=True), strict=True)})
 
-    found = (filed.groupBy("cell").cogroup(visits.groupBy("cell"))
+    found = (copies.groupBy("cell", "block").cogroup(visits.groupBy("cell", "block"))
              .applyInArrow(compare, "query long, key long, least long, score double")
              .groupBy("query", "key", "least").agg(F.max("score").alias("score")))
     by_query = Window.partitionBy("query").orderBy(F.desc("score"), "least")

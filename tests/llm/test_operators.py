@@ -96,6 +96,25 @@ def test_neighbours_reach_the_recall_and_leave_out_unusable_vectors(spark, small
     assert [v for v, _ in got[100_040].values()] == list(range(100_020, 100_040))
 
 
+def test_neighbours_compare_bounded_blocks_of_queries(spark, small_dir, monkeypatch):
+    from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+
+    vectors = spark.read.parquet(f"{small_dir}/../sf0.01/embeddings.parquet").limit(400).select("vec_id", "embedding").localCheckpoint()
+    expected = sorted(neighbours.nearest_neighbours(vectors, vectors, k=5).select("query_id", "rank", "vec_id").collect())
+    apply = PandasCogroupedOps.applyInArrow
+
+    def bounded(self, compare, schema):
+        def checked(left, right):
+            assert right.num_rows < 100
+            return compare(left, right)
+
+        return apply(self, checked, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", bounded)
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 50, raising=False)
+    assert sorted(neighbours.nearest_neighbours(vectors, vectors, k=5).select("query_id", "rank", "vec_id").collect()) == expected
+
+
 def test_licenses_equal_a_word_by_word_search(spark, docs, odd):
     table = docs.select("doc_id", "text").union(odd.select(F.col("doc_id") + 10_000, "text"))
     texts = {r.doc_id: r.text or "" for r in table.collect()}
