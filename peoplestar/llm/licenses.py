@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +17,64 @@ GRAM = 2
 
 
 class Template(NamedTuple):
-    """A text to look for. An exact one counts only where its words stand consecutively."""
+    """A text to look for. An exact one counts only where its words stand consecutively.
+
+    The places of exact templates are reported, but not those of names. Of names that start
+    at the same word only the longest counts, as "CC BY-NC" is not "CC BY".
+    """
 
     label: str
     text: str
     exact: bool = False
+    name: bool = False
+
+
+#: Other names of common licenses. Case and punctuation do not matter.
+NAMES = {
+    "mit": ["Expat License", "X11 License", "MIT Licence", "licensed under MIT", "under the MIT", "License: MIT",
+            "Identifier: MIT"],
+    "apache": ["Apache 2.0", "Apache Licence", "Apache Software License", "Apache v2"],
+    "gpl": ["GNU GPL", "GPL License", "GPL 2.0", "GPL 3.0", "GPL v2", "GPL v3", "GPL version 2", "GPL version 3",
+            "under GPLv2", "under GPLv3", "under the GPL", "License: GPL", "License: GPLv2", "License: GPLv3"],
+    "lgpl": ["Lesser General Public License", "Library General Public License", "GNU LGPL", "LGPL License", "LGPL 2.0",
+             "LGPL 2.1", "LGPL 3.0", "LGPL v2", "LGPL v3", "under the LGPL"],
+    "agpl": ["Affero General Public License", "GNU AGPL", "AGPL License", "AGPL 3.0", "AGPL v3", "under the AGPL"],
+    "gfdl": ["GNU Free Documentation License", "GNU FDL"],
+    "bsd": ["BSD License", "BSD Licence", "BSD 2-Clause", "BSD 3-Clause", "BSD 4-Clause", "2-Clause BSD", "3-Clause BSD",
+            "4-Clause BSD", "New BSD", "Modified BSD", "Revised BSD", "Simplified BSD", "BSD-style license", "License: BSD"],
+    "isc": ["ISC License", "ISC Licence", "License: ISC", "Identifier: ISC"],
+    "mpl": ["Mozilla Public License", "MPL License", "MPL 1.0", "MPL 1.1", "MPL 2.0", "MPL v2", "under the MPL"],
+    "epl": ["Eclipse Public License", "EPL License", "EPL 1.0", "EPL 2.0", "EPL v1", "EPL v2", "under the EPL"],
+    "cddl": ["Common Development and Distribution License", "CDDL 1.0", "CDDL 1.1"],
+    "eupl": ["European Union Public Licence", "European Union Public License", "EUPL 1.1", "EUPL 1.2"],
+    "bsl": ["Boost Software License", "BSL 1.0"],
+    "zlib": ["zlib License"],
+    "artistic": ["Artistic License"],
+    "ofl": ["SIL Open Font License", "OFL 1.1"],
+    "unlicense": ["The Unlicense", "Unlicense License", "License: Unlicense", "Identifier: Unlicense"],
+    "cc0": ["CC0 1.0", "CC0 License", "CC0 Licence", "under CC0", "License: CC0", "CC0 Universal", "CC0 Public Domain",
+            "Creative Commons Zero", "Creative Commons CC0"],
+}
+
+#: Spellings of the conditions of Creative Commons licenses.
+_CONDITIONS = {"by": ["Attribution"], "nc": ["NonCommercial", "Non-Commercial"], "sa": ["ShareAlike", "Share-Alike"],
+               "nd": ["NoDerivatives", "No-Derivatives", "NoDerivs", "No-Derivs"]}
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    """Short and long names of the Creative Commons licenses.
+
+    "CC BY" alone may be part of a sentence, so it takes a word about licenses or a version.
+    """
+    names = {}
+    for code in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd"):
+        short = f"CC {code}"
+        names[f"cc-{code}"] = [
+            *(f"{before} {short}" for before in ("under", "license", "licence")),
+            *(f"{short} {after}" for after in ("license", "licence", "1.0", "2.0", "2.1", "2.5", "3.0", "4.0")),
+            *([short] if code != "by" else []), f"Creative Commons {code}",
+            *("Creative Commons " + " ".join(x) for x in product(*(_CONDITIONS[c] for c in code.split("-"))))]
+    return names
 
 
 #: Names of licenses, and the notices by which software and other works refer to them.
@@ -36,9 +90,11 @@ TEMPLATES = [
                     "GNU General Public License as published by the Free Software Foundation"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                     "provided that the following conditions are met"),
-    Template("cc-by", "Licensed under CC BY 4.0"),
-    Template("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    Template("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+                    "fee is hereby granted"),
+    Template("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    Template("unlicense", "This is free and unencumbered software released into the public domain"),
+    *(Template(label, name, True, True) for label, names in (NAMES | _creative_commons()).items() for name in names),
 ]
 
 
@@ -57,8 +113,8 @@ def _template_grams(spark: SparkSession, templates: list[Template]) -> DataFrame
         grams = _grams(find_words(data, np.array([0, len(data)]), ALPHANUMERIC).hashes).tolist()
         if not grams:
             raise ValueError(f"a template needs {GRAM} words: {template.text!r}")
-        rows += [(number, template.label, template.exact, len(grams), at, gram) for at, gram in enumerate(grams)]
-    return spark.createDataFrame(rows, "template int, label string, exact boolean, grams int, at int, gram long")
+        rows += [(number, template.label, template.exact, template.name, len(grams), at, gram) for at, gram in enumerate(grams)]
+    return spark.createDataFrame(rows, "template int, label string, exact boolean, name boolean, grams int, at int, gram long")
 
 
 def scan_licenses(docs: DataFrame, templates: list[Template] | None = None, drift: int = 3, coverage: float = 0.85,
@@ -69,10 +125,11 @@ def scan_licenses(docs: DataFrame, templates: list[Template] | None = None, drif
     match votes for the diagonal, the text position less the template position. For
     notices, diagonals up to ``drift`` words apart are merged, which allows for
     inserted and missing words; a span counts if its matches cover ``coverage`` of
-    the template. Exact templates need all their k-grams on one diagonal.
+    the template. Exact templates need all their k-grams on one diagonal. Of names that start
+    at the same word, the longest counts.
 
     Returns one row for each distinct pair of id and text: ``doc_id, n_words, n_base``
-    (places of exact templates), ``first_word, last_word`` (their first and last word
+    (places of exact templates other than names), ``first_word, last_word`` (their first and last word
     positions, or null), ``base_labels, labels`` (sorted, joined by commas, or empty)
     and ``score`` (the best coverage of a counted span, else 0). Null texts count as
     empty. The templates, a short list, are broadcast.
@@ -102,16 +159,19 @@ def scan_licenses(docs: DataFrame, templates: list[Template] | None = None, drif
     document = ["doc_id", "text_key"]
     votes = (grams.join(F.broadcast(known), "gram", "left").where("gram is null or template is not null")
              .withColumn("diagonal", F.col("position") - F.coalesce("at", F.lit(0)))
-             .groupBy(*document, "template", "label", "exact", "grams", "diagonal").agg(F.collect_set("at").alias("matched")))
+             .groupBy(*document, "template", "label", "exact", "name", "grams", "diagonal").agg(F.collect_set("at").alias("matched")))
     order = Window.partitionBy(*document, "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(order) > F.when(F.col("exact"), 0).otherwise(drift)
     spans = (votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("apart").over(order))
-             .groupBy(*document, "template", "label", "exact", "grams", "span")
+             .groupBy(*document, "template", "label", "exact", "name", "grams", "span")
              .agg(F.min("diagonal").alias("start"), F.array_distinct(F.flatten(F.collect_list("matched"))).alias("matched"))
              .withColumn("covered", F.size("matched") / F.col("grams")))
-    base = F.col("exact") & (F.col("covered") == 1)
-    counted = base | (~F.col("exact") & (F.col("covered") >= coverage))
+    whole = F.col("exact") & (F.col("covered") == 1)
+    longest = F.max(F.when(whole & F.col("name"), F.col("grams"))).over(Window.partitionBy(*document, "start"))
+    spans = spans.withColumn("longest", longest)
+    base = whole & ~F.col("name")
+    counted = base | (whole & F.col("name") & (F.col("grams") == F.col("longest"))) | (~F.col("exact") & (F.col("covered") >= coverage))
 
     def joined(which: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")

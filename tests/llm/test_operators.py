@@ -115,6 +115,17 @@ def test_neighbours_compare_bounded_blocks_of_queries(spark, small_dir, monkeypa
     assert sorted(neighbours.nearest_neighbours(vectors, vectors, k=5).select("query_id", "rank", "vec_id").collect()) == expected
 
 
+def test_licenses_are_known_by_their_common_names(spark):
+    # notices made up for the test
+    notices = {"Licensed under CC BY 3.0": "cc-by", "Photo: CC BY-NC-SA 4.0": "cc-by-nc-sa", "under CC BY-SA.": "cc-by-sa",
+               "Creative Commons Attribution 4.0": "cc-by", "Creative Commons Attribution-NonCommercial-NoDerivs 3.0": "cc-by-nc-nd",
+               "released under CC0 1.0": "cc0", "Mozilla Public License, v. 2.0": "mpl", "the ISC license": "isc",
+               "Eclipse Public License": "epl", "BSD 3-Clause License": "bsd", "Licensed under CC BY-NC 4.0": "cc-by-nc",
+               "SPDX-License-Identifier: MIT": "mit", "please cc by noon": "", "GNU Lesser General Public License": "gpl,lgpl"}
+    table = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(table).collect()} == dict(enumerate(notices.values()))
+
+
 def test_licenses_equal_a_word_by_word_search(spark, docs, odd):
     table = docs.select("doc_id", "text").union(odd.select(F.col("doc_id") + 10_000, "text"))
     texts = {r.doc_id: r.text or "" for r in table.collect()}
