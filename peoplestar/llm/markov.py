@@ -182,12 +182,13 @@ def _starting_model(texts: pa.Table, vocabulary: Vocabulary, overall: np.ndarray
     return model
 
 
-def train_markov_model(docs: DataFrame, states: int = 6, passes: int = 1, first_texts: int = 600,
+def train_markov_model(docs: DataFrame, states: int = 6, tolerance: float = 1e-5, first_texts: int = 600,
                        first_rounds: int = 15) -> tuple[Vocabulary, HiddenMarkovModel, DataFrame]:
     """Train on all texts of ``docs``; returns the vocabulary, the model and the counts of all words.
 
     Each pass runs Baum-Welch's forward and backward recursions over every text, adds
-    up expected counts within tasks and then across them. The model to start from is
+    up expected counts within tasks and then across them. Passes go on until one raises the
+    summed log-likelihood by no more than the share ``tolerance``. The model to start from is
     fitted to ``first_texts`` texts only, taken by a hash of their id; the passes replace
     all its probabilities. The driver holds the listed words, at most a million.
     """
@@ -206,12 +207,17 @@ def train_markov_model(docs: DataFrame, states: int = 6, passes: int = 1, first_
     overall = overall / overall.sum()
     first = docs.orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(first_texts).toArrow()
     model = _starting_model(first, vocabulary, overall, states, first_rounds)
-    for _ in range(passes if tokens else 0):
-        model = _baum_welch(docs, vocabulary, model, overall)
+    before, improves = -np.inf, tokens > 0
+    while improves:
+        model, likelihood = _baum_welch(docs, vocabulary, model, overall)
+        improves = likelihood - before > tolerance * abs(likelihood)
+        before = likelihood
     return vocabulary, model, counts
 
 
-def _baum_welch(docs: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel, overall: np.ndarray) -> HiddenMarkovModel:
+def _baum_welch(docs: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel,
+                overall: np.ndarray) -> tuple[HiddenMarkovModel, float]:
+    """The model after one pass over all texts, and their log-likelihood under the one before."""
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
     states = len(model.start)
 
@@ -220,25 +226,26 @@ def _baum_welch(docs: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovMode
         total = None
         for batch in slices(batches, size=SLICE):
             hashes, group, first = _tokens(batch)
-            part = model.expected(Lattice(vocabulary.symbols(hashes, group)[0], first))[:3]
+            part = model.expected(Lattice(vocabulary.symbols(hashes, group)[0], first))
             total = part if total is None else tuple(a + b for a, b in zip(total, part, strict=True))
         if total is not None:
-            # rows -2 and below hold the start and the moves, other rows a symbol's emissions
-            start, moves, emits = total
+            # rows below 0 hold the start, the moves and the log-likelihood, other rows a symbol's emissions
+            start, moves, emits, likelihood = total
             used = np.flatnonzero(emits.any(1))
-            rows = np.concatenate([start[None], moves, emits[used]])
-            names = np.concatenate([[-1], -2 - np.arange(states), used])
+            rows = np.concatenate([start[None], moves, np.full((1, states), likelihood), emits[used]])
+            names = np.concatenate([-1 - np.arange(states + 2), used])
             yield pa.RecordBatch.from_arrays([pa.array(names), *(pa.array(rows[:, s]) for s in range(states))],
                                              ["symbol", *(f"s{s}" for s in range(states))])
 
     columns = [f"s{s}" for s in range(states)]
     added = (docs.select("text").mapInArrow(expect, "symbol long, " + ", ".join(f"{c} double" for c in columns))
              .groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns]).toPandas().set_index("symbol"))
-    special = added.reindex(range(-1 - states, 0), fill_value=0.0).to_numpy()[::-1]
+    special = added.reindex(range(-2 - states, 0), fill_value=0.0).to_numpy()[::-1]
     emits = np.zeros_like(model.emits)
     own = added[added.index >= 0]
     emits[own.index.to_numpy()] = own.to_numpy()
-    return HiddenMarkovModel.from_counts(special[0], special[1:], emits, overall)
+    shared.destroy()
+    return HiddenMarkovModel.from_counts(special[0], special[1:-1], emits, overall), float(special[-1, 0])
 
 
 def score_texts(docs: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel, counts: DataFrame) -> DataFrame:

@@ -164,13 +164,17 @@ def test_markov_model_beats_single_words_on_held_out_texts(docs, odd):
     expected = sorted((i, len(w), sum(c[x] > 0 for x in w), round(sum(math.log10((c[x] + 0.1) / (n + 0.1 * (v + 1))) for x in w), 3))
                       for i, t in texts for w in [[*words(t), "<end>"]])
     assert sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 3)) for r in rows) == expected
+    # training has gone on until another pass gains next to nothing
+    import numpy as np
+
+    overall = np.append(vocabulary.counts, vocabulary.class_tokens + 0.1)
+    further, likelihood = markov._baum_welch(known, vocabulary, model, overall / overall.sum())
+    assert markov._baum_welch(known, vocabulary, further, overall / overall.sum())[1] - likelihood < 3e-5 * abs(likelihood)
     own = [r for r in rows if r.n_tokens < 50_000]
     assert sum(r.score for r in own) > sum(r.base_score for r in own)
     # the recursion equals a plain sum over all state paths
     import itertools
 
-    import numpy as np
-
     tiny = markov.HiddenMarkovModel(np.array([0.3, 0.7]), np.array([[0.9, 0.1], [0.4, 0.6]]), np.array([[0.5, 0.2], [0.5, 0.8]]))
     seen = [0, 1, 1, 0]
     paths = sum(tiny.start[p[0]] * math.prod(tiny.moves[a, b] for a, b in itertools.pairwise(p))
