@@ -72,6 +72,17 @@ def test_near_duplicates_equal_all_pairs(spark, docs, odd, size, threshold):
     assert all(r.kept == (r.component_id == r.doc_id) for r in got) and len(got) == len(expected)
 
 
+def test_different_texts_stay_without_or_with_shared_ids(spark):
+    import corpus_pipeline
+
+    # made-up texts: two without an id, two that share one, and a copy
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
+    rows = list(zip([None, None, 7, 7, 8], [*texts, texts[0]], strict=True))
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(r.text for r in kept.collect()) == texts
+
+
 def test_neighbours_reach_the_recall_and_leave_out_unusable_vectors(spark, small_dir):
     vectors = spark.read.parquet(f"{small_dir}/../sf0.1/embeddings.parquet").select("vec_id", "embedding")
     # made-up rows: null, zero, not a number, and copies of one vector
