@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peoplestar.operators.dedup import drop_copies, latest_by_key
-from peoplestar.plans import audits, measures, model, refresh, reports, semantic, summaries
+from peoplestar.plans import audits, incremental, measures, model, people, refresh, reports, semantic, summaries
 from peoplestar.plans.star import Star
 from peoplestar.session import checkpoint_root, new_work_dir
 from peoplestar.sources.raw import read_raw_tables, table_path
@@ -394,6 +394,18 @@ def hr_star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.refresh_star(spark, source_dir, root, database="hr_gold")
 
 
+def incremental_star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build a stored star extract by extract; each table's row count after each cycle."""
+    root = new_work_dir(spark, "incremental_star")
+    return incremental.refresh_incrementally(spark, read_raw_tables(spark, source_dir), root).cycle_counts()
+
+
+def retry_unmatched_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build a stored star extract by extract, trying records without a match again; how many waited and were loaded."""
+    root = new_work_dir(spark, "incremental_star")
+    return incremental.refresh_incrementally(spark, read_raw_tables(spark, source_dir), root, retry=True).retry_counts()
+
+
 # Attrition risk model -----------------------------------------------------------------
 
 def attrition_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -438,3 +450,35 @@ def attendance_hours_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_fact_counts_half_open(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source/fact reconciliation with half-open validity intervals (no change-day doubles)."""
     return audits.reconcile_fact_counts(_star(spark, source_dir, bounds="half_open"))
+
+
+def measure_time_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every measure per department and month against the previous month and the previous year."""
+    return measures.measure_time_comparison(_star(spark, source_dir))
+
+
+# People ---------------------------------------------------------------------------------
+
+def reporting_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Level, head of line and number of people below for every employed person."""
+    return people.reporting_lines(_star(spark, source_dir).master)
+
+
+def absence_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Absence spells and Bradford factor per employee."""
+    return people.absence_spells(read_raw_tables(spark, source_dir).attendance_records)
+
+
+def employee_month_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pay, attendance and job attributes per employee and month."""
+    return people.employee_month_mart(_star(spark, source_dir))
+
+
+def headcount_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headcount, leavers and attrition rate per month-end, by each employee attribute."""
+    return people.headcount_by_dimension(_star(spark, source_dir))
+
+
+def hire_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each hiring year's people still employed after each year."""
+    return people.hire_cohort_retention(_star(spark, source_dir).master)

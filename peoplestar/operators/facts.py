@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from peoplestar.functions import business_key, date_key
 from peoplestar.operators.joins import lookup
-from peoplestar.operators.scd2 import asof_join
+from peoplestar.operators.scd2 import asof_join, in_force_on
 from peoplestar.sources.schemas import FACT_ATTENDANCE, FACT_HEADCOUNT, FACT_PAYROLL, MONEY
 
 
@@ -43,6 +43,11 @@ def payroll_fact(
     resolved = asof_join(rows, history, "_eid", "pay_date", bounds)
     resolved = lookup(resolved, departments, "_dept", "department_id", "department_sk")
     resolved = lookup(resolved, grades, "_grade", "job_grade_id", "job_grade_sk")
+    return payroll_fact_rows(resolved)
+
+
+def payroll_fact_rows(resolved: DataFrame) -> DataFrame:
+    """Payroll records with their three dimension keys, in the fact's columns."""
     return resolved.select(
         "employee_sk",
         "department_sk",
@@ -69,28 +74,59 @@ def attendance_fact(
     ``leave_type`` is ``On Leave`` for the code ``L``; lateness is not
     recorded by the source, so ``is_late`` is always false.
     """
-    code = business_key("attendance_code")
     rows = attendance.select(
         business_key("employee_id").alias("_eid"),
         "work_date",
         business_key("department").alias("_dept"),
         "hours_worked",
-        F.coalesce(code == "A", F.lit(False)).alias("is_absent"),
-        F.when(code == "L", F.lit("On Leave")).alias("leave_type"),
+        "attendance_code",
     )
     resolved = asof_join(rows, history, "_eid", "work_date", bounds)
-    resolved = lookup(resolved, departments, "_dept", "department_id", "department_sk")
+    return attendance_fact_rows(lookup(resolved, departments, "_dept", "department_id", "department_sk"))
+
+
+def attendance_fact_rows(resolved: DataFrame) -> DataFrame:
+    """Attendance records with their two dimension keys, in the fact's columns."""
+    code = business_key("attendance_code")
     return resolved.select(
         "employee_sk",
         "department_sk",
         date_key("work_date").alias("date_sk"),
         "hours_worked",
-        "is_absent",
+        F.coalesce(code == "A", F.lit(False)).alias("is_absent"),
         F.lit(False).alias("is_late"),
-        "leave_type",
+        F.when(code == "L", F.lit("On Leave")).alias("leave_type"),
     ).select(*FACT_ATTENDANCE.fieldNames())
 
 
+def match_records(
+    records: DataFrame,
+    date_col: str,
+    history: DataFrame,
+    departments: DataFrame,
+    grades: DataFrame | None = None,
+    bounds: str = "closed",
+) -> DataFrame:
+    """Every record with its dimension keys; those that give no fact row stay, without ``employee_sk``.
+
+    A record has one row for each employee version that it matches. Departments and
+    grades are looked up first, so that a record lacking one of them matches no
+    version and has a single row.
+    """
+    dims = [(departments, "department", "department_id", "department_sk")]
+    if grades is not None:
+        dims.append((grades, "job_grade", "job_grade_id", "job_grade_sk"))
+    rows, known = records, F.lit(True)
+    for dim, col, dim_id, dim_sk in dims:
+        ids = dim.select(F.col(dim_id).alias(f"_{dim_id}"), dim_sk)
+        rows = rows.join(ids, business_key(col) == F.col(f"_{dim_id}"), "left").drop(f"_{dim_id}")
+        known = known & F.col(dim_sk).isNotNull()
+    versions = history.select(F.col("employee_id").alias("_eid"), "employee_sk", "effective_start_date", "effective_end_date")
+    in_force = known & in_force_on(date_col, "effective_start_date", "effective_end_date", bounds)
+    return rows.join(versions, (business_key("employee_id") == F.col("_eid")) & in_force, "left").drop(
+        "_eid", "effective_start_date", "effective_end_date")
+
+
 def eligible_employee_months(master: DataFrame, month_ends: DataFrame) -> DataFrame:
     """Master rows paired with each snapshot date on or after the hire date.
 

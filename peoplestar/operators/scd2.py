@@ -154,6 +154,16 @@ def apply_load(
     )
 
 
+def in_force_on(date, start: str, end: str, bounds: str = "closed") -> F.Column:
+    """Whether a version's validity interval holds a date: with both its ends, or without the last."""
+    d = F.col(date) if isinstance(date, str) else date
+    if bounds == "closed":
+        return d.between(F.col(start), F.col(end))
+    if bounds == "half_open":
+        return (F.col(start) <= d) & (d < F.col(end))
+    raise ValueError(f"bounds must be 'closed' or 'half_open', not {bounds!r}")
+
+
 def asof_join(
     facts: DataFrame,
     history: DataFrame,
@@ -181,12 +191,7 @@ def asof_join(
     )
     d = F.col(fact_date) if isinstance(fact_date, str) else fact_date
     k = F.col(fact_key) if isinstance(fact_key, str) else fact_key
-    if bounds == "closed":
-        in_force = d.between(F.col("_h_start"), F.col("_h_end"))
-    elif bounds == "half_open":
-        in_force = (F.col("_h_start") <= d) & (d < F.col("_h_end"))
-    else:
-        raise ValueError(f"bounds must be 'closed' or 'half_open', not {bounds!r}")
+    in_force = in_force_on(d, "_h_start", "_h_end", bounds)
     if salt_buckets > 1:
         hot = F.broadcast(hot_keys(facts, k).select(F.col("_hot_key"), F.lit(True).alias("_hot")))
         salted_facts = facts.join(hot, k == F.col("_hot_key"), "left").withColumn(

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peoplestar.functions import blank_aware_diff, ratio
+from peoplestar.operators.calendar import CALENDAR_END, CALENDAR_START
 from peoplestar.plans.star import Star
+from peoplestar.session import stored
 
 
 def _nonzero(c: Column) -> Column:
@@ -32,7 +34,11 @@ def _count_flag(name: str) -> Column:
 
 def headcount_measures(star: Star) -> DataFrame:
     """Active headcount, hires, leavers, tenure, net change and attrition per department and month-end."""
-    f = star.snapshot_with_dates()
+    return headcount_of(star.snapshot_with_dates())
+
+
+def headcount_of(f: DataFrame) -> DataFrame:
+    """The headcount measures of snapshot rows that have ``department_name`` and ``snapshot_date``."""
     keys = ["department_name", "snapshot_date"]
     active = F.col("is_active")
     per_emp = f.groupBy(*keys, "employee_sk").agg(
@@ -110,6 +116,36 @@ def rolling_attrition_measures(star: Star) -> DataFrame:
     )
 
 
+def rolling_measures(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Rolling and year-to-date measures per ``by`` group, for every month whose window holds snapshot rows.
+
+    ``rows`` are snapshot rows with ``snapshot_date``, a month-end. A month's window is
+    itself and the eleven before it. Each month's active and leaving versions are kept as
+    bitmaps of their keys, so a version that several months of a window share is counted
+    once by merging their bitmaps, and the rows are read and shuffled only once.
+    """
+    sk, date = F.col("employee_sk"), F.col("snapshot_date")
+
+    def versions(flag: str) -> Column:
+        return F.bitmap_construct_agg(F.when(F.col(flag), F.bitmap_bit_position(sk)))
+
+    monthly = rows.groupBy(*by, date, F.bitmap_bucket_number(sk).alias("_bucket")).agg(
+        F.bitmap_count(versions("is_active")).alias("_active"), versions("is_termination").alias("_left"))
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(11)))
+    windows = monthly.withColumn("_ahead", ahead).withColumn("month_end", F.last_day(F.add_months(date, F.col("_ahead"))))
+    same_year = F.year("month_end") == F.year(date)
+    merged = windows.groupBy(*by, "month_end", "_bucket").agg(
+        F.sum("_active").alias("_active"),
+        F.bit_or(F.when(F.col("_active") > 0, F.expr("shiftleft(1, _ahead)"))).alias("_months"),
+        F.bitmap_count(F.bitmap_or_agg("_left")).alias("_rolling"),
+        F.bitmap_count(F.bitmap_or_agg(F.when(same_year, F.col("_left")))).alias("_ytd"))
+    totals = merged.groupBy(*by, "month_end").agg(
+        ratio(F.sum("_active"), F.bit_count(F.bit_or("_months"))).alias("rolling_avg_headcount"),
+        _nonzero(F.sum("_rolling")).alias("rolling_terminations"), _nonzero(F.sum("_ytd")).alias("ytd_terminations"))
+    return totals.select(*by, "month_end", "rolling_avg_headcount", "rolling_terminations",
+                         ratio("rolling_terminations", "rolling_avg_headcount").alias("rolling_attrition_rate"), "ytd_terminations")
+
+
 # Payroll --------------------------------------------------------------------
 
 def _payroll_with_dates(star: Star) -> DataFrame:
@@ -263,8 +299,9 @@ def compare_periods(
     change_name: str,
     pct_name: str,
     change_type: str | None = None,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
-    """Compare a value with the same keys one period earlier.
+    """Compare a value with the same keys one period earlier, or with those in ``prior``.
 
     ``shift`` maps a period column to the period it is compared with. Rows
     exist where the current or the prior value is non-NULL; a missing period
@@ -275,7 +312,7 @@ def compare_periods(
     cur = values.where(F.col(value).isNotNull()).select(
         *keys, period, F.col(value).alias("current_value")
     )
-    nxt = values.where(F.col(value).isNotNull()).select(
+    nxt = (values if prior is None else prior).where(F.col(value).isNotNull()).select(
         *[F.col(k).alias(f"_p_{k}") for k in keys],
         shift(F.col(period), forward=True).alias(f"_p_{period}"),
         F.col(value).alias(prior_name),
@@ -342,3 +379,47 @@ def payroll_cost_yoy(star: Star) -> DataFrame:
         "yoy_change",
         "yoy_change_pct",
     )
+
+
+def compare_months(values: DataFrame, keys: list[str], month: str = "month_end", value: str = "current_value") -> DataFrame:
+    """Each monthly value next to the same keys' in the month before and in the same month a year earlier.
+
+    ``month`` holds last days of months; missing months aren't skipped over. Each value
+    is sent to the three months in which it counts, so one shuffle brings them together.
+    """
+    late = F.explode(F.array(F.lit(0), F.lit(1), F.lit(12)))
+    sent = values.where(F.col(value).isNotNull()).select(*keys, month, F.col(value).alias("_value"), late.alias("_late"))
+    placed = sent.withColumn(month, F.last_day(F.add_months(month, F.col("_late"))))
+    names = {0: "current_value", 1: "prior_month", 12: "prior_year"}
+    met = placed.groupBy(*keys, month).agg(*[F.max(F.when(F.col("_late") == k, F.col("_value"))).alias(n) for k, n in names.items()])
+
+    def change(name: str, prior: str) -> list[Column]:
+        moved = blank_aware_diff("current_value", prior)
+        return [moved.alias(name), F.try_divide(moved, F.nullif(F.col(prior), F.lit(0))).alias(f"{name}_pct")]
+
+    return met.select(*keys, month, "current_value", "prior_month", *change("mom_change", "prior_month"),
+                      "prior_year", *change("yoy_change", "prior_year"))
+
+
+def measure_time_comparison(star: Star) -> DataFrame:
+    """Every headcount, attrition and payroll measure per department and month, against last month and last year.
+
+    All measures stand in one long table, so they are compared at once. Only months of the calendar count.
+    """
+    def long(table: DataFrame, month_end: Column, leave_out: tuple[str, ...]) -> DataFrame:
+        names = [c for c in table.columns if c not in leave_out]
+        wide = table.select("department_name", month_end.alias("month_end"), *[F.col(c).cast("double").alias(c) for c in names])
+        return wide.unpivot(["department_name", "month_end"], names, "measure", "current_value")
+
+    snapshot = stored(star.snapshot_with_dates(), "snapshot")
+    headcount = headcount_of(snapshot)
+    rolling = rolling_measures(snapshot, ["department_name"])
+    payroll = payroll_measures(star)
+    pay_month = F.last_day(F.make_date("pay_year", "pay_month", F.lit(1)))
+    values = (long(headcount, F.last_day("snapshot_date"), ("department_name", "snapshot_date"))
+              .unionAll(long(rolling, F.col("month_end"), ("department_name", "month_end")))
+              .unionAll(long(payroll, pay_month, ("department_name", "pay_year", "pay_month", "paid_employees"))))
+    known = F.col("month_end").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))
+    out = compare_months(values.where(known), ["measure", "department_name"]).where(known)
+    return out.select("measure", "department_name", "month_end", "current_value", "prior_month", "mom_change", "mom_change_pct",
+                      "prior_year", "yoy_change", "yoy_change_pct")

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peoplestar.functions import blank_aware_diff, ratio
-from peoplestar.plans.measures import compare_periods
+from peoplestar.plans.measures import compare_periods, rolling_measures
 from peoplestar.plans.star import Star
 
 EMPLOYEE_ATTRIBUTES = [
@@ -163,53 +163,25 @@ attrition_rate = _single("attrition_rate")
 headcount_signed = _single("headcount_signed")
 
 
-def rolling_table(star: Star, by: Sequence[str] = (), where: Column | None = None) -> DataFrame:
+def rolling_table(star: Star, by: Sequence[str] = (), where: Column | None = None, later_months: bool = False) -> DataFrame:
     """Rolling 12-month average headcount, terminations, attrition rate and YTD terminations.
 
     One row per ``by`` group and month-end of the snapshot. The window of a
     month-end A covers snapshot dates from A shifted back 11 calendar months
-    to A; the bridge pairing month-ends with window dates has at most
-    months x months rows and is broadcast.
+    to A. With ``later_months``, months after the last snapshot whose window
+    still reaches it have rows too.
     """
-    by = list(by)
-    m = _where(snapshot_model(star), where)
-    ends = star.month_ends
-    bridge = ends.select(F.col("snapshot_date").alias("month_end")).join(
-        F.broadcast(ends.select(F.col("snapshot_date").alias("fact_date"))),
-        (F.col("fact_date") <= F.col("month_end"))
-        & (F.col("fact_date") >= F.add_months(F.col("month_end"), -11)),
-    ).withColumn("in_ytd", F.col("fact_date") >= F.trunc("month_end", "year"))
-    bridge = F.broadcast(bridge)
-    per_date = m.where("is_active").groupBy(*by, "fact_date").agg(
-        F.count_distinct("employee_sk").alias("_active")
-    )
-    avg_hc = per_date.join(bridge, "fact_date").groupBy(*by, "month_end").agg(
-        F.avg(F.col("_active").cast("double")).alias("rolling_avg_headcount")
-    )
-    leavers = m.where("is_termination").select(*by, "fact_date", "employee_sk").distinct()
-    terms = leavers.join(bridge, "fact_date").groupBy(*by, "month_end").agg(
-        _nonzero(F.count_distinct("employee_sk")).alias("rolling_terminations"),
-        _nonzero(F.count_distinct(F.when(F.col("in_ytd"), F.col("employee_sk"))))
-        .alias("ytd_terminations"),
-    )
-    keys = by + ["month_end"]
-    t = terms.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "rolling_terminations",
-                     "ytd_terminations")
-    cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys]
-    j = avg_hc.join(t, cond, "full_outer")
-    return j.select(
-        *[F.coalesce(F.col(k), F.col(f"_t_{k}")).alias(k) for k in keys],
-        "rolling_avg_headcount",
-        "rolling_terminations",
-        ratio("rolling_terminations", "rolling_avg_headcount").alias("rolling_attrition_rate"),
-        "ytd_terminations",
-    )
+    m = _where(snapshot_model(star), where).withColumn("snapshot_date", F.col("fact_date"))
+    out = rolling_measures(m, list(by))
+    last = star.month_ends.agg(F.max("snapshot_date")).scalar()
+    return out if later_months else out.where(F.col("month_end") <= last)
 
 
 def _rolling(name: str) -> Callable:
-    def measure(star: Star, by: Sequence[str] = (), where: Column | None = None) -> DataFrame:
-        return rolling_table(star, by, where).select(*by, "month_end", name)
+    def measure(star: Star, by: Sequence[str] = (), where: Column | None = None, later_months: bool = False) -> DataFrame:
+        return rolling_table(star, by, where, later_months).select(*by, "month_end", name)
 
+    measure.rolling = True
     measure.__name__ = name
     measure.__doc__ = f"The ``{name}`` measure per ``by`` group and month-end."
     return measure
@@ -364,6 +336,19 @@ def pay_equity_gap(star: Star, by: Sequence[str] = ("gender",), where: Column |
 
 # Time comparisons ----------------------------------------------------------------------
 
+def _per_period(measure: Callable, star: Star, by: list[str], where: Column | None, grain: str) -> DataFrame:
+    """``by, period`` and the measure, where ``period`` is the first day of the month or year."""
+    if measure in (attrition_count, pay_equity_gap):
+        raise ValueError(f"{measure.__name__} has no date to compare periods by")
+    if not getattr(measure, "rolling", False):
+        return measure(star, [*by, f"period_{grain}"], where).withColumnRenamed(f"period_{grain}", "period")
+    # A rolling measure's value in a period is the one at its last month-end.
+    values = measure(star, by, where, later_months=True)
+    if grain == "year":
+        values = values.where(F.month("month_end") == 12)
+    return values.select(*by, F.trunc("month_end", grain).alias("period"), measure.__name__)
+
+
 def period_comparison(measure: Callable, star: Star, by: Sequence[str] = (),
                       where: Column | None = None, grain: str = "month",
                       lag: str = "year") -> DataFrame:
@@ -372,24 +357,28 @@ def period_comparison(measure: Callable, star: Star, by: Sequence[str] = (),
     Columns: ``by``, ``period`` (first day of the ``grain`` period),
     ``current_value``, ``prior_value``, ``change`` (a missing side counts as
     0, NULL only if both are missing) and ``change_pct`` (NULL for a missing
-    or zero prior value). Missing periods are not skipped over.
+    or zero prior value). Missing periods are not skipped over. The month
+    before a year is the December before it. Measures of the employee table have no
+    date and are refused.
     """
-    period_col = f"period_{grain}"
-    values = measure(star, [*by, period_col], where)
-    value_col = values.columns[-1]
+    by = list(by)
+    values = _per_period(measure, star, by, where, grain)
     months = 12 if lag == "year" else 1
+    prior = None
+    if grain == "year" and lag == "month":
+        monthly = _per_period(measure, star, by, where, "month")
+        prior = monthly.where(F.month("period") == 12).withColumn("period", F.trunc("period", "year"))
+        months = 12
 
     def shift(c: Column, forward: bool) -> Column:
         return F.add_months(c, months if forward else -months)
 
-    out = compare_periods(values, list(by), period_col, value_col, shift,
-                          "prior_value", "change", "change_pct")
-    return out.withColumnRenamed(period_col, "period")
+    return compare_periods(values, by, "period", values.columns[-1], shift, "prior_value", "change", "change_pct", prior=prior)
 
 
 def current_period(measure, star, by=(), where=None, grain="month") -> DataFrame:
     """The measure itself per period."""
-    return measure(star, [*by, f"period_{grain}"], where)
+    return _per_period(measure, star, list(by), where, grain)
 
 
 def prior_year(measure, star, by=(), where=None, grain="month") -> DataFrame:

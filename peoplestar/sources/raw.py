@@ -1,20 +1,26 @@
 """Reading the raw HR extracts.
 
-Each extract is a Parquet (or CSV) dataset read with its declared schema. The
-reader never infers types; a malformed file fails the job (``FAILFAST`` for CSV,
-schema mismatch for Parquet).
+Each extract is a Parquet dataset, or CSV files that are first loaded into stored
+staging tables. Both are read with their declared schema, never with inferred types,
+and a malformed file fails the job.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from peoplestar.sources.parts import PartStore
 from peoplestar.sources.schemas import RAW_SCHEMAS
 
+# Paths of one file differ in how many slashes follow the scheme.
+_SLASHES = re.compile("/+")
+
 
 def table_path(source_dir: str, name: str) -> str:
     """Location of one extract below ``source_dir`` (a ``.parquet`` file or folder)."""
@@ -26,17 +32,19 @@ def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def read_staging_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a comma-separated staging file with a header row.
+def read_staging_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Read comma-separated files with a header line.
+
+    Columns bind by position to ``schema``, whatever the header calls them. Fields may
+    be quoted and then hold commas, line breaks and doubled quotes; backslashes and
+    blanks are ordinary characters. Empty fields are NULL. A line that has another
+    number of fields, or a value that isn't of its column's type, fails the read.
 
-    Columns bind by position to ``schema``; empty fields read as NULL and any
-    malformed record fails the read.
+    As a line break may stand in a field, a file can't be split: each one is read by a single task.
     """
     return (
         spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", True)
+        .options(header=True, mode="FAILFAST", enforceSchema=True, multiLine=True, quote='"', escape='"', dateFormat="yyyy-MM-dd")
         .csv(path)
     )
 
@@ -58,3 +66,21 @@ def read_raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
         for name, schema in RAW_SCHEMAS.items()
     }
     return RawTables(**frames)
+
+
+def staging_store(spark: SparkSession, root: str) -> PartStore:
+    """The stored staging tables of the raw extracts; each file that was loaded is a part."""
+    return PartStore(spark, root, RAW_SCHEMAS)
+
+
+def stage_files(store: PartStore, table: str, path: str) -> None:
+    """Load all CSV files at ``path`` into a staging table. Files loaded before have their rows replaced."""
+    files = read_staging_csv(store.spark, path, RAW_SCHEMAS[table])
+    names = sorted(_SLASHES.sub("/", f) for f in files.inputFiles())
+    name = F.regexp_replace(F.col("_metadata.file_path"), _SLASHES.pattern, "/")
+    store.commit(*store.write_each(table, names, files, name))
+
+
+def staged_tables(store: PartStore) -> RawTables:
+    """The staging tables, to build the star from."""
+    return RawTables(**{table: store.read(table) for table in RAW_SCHEMAS})
