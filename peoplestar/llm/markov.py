@@ -22,6 +22,8 @@ CLASSES = 256
 #: Stands for the end of a text among the hashes of words.
 END = np.uint64(1)
 SLICE = 2 << 20
+#: Tokens of texts that are trained on side by side.
+TOKENS = 500_000
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,6 +160,11 @@ class HiddenMarkovModel:
         moves = self.moves * (states[previous].T @ (weighted * later)[steps[1] :])
         return seen[: steps[1]].sum(0), moves, emits, float(np.log(scale).sum())
 
+    def moved(self, step: HiddenMarkovModel, push: float) -> HiddenMarkovModel:
+        """This model moved ``push`` times as far as to ``step``, on the scale of logarithms."""
+        start, moves, emits = (a * (b / a) ** push for a, b in ((self.start, step.start), (self.moves, step.moves), (self.emits, step.emits)))
+        return HiddenMarkovModel(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(0))
+
     @classmethod
     def from_counts(cls, start: np.ndarray, moves: np.ndarray, emits: np.ndarray, overall: np.ndarray) -> HiddenMarkovModel:
         """Probabilities from expected counts; each state's emissions lean on the overall shares a little."""
@@ -186,11 +193,13 @@ def train_markov_model(docs: DataFrame, states: int = 6, tolerance: float = 1e-5
                        first_rounds: int = 15) -> tuple[Vocabulary, HiddenMarkovModel, DataFrame]:
     """Train on all texts of ``docs``; returns the vocabulary, the model and the counts of all words.
 
-    Each pass runs Baum-Welch's forward and backward recursions over every text, adds
-    up expected counts within tasks and then across them. Passes go on until one raises the
-    summed log-likelihood by no more than the share ``tolerance``. The model to start from is
-    fitted to ``first_texts`` texts only, taken by a hash of their id; the passes replace
-    all its probabilities. The driver holds the listed words, at most a million.
+    Texts are turned into symbols once. Each pass runs Baum-Welch's forward and backward
+    recursions over every text, adds up expected counts within tasks and then across them. As
+    plain steps get short towards the end, the model moves further along each step, ever more so
+    while that raises the summed log-likelihood; where it doesn't, the plain step is taken
+    instead. Passes go on until one raises the log-likelihood by no more than the share ``tolerance``.
+    The model to start from is fitted to ``first_texts`` texts only, taken by a hash of their id;
+    the passes replace all its probabilities. The driver holds the listed words, at most a million.
     """
     counts = stored(count_words(docs), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -205,29 +214,56 @@ def train_markov_model(docs: DataFrame, states: int = 6, tolerance: float = 1e-5
                             np.array([rest[c]["words"] if c in rest else 0 for c in range(CLASSES)], float), tokens, distinct)
     overall = np.append(vocabulary.counts, vocabulary.class_tokens + 0.1)
     overall = overall / overall.sum()
-    first = docs.orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(first_texts).toArrow()
+    # only ids are sorted; then their texts are fetched
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(first_texts)
+    first = docs.join(F.broadcast(chosen.distinct()), "doc_id").select("text").limit(first_texts).toArrow()
     model = _starting_model(first, vocabulary, overall, states, first_rounds)
-    before, improves = -np.inf, tokens > 0
-    while improves:
-        model, likelihood = _baum_welch(docs, vocabulary, model, overall)
-        improves = likelihood - before > tolerance * abs(likelihood)
-        before = likelihood
-    return vocabulary, model, counts
+    encoded = _encoded(docs, vocabulary)
+    before, push, plain = -np.inf, 1.0, model
+    while tokens:
+        step, likelihood = _baum_welch(encoded, model, overall)
+        if likelihood < before:
+            model, push = plain, 1.0
+            continue
+        done = likelihood - before <= tolerance * abs(likelihood)
+        before, plain = likelihood, step
+        if done:
+            break
+        model = model.moved(step, push)
+        push = min(1.3 * push, 1.9)
+    return vocabulary, plain, counts
+
+
+def _encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The symbols of each text. Texts of about equal length stand together, as they are trained on side by side."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, size=SLICE):
+            hashes, group, first = _tokens(batch)
+            symbols = pa.array(shared.value.symbols(hashes, group)[0].astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), symbols)], ["symbols"])
+
+    return stored(docs.select("text").mapInArrow(encode, "symbols array<int>").sortWithinPartitions(F.size("symbols")), "symbols")
 
 
-def _baum_welch(docs: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel,
-                overall: np.ndarray) -> tuple[HiddenMarkovModel, float]:
+def _baum_welch(encoded: DataFrame, model: HiddenMarkovModel, overall: np.ndarray) -> tuple[HiddenMarkovModel, float]:
     """The model after one pass over all texts, and their log-likelihood under the one before."""
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
     states = len(model.start)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, model = shared.value
+        model = shared.value
         total = None
-        for batch in slices(batches, size=SLICE):
-            hashes, group, first = _tokens(batch)
-            part = model.expected(Lattice(vocabulary.symbols(hashes, group)[0], first))
-            total = part if total is None else tuple(a + b for a, b in zip(total, part, strict=True))
+        for batch in batches:
+            first = np.append(0, np.cumsum(batch.column("symbols").value_lengths().to_numpy()))
+            symbols = batch.column("symbols").flatten().to_numpy()
+            at = 0
+            while at < batch.num_rows:
+                to = max(int(np.searchsorted(first, first[at] + TOKENS, side="right")) - 1, at + 1)
+                part = model.expected(Lattice(symbols[first[at] : first[to]], first[at : to + 1] - first[at]))
+                total = part if total is None else tuple(a + b for a, b in zip(total, part, strict=True))
+                at = to
         if total is not None:
             # rows below 0 hold the start, the moves and the log-likelihood, other rows a symbol's emissions
             start, moves, emits, likelihood = total
@@ -238,7 +274,7 @@ def _baum_welch(docs: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovMode
                                              ["symbol", *(f"s{s}" for s in range(states))])
 
     columns = [f"s{s}" for s in range(states)]
-    added = (docs.select("text").mapInArrow(expect, "symbol long, " + ", ".join(f"{c} double" for c in columns))
+    added = (encoded.mapInArrow(expect, "symbol long, " + ", ".join(f"{c} double" for c in columns))
              .groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns]).toPandas().set_index("symbol"))
     special = added.reindex(range(-2 - states, 0), fill_value=0.0).to_numpy()[::-1]
     emits = np.zeros_like(model.emits)

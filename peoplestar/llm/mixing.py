@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .work import stored
@@ -21,11 +21,18 @@ def _words(text_col: str) -> Column:
     return F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"\s+")
 
 
-def train_domain_classifier(labelled: DataFrame, domain_col: str, rows: int = 4000, text_col: str = "text") -> PipelineModel:
-    """Fit naive Bayes on hashed words of at most ``rows`` labelled texts, taken by a hash of the text."""
-    sample = (labelled.where(F.col(domain_col).isNotNull() & (F.length(text_col) > 0))
-              .select(F.col(domain_col).cast("string").alias("domain"), text_col, F.xxhash64(text_col).alias("_order"))
-              .orderBy("_order").limit(rows).select("domain", _words(text_col).alias("_words")))
+def train_domain_classifier(labelled: DataFrame, domain_col: str, rows: int = 1000, text_col: str = "text") -> PipelineModel:
+    """Fit naive Bayes on hashed words of at most ``rows`` different texts of each domain, taken by a hash of the text.
+
+    Only hashes are ranked; then the chosen texts are fetched.
+    """
+    known = (labelled.where(F.col(domain_col).isNotNull() & (F.length(text_col) > 0))
+             .select(F.col(domain_col).cast("string").alias("domain"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("_order")))
+    order = Window.partitionBy("domain").orderBy("_order")
+    chosen = (known.select("domain", "_order").distinct().withColumn("_at", F.row_number().over(order))
+              .where(F.col("_at") <= rows).drop("_at"))
+    sample = (known.join(F.broadcast(chosen), ["domain", "_order"]).dropDuplicates(["domain", "_order"])
+              .select("domain", _words("text").alias("_words")))
     steps = [StringIndexer(inputCol="domain", outputCol="_domain", stringOrderType="alphabetAsc"),
              HashingTF(inputCol="_words", outputCol="_features", numFeatures=1 << 13),
              NaiveBayes(featuresCol="_features", labelCol="_domain", probabilityCol="_posterior")]
@@ -78,6 +85,9 @@ def fit_rates(docs: DataFrame, domains: list[str], targets: dict[str, float],
     rate = F.lit(1.0)
     tokens, *sums = totals(rate)
     own = [s / tokens if tokens else 0.0 for s in sums]
+    missing = [d for d, target in targets.items() if target > 0 and d not in {d for d, share in zip(domains, own, strict=True) if share > 0}]
+    if missing:
+        warnings.warn(f"no texts of {', '.join(missing)}; the other targets are scaled up", stacklevel=2)
     wanted = [targets.get(d, 0.0) if share > 0 else 0.0 for d, share in zip(domains, own, strict=True)]
     if not sum(wanted):
         return rate, dict(zip(domains, own, strict=True))

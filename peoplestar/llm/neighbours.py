@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from .work import stored
 
-#: Vectors that are compared with a set of queries at once.
-CELL_ROWS = 4096
+#: Vectors that are compared with a set of queries at once. Each query gets its best ones from each cell.
+CELL_ROWS = 65536
 #: Queries that visit a cell at once.
 QUERY_ROWS = 16384
+#: Queries on which the number of probes is measured.
+TRIALS = 200
 
 
 class StableHashes:
@@ -61,13 +63,43 @@ class StableHashes:
         return ((found * self.codes).sum(-1) * 64 + np.arange(self.tables)[:, None]).reshape(len(queries), -1)
 
 
+def _probes_needed(distinct: DataFrame, questions: DataFrame, index: StableHashes, k: int, recall: float) -> int:
+    """How many buckets of each table hold the share ``recall`` of true neighbours, for a few queries compared with all vectors."""
+    trials = questions.orderBy(F.xxhash64("key")).limit(TRIALS).toArrow().combine_chunks()
+    if not trials.num_rows:
+        return 1
+    asked, own = _matrix(trials.column("vector").chunk(0)), trials.column("key").to_numpy()
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                near = asked @ _matrix(batch.column("vector")).T
+                near[own[:, None] == batch.column("key").to_numpy()] = -np.inf
+                top = np.argpartition(-near, min(k, near.shape[1]) - 1, axis=1)[:, :k]
+                trial = np.repeat(np.arange(len(asked)), top.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.array(trial), pa.array(near[trial, top.ravel()]), batch.column("vector").take(pa.array(top.ravel()))],
+                                                 ["trial", "score", "vector"])
+
+    order = Window.partitionBy("trial").orderBy(F.desc("score"))
+    found = (distinct.select("key", "vector").mapInArrow(best, "trial long, score double, vector array<double>")
+             .where(F.col("score") > float("-inf")).withColumn("at", F.row_number().over(order)).where(F.col("at") <= k)
+             .select("trial", "vector").toArrow().combine_chunks())
+    most = len(index.steps)
+    if not found.num_rows:
+        return most
+    probed = index.probes(asked, most).reshape(len(asked), index.tables, most)[found.column("trial").to_numpy()]
+    hit = probed == index.buckets(_matrix(found.column("vector").chunk(0)))[:, :, None]
+    place = np.where(hit.any(2), hit.argmax(2), most).min(1)
+    return int(min(np.quantile(place, recall, method="higher") + 1, most))
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return flat.reshape(len(column), -1)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 4, hashes: int = 5,
-                       width: float = 1.5, probes: int = 100, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+                       width: float = 1.5, recall: float = 0.97, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Find for each query the ``k`` vectors of the largest inner product, itself left out.
 
     ``vectors`` and ``queries`` have an id and an array of numbers; a query leaves out
@@ -78,8 +110,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
     dealt to blocks of about ``QUERY_ROWS``, and each block has its own copy of the cells, so
     that neither side of a comparison grows with the tables.
 
-    ``width`` is relative to the largest norm. Wider buckets, more tables and more
-    probes find more and compare more. Vectors that are null, zero, of another length
+    ``width`` is relative to the largest norm. As many buckets are probed as a trial on a few
+    queries needs to find the share ``recall`` of their true neighbours: few where neighbours stand out, many where
+    they barely do. A query that still has fewer than ``k`` answers is compared with all vectors. Vectors that are null, zero, of another length
     than most, or hold null or non-finite components take no part.
 
     Returns ``query_id, rank, vec_id, score``: nearest first, ties to the smaller id.
@@ -130,14 +163,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
     cell = F.pmod(F.xxhash64("bucket", "part"), F.lit(cells * tables)).alias("cell")
     filed = (postings.join(sizes, "bucket").withColumn("part", part.cast("int"))
              .select(cell, "bucket", "key", "least", "vector"))
-    blocks = asked.select("key").distinct().count() // QUERY_ROWS + 1
-    questions = asked.groupBy("key").agg(F.first("vector").alias("vector"))
-    visits = (questions.mapInArrow(probe, "query long, bucket long").join(sizes, "bucket")
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select(cell, "query", "bucket").groupBy("cell", "query").agg(F.collect_set("bucket").alias("buckets"))
-              .join(questions.withColumnRenamed("key", "query"), "query")
-              .withColumn("block", F.pmod("query", F.lit(blocks)).cast("int")))
-    copies = filed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    questions = stored(asked.groupBy("key").agg(F.first("vector").alias("vector")), "vectors")
+    probes = _probes_needed(distinct, questions, index, k, recall)
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         out = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),)]
@@ -146,12 +173,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
             x = _matrix(left.column("vector").chunk(0))
             key, least = (left.column(c).to_numpy() for c in ("key", "least"))
             names, bucket = np.unique(left.column("bucket").to_numpy(), return_inverse=True)
-            for at in range(0, right.num_rows, 256):
-                some = right.slice(at, 256).combine_chunks()
+            for at in range(0, right.num_rows, 64):
+                some = right.slice(at, 64).combine_chunks()
                 q = _matrix(some.column("vector").chunk(0))
                 visited = some.column("buckets").chunk(0)
-                sizes_ = visited.value_lengths().to_numpy()
-                asked_for = np.zeros((len(q), len(names)), bool)
+                sizes_ = visited.value_lengths().fill_null(0).to_numpy()
+                asked_for = np.repeat(visited.is_null().to_numpy(zero_copy_only=False)[:, None], len(names), axis=1)
                 asked_for[np.repeat(np.arange(len(q)), sizes_), np.searchsorted(names, visited.flatten().to_numpy())] = True
                 near = np.where(asked_for[:, bucket], q @ x.T, -np.inf)
                 most = min(tables * (k + 1), len(x))
@@ -172,16 +199,35 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
                 out.append((some.column("query").to_numpy()[row[best]], key[top[best]], least[top[best]], score[best]))
         return pa.table({n: np.concatenate(c) for n, c in zip(("query", "key", "least", "score"), zip(*out, strict=True), strict=True)})
 
-    found = (copies.groupBy("cell", "block").cogroup(visits.groupBy("cell", "block"))
-             .applyInArrow(compare, "query long, key long, least long, score double")
-             .groupBy("query", "key", "least").agg(F.max("score").alias("score")))
-    by_query = Window.partitionBy("query").orderBy(F.desc("score"), "least")
-    nearest = found.withColumn("_at", F.row_number().over(by_query)).where(F.col("_at") <= k + 1).drop("_at", "least")
-    answers = (asked.select("query_id", F.col("key").alias("query")).join(nearest, "query").join(members, "key")
-               .where(F.col("id") != F.col("query_id")))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (answers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias("vec_id"), "score"))
+    def answered(questions: DataFrame, visits: DataFrame) -> DataFrame:
+        """The nearest vectors in the cells that questions visit; only those in ``buckets``, unless that is null."""
+        blocks = questions.count() // QUERY_ROWS + 1
+        placed = (visits.join(questions.withColumnRenamed("key", "query"), "query")
+                  .withColumn("block", F.pmod("query", F.lit(blocks)).cast("int")))
+        copies = filed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        found = (copies.groupBy("cell", "block").cogroup(placed.groupBy("cell", "block"))
+                 .applyInArrow(compare, "query long, key long, least long, score double")
+                 .groupBy("query", "key", "least").agg(F.max("score").alias("score")))
+        by_query = Window.partitionBy("query").orderBy(F.desc("score"), "least")
+        nearest = found.withColumn("_at", F.row_number().over(by_query)).where(F.col("_at") <= k + 1).drop("_at", "least")
+        answers = (asked.select("query_id", F.col("key").alias("query")).join(nearest, "query").join(members, "key")
+                   .where(F.col("id") != F.col("query_id")))
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        return stored(answers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+                      .select("query_id", "rank", F.col("id").alias("vec_id"), "score"), "neighbours")
+
+    probed = (questions.mapInArrow(probe, "query long, bucket long").join(sizes, "bucket")
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select(cell, "query", "bucket").groupBy("cell", "query").agg(F.collect_set("bucket").alias("buckets")))
+    first = answered(questions, probed)
+    full = min(k, known.count() - 1)
+    short = stored(asked.select("query_id", "key").join(first.where(F.col("rank") == full).select("query_id"), "query_id", "left_anti"), "neighbours")
+    if full < 1 or short.isEmpty():
+        return first
+    rest = questions.join(short.select("key").distinct(), "key")
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(cells * tables - 1).cast("long"))).alias("cell")
+    second = answered(rest, rest.select(everywhere, F.col("key").alias("query"), F.lit(None).cast("array<long>").alias("buckets")))
+    return first.join(short, "query_id", "left_anti").unionByName(second.join(short.select("query_id"), "query_id", "left_semi"))
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

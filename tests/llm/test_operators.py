@@ -179,8 +179,9 @@ def test_markov_model_beats_single_words_on_held_out_texts(docs, odd):
     import numpy as np
 
     overall = np.append(vocabulary.counts, vocabulary.class_tokens + 0.1)
-    further, likelihood = markov._baum_welch(known, vocabulary, model, overall / overall.sum())
-    assert markov._baum_welch(known, vocabulary, further, overall / overall.sum())[1] - likelihood < 3e-5 * abs(likelihood)
+    encoded = markov._encoded(known, vocabulary)
+    further, likelihood = markov._baum_welch(encoded, model, overall / overall.sum())
+    assert markov._baum_welch(encoded, further, overall / overall.sum())[1] - likelihood < 3e-5 * abs(likelihood)
     own = [r for r in rows if r.n_tokens < 50_000]
     assert sum(r.score for r in own) > sum(r.base_score for r in own)
     # the recursion equals a plain sum over all state paths
