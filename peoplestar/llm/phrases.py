@@ -13,7 +13,7 @@ from .words import _LOWER, find_words, mix, slices, text_buffers
 from .work import stored
 
 #: Text that is counted at once, and distinct prefixes with a next word that a task holds.
-SLICE, HELD = 8 << 20, 3_000_000
+SLICE, HELD = 2 << 20, 2_000_000
 #: A prefix with this share of all words is common; its stripes are dealt to as many tasks as ``PARTS``.
 COMMON, PARTS = 1 / 1000, 64
 #: Bits of a segment of the filter of frequent pairs, and segments, at most: 32 MB in all.
@@ -41,11 +41,15 @@ def _bit(a: np.ndarray, b: np.ndarray, segments: int) -> np.ndarray:
 
 def _added(rows: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     """Add up the last column over rows with equal first one."""
-    key, *others, n = (np.concatenate(x) for x in zip(*rows, strict=True))
+    columns = [[r[c] for r in rows] for c in range(len(rows[0]))]
+    key = np.concatenate(columns[0])
     order = np.argsort(key, kind="stable")
     key = key[order]
     begin = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-    return key[begin], *(c[order[begin]] for c in others), np.add.reduceat(n[order], begin) if len(key) else n
+    # one column at a time, to hold no second copy of them all
+    others = [np.concatenate(c)[order[begin]] for c in columns[1:-1]]
+    n = np.concatenate(columns[-1])[order]
+    return key[begin], *others, np.add.reduceat(n, begin) if len(key) else n
 
 
 def _stripes(docs: DataFrame, common: np.ndarray, frequent: np.ndarray | None = None) -> DataFrame:
