@@ -19,7 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peoplestar.operators.dedup import drop_copies, latest_by_key
-from peoplestar.plans import audits, incremental, measures, model, people, refresh, reports, semantic, summaries
+from peoplestar.plans import (
+    audits,
+    changes,
+    employment,
+    erasure,
+    incremental,
+    measures,
+    model,
+    pay_gap,
+    people,
+    refresh,
+    reports,
+    semantic,
+    summaries,
+)
 from peoplestar.plans.star import Star
 from peoplestar.session import checkpoint_root, new_work_dir
 from peoplestar.sources.raw import read_raw_tables, table_path
@@ -482,3 +496,29 @@ def headcount_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 def hire_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each hiring year's people still employed after each year."""
     return people.hire_cohort_retention(_star(spark, source_dir).master)
+
+
+def employee_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every employee field that changed between extracts, from the stored log."""
+    return changes.record_changes(changes.change_log(spark, new_work_dir(spark, "change_log")), _star(spark, source_dir).accepted)
+
+
+def payroll_employment_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months with pay to people who weren't employed, or without pay to people who were."""
+    return employment.payroll_employment_check(_star(spark, source_dir))
+
+
+def missing_attendance_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Working days without an attendance record, per employee and month."""
+    return employment.missing_attendance_days(_star(spark, source_dir))
+
+
+def like_for_like_pay_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each gender's pay per department against what comparable colleagues earn."""
+    return pay_gap.like_for_like_pay_gap(_star(spark, source_dir).master)
+
+
+def erase_leaver_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The employee history after people who left before July 2022 were erased from all tables."""
+    root = new_work_dir(spark, "erased")
+    return erasure.erased_history(erasure.erase_leavers(spark, read_raw_tables(spark, source_dir), dt.date(2022, 7, 1), root))

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from peoplestar.functions import business_key
+from peoplestar.sources.schemas import EMPLOYEE_EXTRACT
 
 MAX_DEPARTMENT_LENGTH = 20
 
@@ -27,6 +28,8 @@ REJECT_REASONS = (
     "duplicate_id",
 )
 
+REJECTED = StructType([EMPLOYEE_EXTRACT["load_date"], EMPLOYEE_EXTRACT["employee_id"], StructField("reason", StringType())])
+
 
 @dataclass(frozen=True)
 class ValidatedExtract:

@@ -21,7 +21,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from peoplestar.operators.calendar import month_end_spine
 from peoplestar.operators.dimensions import load_dim_department, load_dim_job_grade
@@ -32,7 +31,7 @@ from peoplestar.operators.facts import (
     payroll_fact_rows,
 )
 from peoplestar.operators.scd2 import apply_load
-from peoplestar.operators.staging import validate_extract
+from peoplestar.operators.staging import REJECTED, validate_extract
 from peoplestar.plans.star import StarOptions
 from peoplestar.session import stored
 from peoplestar.sources.parts import Part, PartStore
@@ -49,7 +48,6 @@ from peoplestar.sources.schemas import (
     PAYROLL_RECORD,
 )
 
-REJECTED = StructType([EMPLOYEE_EXTRACT["load_date"], EMPLOYEE_EXTRACT["employee_id"], StructField("reason", StringType())])
 CYCLE_COUNTS = "cycle_date date, table_name string, source_rows bigint, unmatched_rows bigint, row_count bigint"
 RETRY_COUNTS = ("cycle_date date, source string, retried_rows bigint, loaded_rows bigint, appended_rows bigint, "
                 "new_waiting_rows bigint, waiting_rows bigint")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peoplestar.operators.calendar import build_dim_date, date_spine, month_end_spine
+from peoplestar.operators.dedup import latest_by_key
 from peoplestar.operators.dimensions import (
     enrich_employee_versions,
     load_dim_department,
@@ -77,6 +78,11 @@ class Star:
         """Accepted rows of the latest extract load."""
         return latest_load(self.accepted)
 
+    @property
+    def latest_rows(self) -> DataFrame:
+        """Everyone's accepted row of the latest load that has one, people missing from later loads included."""
+        return latest_by_key(self.accepted, "employee_id", "load_date")
+
     # Dimensions -----------------------------------------------------------
     @cached_property
     def dim_date(self) -> DataFrame:

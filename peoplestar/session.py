@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,12 +66,35 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, "peoplestar", purpose, uuid.uuid4().hex)
 
 
+# Folders that ``stored`` made in the current ``removed_afterwards`` block.
+_private: ContextVar[list[str] | None] = ContextVar("private", default=None)
+
+
+@contextmanager
+def removed_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`stored` writes within the block when it ends, also after an error.
+
+    For work on data that must not stay anywhere. Results that are still needed have to be written before the end.
+    """
+    folders: list[str] = []
+    token = _private.set(folders)
+    try:
+        yield
+    finally:
+        _private.reset(token)
+        for folder in folders:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table below the shared checkpoint root and read it back.
 
     Later steps start from its files, which outlive lost executors. They stay
-    until the shared folder is cleared.
+    until the shared folder is cleared, unless :func:`removed_afterwards` says otherwise.
     """
     path = new_work_dir(df.sparkSession, purpose)
+    if (folders := _private.get()) is not None:
+        folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
