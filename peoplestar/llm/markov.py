@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ CLASSES = 256
 #: Stands for the end of a text among the hashes of words.
 END = np.uint64(1)
 SLICE = 2 << 20
-#: Tokens of texts that are trained on side by side.
+#: Tokens of texts that are trained on side by side, and whose state probabilities are held at a time.
 TOKENS = 500_000
 
 
@@ -118,6 +119,14 @@ class Lattice:
         self.symbols = np.empty(len(symbols), np.int64)
         self.symbols[self.place] = symbols
 
+    def blocks(self) -> list[tuple[int, int]]:
+        """Ranges of steps with about ``TOKENS`` tokens each. Only very long texts need more than one."""
+        bounds = [0]
+        while bounds[-1] < len(self.steps) - 1:
+            end = int(np.searchsorted(self.steps, self.steps[bounds[-1]] + TOKENS, side="right")) - 1
+            bounds.append(max(end, bounds[-1] + 1))
+        return list(pairwise(bounds))
+
 
 @dataclass
 class HiddenMarkovModel:
@@ -127,38 +136,69 @@ class HiddenMarkovModel:
     moves: np.ndarray
     emits: np.ndarray
 
-    def forward(self, grid: Lattice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """State probabilities after each token, each token's probability given those before, and its emissions."""
-        emitted = self.emits[grid.symbols]
+    def forward(self, grid: Lattice, block: tuple[int, int],
+                now: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """State probabilities after each token of a block, each token's probability given those before, and its emissions.
+
+        ``now`` holds the state probabilities that the block before leads to; the last result is the same for the next one.
+        """
+        steps = grid.steps[block[0] : block[1] + 1]
+        emitted = self.emits[grid.symbols[steps[0] : steps[-1]]]
         states = np.empty_like(emitted)
         scale = np.empty(len(emitted))
-        steps = grid.steps.tolist()
-        now = np.broadcast_to(self.start, (steps[1] if len(steps) > 1 else 0, len(self.start)))
-        for a, b in zip(steps[:-1], steps[1:], strict=True):
+        steps = (steps - steps[0]).tolist()
+        if now is None:
+            now = np.broadcast_to(self.start, (steps[1], len(self.start)))
+        for a, b in pairwise(steps):
             now = now[: b - a] * emitted[a:b]
             total = now.sum(1)
             now /= total[:, None]
             states[a:b], scale[a:b] = now, total
             now = now @ self.moves
-        return states, scale, emitted
+        return states, scale, emitted, now
+
+    def chances(self, grid: Lattice) -> np.ndarray:
+        """Each token's probability given all those before it in its text."""
+        now, found = None, [np.empty(0)]
+        for block in grid.blocks():
+            _, scale, _, now = self.forward(grid, block, now)
+            found.append(scale)
+        return np.concatenate(found)
 
     def expected(self, grid: Lattice) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-        """Expected counts of starts, moves and emissions given the texts, and their log-likelihood."""
-        states, scale, emitted = self.forward(grid)
-        weighted = emitted / scale[:, None]
-        later = np.ones_like(states)
-        steps = grid.steps.tolist()
-        back = self.moves.T
-        for i in range(len(steps) - 2, 0, -1):
-            a, b, before = steps[i], steps[i + 1], steps[i - 1]
-            later[before : before + b - a] = (weighted[a:b] * later[a:b]) @ back
-        seen = states * later
-        n = len(self.start)
-        emits = np.column_stack([np.bincount(grid.symbols, seen[:, s], len(self.emits)) for s in range(n)])
-        size = np.diff(grid.steps)
-        previous = np.arange(steps[1], len(states)) - np.repeat(size[:-1], size[1:])
-        moves = self.moves * (states[previous].T @ (weighted * later)[steps[1] :])
-        return seen[: steps[1]].sum(0), moves, emits, float(np.log(scale).sum())
+        """Expected counts of starts, moves and emissions given the texts, and their log-likelihood.
+
+        Of very long texts only the state probabilities between blocks are kept, and
+        each block's own are worked out again on the way back.
+        """
+        blocks, entering = grid.blocks(), [None]
+        for block in blocks[:-1]:
+            entering.append(self.forward(grid, block, entering[-1])[-1])
+        n, back = len(self.start), self.moves.T
+        starts, moves, emits, likelihood = np.zeros(n), np.zeros((n, n)), np.zeros((len(self.emits), n)), 0.0
+        ahead = np.empty((0, n))
+        for block, now in zip(reversed(blocks), reversed(entering), strict=True):
+            states, scale, emitted, _ = self.forward(grid, block, now)
+            weighted = emitted / scale[:, None]
+            later = np.ones_like(states)
+            begin = grid.steps[block[0]]
+            steps = (grid.steps[block[0] : block[1] + 1] - begin).tolist()
+            going_on = slice(steps[-2], steps[-2] + len(ahead))
+            later[going_on] = ahead @ back
+            for i in range(len(steps) - 2, 0, -1):
+                a, b, before = steps[i], steps[i + 1], steps[i - 1]
+                later[before : before + b - a] = (weighted[a:b] * later[a:b]) @ back
+            seen = states * later
+            symbols = grid.symbols[begin : begin + len(seen)]
+            for s in range(n):
+                emits[:, s] += np.bincount(symbols, seen[:, s], len(emits))
+            size = np.diff(steps)
+            previous = np.arange(steps[1], len(states)) - np.repeat(size[:-1], size[1:])
+            weighted *= later
+            moves += states[previous].T @ weighted[steps[1] :] + states[going_on].T @ ahead
+            ahead, starts = weighted[: steps[1]].copy(), seen[: steps[1]].sum(0)
+            likelihood += float(np.log(scale).sum())
+        return starts, self.moves * moves, emits, likelihood
 
     def moved(self, step: HiddenMarkovModel, push: float) -> HiddenMarkovModel:
         """This model moved ``push`` times as far as to ``step``, on the scale of logarithms."""
@@ -306,7 +346,7 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovMode
             hashes, group, first = _tokens(batch)
             symbols, listed = vocabulary.symbols(hashes, group)
             grid = Lattice(symbols, first)
-            chance = np.log10(model.forward(grid)[1])[grid.place]
+            chance = np.log10(model.chances(grid))[grid.place]
             # an unlisted word is scored as unseen, log10(0.1), until its count is joined
             chance[~listed] -= 1 + within[group[~listed]]
             sums = [np.add.reduceat(x, first[:-1]) for x in (chance, logs[symbols], listed.astype(np.int64))]

@@ -191,7 +191,22 @@ def test_markov_model_beats_single_words_on_held_out_texts(docs, odd):
     seen = [0, 1, 1, 0]
     paths = sum(tiny.start[p[0]] * math.prod(tiny.moves[a, b] for a, b in itertools.pairwise(p))
                 * math.prod(tiny.emits[o, s] for o, s in zip(seen, p, strict=True)) for p in itertools.product((0, 1), repeat=4))
-    assert np.isclose(np.prod(tiny.forward(markov.Lattice(np.array(seen), np.array([0, 4])))[1]), paths)
+    assert np.isclose(np.prod(tiny.chances(markov.Lattice(np.array(seen), np.array([0, 4])))), paths)
+
+
+def test_long_texts_are_trained_on_block_by_block(monkeypatch):
+    import numpy as np
+
+    rng = np.random.default_rng(2)
+    model = markov.HiddenMarkovModel(np.array([0.3, 0.7]), np.array([[0.9, 0.1], [0.4, 0.6]]), rng.dirichlet(np.ones(9), 2).T)
+    first = np.append(0, np.cumsum([40, 1, 7, 500, 7]))
+    grid = markov.Lattice(rng.integers(0, 9, first[-1]), first)
+    whole = *model.expected(grid), model.chances(grid)
+    for tokens in (1, 5, 100):
+        monkeypatch.setattr(markov, "TOKENS", tokens)
+        assert len(grid.blocks()) > 1
+        for a, b in zip((*model.expected(grid), model.chances(grid)), whole, strict=True):
+            np.testing.assert_allclose(a, b)
 
 
 def test_mix_meets_the_targets(docs, odd):
