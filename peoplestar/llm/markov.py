@@ -244,7 +244,7 @@ def train_markov_model(docs: DataFrame, states: int = 6, tolerance: float = 1e-5
     counts = stored(count_words(docs), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     often = (F.col("n") >= F.lit(max(tokens * LISTED_SHARE, LISTED_COUNT))) | (F.col("word") == int(END))
-    listed = counts.where(often).select("word", "n").toPandas()
+    listed = counts.where(often).select("word", "n").toArrow().to_pandas()
     rest = {r["class"]: r for r in counts.where(~often).groupBy("class")
             .agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
     words = listed["word"].to_numpy(np.int64).view(np.uint64)
@@ -315,7 +315,7 @@ def _baum_welch(encoded: DataFrame, model: HiddenMarkovModel, overall: np.ndarra
 
     columns = [f"s{s}" for s in range(states)]
     added = (encoded.mapInArrow(expect, "symbol long, " + ", ".join(f"{c} double" for c in columns))
-             .groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns]).toPandas().set_index("symbol"))
+             .groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns]).toArrow().to_pandas().set_index("symbol"))
     special = added.reindex(range(-2 - states, 0), fill_value=0.0).to_numpy()[::-1]
     emits = np.zeros_like(model.emits)
     own = added[added.index >= 0]
