@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from peoplestar.functions import business_key, ratio
 from peoplestar.operators.calendar import CALENDAR_END, CALENDAR_START
+from peoplestar.operators.facts import match_records
 from peoplestar.operators.scd2 import (
     BACKDATED_START,
     OPEN_END,
-    asof_join,
     staged_versions,
     tracked_signature,
 )
@@ -28,74 +28,42 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 # Reconciliation ---------------------------------------------------------------
 
-def _match_profile(
-    source: DataFrame, keys: dict[str, Column], resolve
-) -> DataFrame:
-    """Source rows grouped by everything that decides their matches, with match counts.
+def _reconcile_row(name: str, source: DataFrame, date_col: str, fact: DataFrame, star: Star,
+                   grades: DataFrame | None = None) -> DataFrame:
+    """Row counts of one source and its fact; each of them is read once.
 
-    Rows with equal keys match the same dimension rows, so the source is first
-    reduced to one row per distinct key (a hot employee collapses to a few
-    rows), then resolved, then counted.
+    Rows with equal keys match the same dimension rows, so the source is reduced to its
+    distinct keys with their numbers of rows before it meets the history. A hot employee
+    collapses to a few rows there.
     """
-    grouped = source.groupBy(*[c.alias(k) for k, c in keys.items()]).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    matched = resolve(grouped).groupBy(*keys.keys()).agg(F.count(F.lit(1)).alias("_m"))
-    joined = grouped.join(matched, _null_safe_on(grouped, matched, list(keys)), "left")
-    return joined.select(grouped["_n"], F.coalesce(matched["_m"], F.lit(0)).alias("_m"))
-
-
-def _reconcile_row(name: str, profile: DataFrame, fact: DataFrame) -> DataFrame:
-    p = profile.agg(
-        F.sum("_n").alias("source_rows"),
-        F.sum(F.when(F.col("_m") == 0, F.col("_n")).otherwise(0)).alias("unmatched_rows"),
-        F.sum(F.when(F.col("_m") >= 2, F.col("_n")).otherwise(0)).alias("multi_matched_rows"),
-    )
-    fact_rows = fact.agg(F.count(F.lit(1))).scalar()
-    return p.select(
+    keys = [business_key("employee_id").alias("employee_id"), date_col, business_key("department").alias("department")]
+    if grades is not None:
+        keys.append(business_key("job_grade").alias("job_grade"))
+    grouped = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    matched = match_records(grouped, date_col, star.employee_history, star.dim_department, grades, star.options.bounds)
+    by_key = matched.groupBy([c for c in grouped.columns if c != "_rows"]).agg(
+        F.first("_rows").alias("_rows"), F.count("employee_sk").alias("_matches"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0))
+
+    return by_key.agg(
         F.lit(name).alias("source"),
-        F.coalesce("source_rows", F.lit(0)).cast("long").alias("source_rows"),
-        fact_rows.cast("long").alias("fact_rows"),
-        F.coalesce("unmatched_rows", F.lit(0)).cast("long").alias("unmatched_rows"),
-        F.coalesce("multi_matched_rows", F.lit(0)).cast("long").alias("multi_matched_rows"),
+        rows_where(F.lit(True)).alias("source_rows"),
+        fact.agg(F.count(F.lit(1))).scalar().alias("fact_rows"),
+        rows_where(F.col("_matches") == 0).alias("unmatched_rows"),
+        rows_where(F.col("_matches") >= 2).alias("multi_matched_rows"),
     ).withColumn("difference", F.col("fact_rows") - F.col("source_rows"))
 
 
 def reconcile_fact_counts(star: Star) -> DataFrame:
     """Source rows against fact rows for payroll and attendance, with unmatched and multi-matched rows."""
-    h = star.employee_history
-    dept = star.dim_department.select(F.col("department_id").alias("_d"))
-    grade = star.dim_job_grade.select(F.col("job_grade_id").alias("_g"))
-
-    def resolve_payroll(g: DataFrame) -> DataFrame:
-        r = asof_join(g, h, "_eid", "_date", star.options.bounds)
-        return r.join(dept, F.col("_dept") == F.col("_d")).join(grade, F.col("_grade") == F.col("_g"))
-
-    def resolve_attendance(g: DataFrame) -> DataFrame:
-        r = asof_join(g, h, "_eid", "_date", star.options.bounds)
-        return r.join(dept, F.col("_dept") == F.col("_d"))
-
-    pay = _match_profile(
-        star.raw.payroll_records,
-        {"_eid": business_key("employee_id"), "_date": F.col("pay_date"),
-         "_dept": business_key("department"), "_grade": business_key("job_grade")},
-        resolve_payroll,
-    )
-    att = _match_profile(
-        star.raw.attendance_records,
-        {"_eid": business_key("employee_id"), "_date": F.col("work_date"),
-         "_dept": business_key("department")},
-        resolve_attendance,
-    )
-    return _reconcile_row("payroll", pay, star.fact_payroll_monthly).unionByName(
-        _reconcile_row("attendance", att, star.fact_attendance_daily)
-    )
+    pay = _reconcile_row("payroll", star.raw.payroll_records, "pay_date", star.fact_payroll_monthly, star,
+                         star.dim_job_grade)
+    return pay.unionByName(
+        _reconcile_row("attendance", star.raw.attendance_records, "work_date", star.fact_attendance_daily, star))
 
 
 def expected_snapshot_count(star: Star) -> DataFrame:
@@ -163,39 +131,23 @@ def primary_key_audit(star: Star) -> DataFrame:
 def foreign_key_audit(star: Star) -> DataFrame:
     """Orphan rows and values of the eleven fact-to-dimension keys, zeros included.
 
-    Each fact is read once: it is left-joined to the distinct key set of each
-    dimension it references, and all its keys are counted in one aggregate.
+    Each fact is read once. Its rows are counted per key value first, so that only
+    distinct values meet the dimensions.
     """
-    facts = {
-        "fact_payroll_monthly": star.fact_payroll_monthly,
-        "fact_attendance_daily": star.fact_attendance_daily,
-        "fact_headcount_snapshot": star.fact_headcount_snapshot,
-    }
-    frames = []
-    for fact_name, fks in FOREIGN_KEYS.items():
-        f = facts[fact_name].select(*fks.keys())
-        for col, dim_name in fks.items():
-            keys = (_dimension(star, dim_name).select(F.col(col).alias(f"_k_{col}")).distinct()
-                    .withColumn(f"_hit_{col}", F.lit(True)))
-            f = f.join(keys, F.col(col) == F.col(f"_k_{col}"), "left").drop(f"_k_{col}")
-        aggs = []
-        for col in fks:
-            orphan = F.col(f"_hit_{col}").isNull()
-            aggs += [
-                F.count(F.when(orphan, F.lit(1))).alias(f"{col}__rows"),
-                F.count_distinct(F.when(orphan, F.col(col))).alias(f"{col}__values"),
-            ]
-        counted = f.agg(*aggs)
-        rows = F.array(*[
-            F.struct(
-                F.lit(col).alias("key_column"),
-                F.col(f"{col}__rows").cast("long").alias("orphan_rows"),
-                F.col(f"{col}__values").cast("long").alias("orphan_values"),
-            )
-            for col in fks
-        ])
-        frames.append(counted.select(F.lit(fact_name).alias("fact_table"), F.inline(rows)))
-    return _union(frames)
+    values, known = [], []
+    for fact, keys in FOREIGN_KEYS.items():
+        columns = F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).cast("long").alias("_value")) for c in keys])
+        values.append(getattr(star, fact).select(F.lit(fact).alias("fact_table"), F.inline(columns)))
+    for column, dimension in {c: d for keys in FOREIGN_KEYS.values() for c, d in keys.items()}.items():
+        known.append(_dimension(star, dimension).select(
+            F.lit(column).alias("key_column"), F.col(column).cast("long").alias("_value")).distinct())
+    counts = _union(values).groupBy("fact_table", "key_column", "_value").agg(F.count(F.lit(1)).alias("_rows"))
+    orphans = counts.join(_union(known), ["key_column", "_value"], "left_anti").groupBy("fact_table", "key_column").agg(
+        F.sum("_rows").alias("orphan_rows"), F.count("_value").alias("orphan_values"))
+    declared = F.array(*[F.struct(F.lit(fact).alias("fact_table"), F.lit(c).alias("key_column"))
+                         for fact, keys in FOREIGN_KEYS.items() for c in keys])
+    every_key = star.dim_date.sparkSession.range(1).select(F.inline(declared))
+    return every_key.join(orphans, ["fact_table", "key_column"], "left").na.fill(0)
 
 
 # History invariants -------------------------------------------------------------

@@ -9,7 +9,7 @@ expanding rows once per distinct aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peoplestar.functions import blank_aware_diff, ratio
@@ -180,39 +180,35 @@ def payroll_measures(star: Star) -> DataFrame:
     })
 
 
+def _salaries_by_year(star: Star) -> DataFrame:
+    """One row per pay year: ``grades``, each with its payroll per paid employee, and ``overall``, that of all grades.
+
+    Payroll is read and aggregated once, per year, grade and employee. An employee paid in
+    several grades counts once in the year, in the first of them.
+    """
+    f = _payroll_with_dates(star).join(star.grade_names(), "job_grade_sk")
+    paid = f.groupBy("pay_year", "employee_sk", "grade_name").agg(F.sum("gross_pay").alias("_gross"))
+    place = F.row_number().over(Window.partitionBy("pay_year", "employee_sk").orderBy("grade_name"))
+    by_grade = paid.withColumn("_place", place).groupBy("pay_year", "grade_name").agg(
+        F.sum("_gross").alias("_gross"), F.count(F.lit(1)).alias("_employees"),
+        F.count(F.when(F.col("_place") == 1, F.lit(1))).alias("_new_employees"))
+    return by_grade.groupBy("pay_year").agg(
+        F.collect_list(F.struct("grade_name", ratio("_gross", "_employees").alias("avg_salary"))).alias("grades"),
+        F.try_divide(ratio(F.sum("_gross"), F.sum("_new_employees")), F.count("_gross").cast("double")).alias("overall"))
+
+
 def avg_salary_by_grade(star: Star) -> DataFrame:
     """Payroll per paid employee by grade and year, plus the all-grades value per year.
 
     The all-grades value divides the year's payroll per paid employee by the
     number of grades that had pay that year, as the report measure does.
     """
-    f = _payroll_with_dates(star).join(
-        star.grade_names(), "job_grade_sk"
-    )
-    per_emp = f.groupBy("pay_year", "grade_name", "employee_sk").agg(
-        F.sum("gross_pay").alias("_gross")
-    )
-    by_grade = per_emp.groupBy("pay_year", "grade_name").agg(
-        F.sum("_gross").alias("_gross"), F.count(F.lit(1)).alias("_emps")
-    )
-    grade_rows = by_grade.select(
-        "pay_year", "grade_name", F.lit(False).alias("is_total"),
-        ratio("_gross", "_emps").alias("avg_salary"),
-    )
-    per_year_emp = f.groupBy("pay_year", "employee_sk").agg(F.sum("gross_pay").alias("_gross"))
-    year_totals = per_year_emp.groupBy("pay_year").agg(
-        F.sum("_gross").alias("_gross"), F.count(F.lit(1)).alias("_emps")
-    )
-    paid_grades = by_grade.groupBy("pay_year").agg(
-        F.count(F.when(F.col("_gross").isNotNull(), F.lit(1))).alias("_grades")
-    )
-    total_rows = year_totals.join(paid_grades, "pay_year").select(
-        "pay_year",
-        F.lit(None).cast("string").alias("grade_name"),
-        F.lit(True).alias("is_total"),
-        F.try_divide(ratio("_gross", "_emps"), F.col("_grades").cast("double")).alias("avg_salary"),
-    )
-    return grade_rows.unionByName(total_rows)
+    def row(grade: Column, is_total: bool, salary: Column) -> Column:
+        return F.struct(grade.alias("grade_name"), F.lit(is_total).alias("is_total"), salary.alias("avg_salary"))
+
+    grades = F.transform("grades", lambda g: row(g["grade_name"], False, g["avg_salary"]))
+    total = F.array(row(F.lit(None).cast("string"), True, F.col("overall")))
+    return _salaries_by_year(star).select("pay_year", F.inline(F.concat(grades, total)))
 
 
 def salary_variance_vs_band(star: Star) -> DataFrame:
@@ -221,21 +217,11 @@ def salary_variance_vs_band(star: Star) -> DataFrame:
     One row per grade of the dimension and pay year of the fact. A grade
     without pay that year counts as 0, so it reads -100%.
     """
-    grade_avgs = avg_salary_by_grade(star).where(~F.col("is_total"))
-    years = _payroll_with_dates(star).select("pay_year").distinct()
-    # Scalar subquery: the set of pay years, bounded by the calendar span.
-    year_list = years.agg(F.collect_set("pay_year").alias("y")).scalar()
-    grid = star.dim_job_grade.select(
-        "grade_name",
-        ((F.col("salary_band_min") + F.col("salary_band_max")).cast("double") / 2.0)
-        .alias("midpoint"),
-        F.explode(year_list).alias("pay_year"),
-    )
-    joined = grid.join(
-        grade_avgs.select("pay_year", "grade_name", "avg_salary"),
-        ["pay_year", "grade_name"],
-        "left",
-    )
+    midpoint = (F.col("salary_band_min") + F.col("salary_band_max")).cast("double") / 2.0
+    # Scalar subquery: the grade dimension holds a handful of rows.
+    bands = star.dim_job_grade.agg(F.collect_list(F.struct("grade_name", midpoint.alias("midpoint")))).scalar()
+    joined = _salaries_by_year(star).select("pay_year", "grades", F.inline(bands)).withColumn(
+        "avg_salary", F.get(F.filter("grades", lambda g: g["grade_name"] == F.col("grade_name")), F.lit(0))["avg_salary"])
     return joined.select(
         "pay_year",
         "grade_name",

@@ -80,6 +80,9 @@ SCHEMAS = {
     "fact_headcount_snapshot": FACT_HEADCOUNT,
 }
 
+# Raise this when a change of the rules alters stored tables, so that the next refresh builds them anew.
+RULES_VERSION = 1
+
 STAR_TABLES = [
     "dim_date",
     "dim_department",
@@ -240,12 +243,12 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], database: str,
 
 
 def input_state(spark: SparkSession, source_dir: str, options: StarOptions) -> str:
-    """A name for the present state of the raw tables' files (path, size, time) and the options."""
+    """A name for the raw tables' files (path, size, time), the options and the version of the rules."""
     paths = [table_path(source_dir, table) for table in RawTables.__dataclass_fields__]
     # Only the files' metadata is read.
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     state = files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return "state-" + hashlib.sha256(repr((tuple(state), options)).encode()).hexdigest()[:16]
+    return "state-" + hashlib.sha256(repr((tuple(state), options, RULES_VERSION)).encode()).hexdigest()[:16]
 
 
 def refresh_star(spark: SparkSession, source_dir: str, root: str,
