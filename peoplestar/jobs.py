@@ -23,6 +23,7 @@ from peoplestar.plans import (
     audits,
     changes,
     employment,
+    enrichment,
     erasure,
     incremental,
     measures,
@@ -69,8 +70,11 @@ def scd2_employee_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrich_dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Demographic, exit and derived attributes for every employee version."""
-    return _star(spark, source_dir).employee_enrichment
+    """Demographic, exit and derived attributes for every employee version, added to the stored dimension."""
+    star = _star(spark, source_dir)
+    store = enrichment.store_history(spark, new_work_dir(spark, "employees"), star.employee_history)
+    enrichment.enrich_stored_employees(store, star.master, star.options.as_of)
+    return store.read("dim_employee").select("employee_sk", *enrichment.ADDED.fieldNames())
 
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from peoplestar.operators.keys import sequential_ids
 from peoplestar.operators.scd2 import apply_load, asof_join, build_history
 from peoplestar.operators.staging import validate_extract
 from peoplestar.plans.audits import history_integrity_audit
+from peoplestar.plans.enrichment import enrich_stored_employees, store_history
+from peoplestar.sources.parts import PartStore
 
 L1, L2, L3 = D(2024, 1, 15), D(2024, 6, 30), D(2025, 1, 15)
 
@@ -144,3 +146,31 @@ def test_salted_asof_join_equals_plain_join_with_a_hot_employee(spark):
     assert sorted(map(tuple, salted.select(key).collect())) == \
         sorted(map(tuple, plain.select(key).collect()))
     assert salted.count() == 304
+
+
+def test_enrichment_rewrites_only_parts_with_changed_people(spark, scratch):
+    people = [extract_row(f"EMP{i}", L1, gender="Female", exit_reason=None) for i in range(6)]
+    accepted = validate_extract(extracts(spark, people)).accepted
+    store = store_history(spark, scratch, build_history(accepted), part_rows=2)
+    before = store.parts("dim_employee")
+    assert len(before) == 4 and "gender" not in store.read("dim_employee").columns     # keys start at 1
+
+    assert enrich_stored_employees(store, accepted, L1) == sorted(p for p in before if before[p].location)
+    assert enrich_stored_employees(store, accepted, L1) == []
+    first = store.parts("dim_employee")
+    # One person has left by the next extract, and another one is missing from it.
+    key = {r.employee_id: r.employee_sk for r in store.read("dim_employee").collect()}
+    later = accepted.where("employee_id <> 'EMP5'").withColumn(
+        "exit_reason", F.when(F.col("employee_id") == "EMP0", F.lit("Retirement")))
+    changed = enrich_stored_employees(store, later, L1)
+    assert changed == sorted({str(key[e] // 2) for e in ("EMP0", "EMP5")})
+    assert {p for p, part in store.parts("dim_employee").items() if part != first[p]} == set(changed)
+    rows = {r.employee_id: (r.gender, r.attrition_category) for r in store.read("dim_employee").collect()}
+    assert rows == {f"EMP{i}": ("Female", None) for i in range(1, 5)} | {"EMP0": ("Female", "Retirement"), "EMP5": (None, None)}
+    assert PartStore(spark, scratch, store.schemas).read("dim_employee").count() == 6
+
+
+def test_enrichment_of_an_empty_history(spark, scratch):
+    accepted = validate_extract(extracts(spark, [])).accepted
+    store = store_history(spark, scratch, build_history(accepted))
+    assert enrich_stored_employees(store, accepted, L1) == [] and store.read("dim_employee").count() == 0
