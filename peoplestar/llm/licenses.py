@@ -123,9 +123,10 @@ def scan_licenses(docs: DataFrame, templates: list[Template] | None = None, drif
 
     Every k-gram of a text is joined to the template positions that have it, and each
     match votes for the diagonal, the text position less the template position. For
-    notices, diagonals up to ``drift`` words apart are merged, which allows for
-    inserted and missing words; a span counts if its matches cover ``coverage`` of
-    the template. Exact templates need all their k-grams on one diagonal. Of names that start
+    notices, all diagonals within ``drift`` words are merged, which allows for as many
+    inserted or missing words; a span counts if its matches cover ``coverage`` of
+    the template. So it is about as long as the template, and word pairs scattered over
+    a text are no notice. Exact templates need all their k-grams on one diagonal. Of names that start
     at the same word, the longest counts.
 
     Returns one row for each distinct pair of id and text: ``doc_id, n_words, n_base``
@@ -160,13 +161,9 @@ def scan_licenses(docs: DataFrame, templates: list[Template] | None = None, drif
     votes = (grams.join(F.broadcast(known), "gram", "left").where("gram is null or template is not null")
              .withColumn("diagonal", F.col("position") - F.coalesce("at", F.lit(0)))
              .groupBy(*document, "template", "label", "exact", "name", "grams", "diagonal").agg(F.collect_set("at").alias("matched")))
-    order = Window.partitionBy(*document, "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(order) > F.when(F.col("exact"), 0).otherwise(drift)
-    spans = (votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
-             .withColumn("span", F.sum("apart").over(order))
-             .groupBy(*document, "template", "label", "exact", "name", "grams", "span")
-             .agg(F.min("diagonal").alias("start"), F.array_distinct(F.flatten(F.collect_list("matched"))).alias("matched"))
-             .withColumn("covered", F.size("matched") / F.col("grams")))
+    near = Window.partitionBy(*document, "template").orderBy("diagonal").rangeBetween(0, drift)
+    matched = F.when(F.col("exact"), F.col("matched")).otherwise(F.array_distinct(F.flatten(F.collect_list("matched").over(near))))
+    spans = votes.withColumn("covered", F.size(matched) / F.col("grams")).withColumnRenamed("diagonal", "start")
     whole = F.col("exact") & (F.col("covered") == 1)
     longest = F.max(F.when(whole & F.col("name"), F.col("grams"))).over(Window.partitionBy(*document, "start"))
     spans = spans.withColumn("longest", longest)

@@ -137,6 +137,15 @@ def test_licenses_are_known_by_their_common_names(spark):
     assert {r.doc_id: r.labels for r in licenses.scan_licenses(table).collect()} == dict(enumerate(notices.values()))
 
 
+def test_scattered_words_of_a_notice_are_no_license(spark):
+    notice = next(t.text for t in licenses.TEMPLATES if t.label == "bsd" and not t.exact)
+    words = notice.replace(",", "").split()
+    pairs = " filler ".join(f"{a} {b}" for a, b in zip(words, words[1:], strict=False))
+    altered = " ".join([*words[:8], "(both", "kinds)", *words[8:15], *words[16:]])     # two words more, then one less
+    table = spark.createDataFrame([(0, pairs), (1, f"{pairs} {notice}"), (2, altered)], "doc_id int, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(table).collect()} == {0: "", 1: "bsd", 2: "bsd"}
+
+
 def test_licenses_equal_a_word_by_word_search(spark, docs, odd):
     table = docs.select("doc_id", "text").union(odd.select(F.col("doc_id") + 10_000, "text"))
     texts = {r.doc_id: r.text or "" for r in table.collect()}
