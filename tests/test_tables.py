@@ -8,6 +8,7 @@ from builders import D
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from peoplestar.operators import dedup
 from peoplestar.sources.tables import add_columns, append_rows, conform, update_from
 
 SCHEMA = StructType([StructField("id", StringType()), StructField("n", IntegerType()),
@@ -58,3 +59,12 @@ def test_staging_csv_binds_by_position_and_fails_fast(spark, scratch):
         f.write("d,us,uk,name\nnot-a-date,true,true,X\n")
     with pytest.raises(Exception):
         read_staging_csv(spark, bad, HOLIDAY).collect()
+
+
+def test_copies_are_looked_for_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "PIECE_ROWS", 10)
+    t = spark.range(0, 100, 1, 1).selectExpr("id % 60 AS id", "if(id % 60 = 7, null, 'x') AS v")
+    out = dedup.drop_copies(t)
+    assert out.rdd.getNumPartitions() == 10
+    assert sorted(map(tuple, out.collect())) == [(i, None if i == 7 else "x") for i in range(60)]
+    assert dedup.drop_copies(t.limit(0)).count() == 0
