@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from peoplestar.functions import business_key, ratio
 from peoplestar.operators.calendar import CALENDAR_END, CALENDAR_START
-from peoplestar.operators.facts import match_records
 from peoplestar.operators.scd2 import (
     BACKDATED_START,
     OPEN_END,
+    in_force_on,
     staged_versions,
     tracked_signature,
 )
@@ -34,27 +34,31 @@ def _reconcile_row(name: str, source: DataFrame, date_col: str, fact: DataFrame,
                    grades: DataFrame | None = None) -> DataFrame:
     """Row counts of one source and its fact; each of them is read once.
 
-    Rows with equal keys match the same dimension rows, so the source is reduced to its
-    distinct keys with their numbers of rows before it meets the history. A hot employee
-    collapses to a few rows there.
+    An employee's few versions are put together before the source meets them. So each
+    source row stays one row that knows its number of matches, and only totals are
+    added up: no task has to hold the source's keys, which are nearly as many as its rows.
     """
-    keys = [business_key("employee_id").alias("employee_id"), date_col, business_key("department").alias("department")]
+    rows, matches = source, F.lit(1)
+    dims = [(star.dim_department, "department", "department_id")]
     if grades is not None:
-        keys.append(business_key("job_grade").alias("job_grade"))
-    grouped = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    matched = match_records(grouped, date_col, star.employee_history, star.dim_department, grades, star.options.bounds)
-    by_key = matched.groupBy([c for c in grouped.columns if c != "_rows"]).agg(
-        F.first("_rows").alias("_rows"), F.count("employee_sk").alias("_matches"))
-
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0))
-
-    return by_key.agg(
+        dims.append((grades, "job_grade", "job_grade_id"))
+    for dim, col, dim_id in dims:
+        known = dim.groupBy(F.col(dim_id).alias(f"_{dim_id}")).agg(F.count(F.lit(1)).alias(f"_n_{dim_id}"))
+        rows = rows.join(known, business_key(col) == F.col(f"_{dim_id}"), "left")
+        matches = matches * F.coalesce(f"_n_{dim_id}", F.lit(0))
+    versions = star.employee_history.groupBy(F.col("employee_id").alias("_eid")).agg(
+        F.collect_list(F.struct("effective_start_date", "effective_end_date")).alias("_versions"))
+    in_force = F.filter("_versions", lambda v: in_force_on(
+        date_col, v["effective_start_date"], v["effective_end_date"], star.options.bounds))
+    matches = matches * F.when(F.col("_versions").isNull(), 0).otherwise(F.size(in_force))
+    counted = rows.join(versions, business_key("employee_id") == F.col("_eid"), "left").select(matches.alias("_matches"))
+
+    return counted.agg(
         F.lit(name).alias("source"),
-        rows_where(F.lit(True)).alias("source_rows"),
+        F.count(F.lit(1)).alias("source_rows"),
         fact.agg(F.count(F.lit(1))).scalar().alias("fact_rows"),
-        rows_where(F.col("_matches") == 0).alias("unmatched_rows"),
-        rows_where(F.col("_matches") >= 2).alias("multi_matched_rows"),
+        F.count_if(F.col("_matches") == 0).alias("unmatched_rows"),
+        F.count_if(F.col("_matches") >= 2).alias("multi_matched_rows"),
     ).withColumn("difference", F.col("fact_rows") - F.col("source_rows"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -56,6 +57,13 @@ def test_reconciliation_of_empty_sources(spark):
         ("attendance", 0, 0, 0, 0, 0), ("payroll", 0, 0, 0, 0, 0)]
 
 
+@pytest.mark.parametrize("bounds", ["closed"])
+def test_reconciliation_holds_no_keys_of_source_rows(spark, small_dir, bounds):
+    report = audits.reconcile_fact_counts(Star.from_dir(spark, small_dir, bounds=bounds))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate(keys=[" in plan and not re.search(r"Aggregate\(keys=\[[^\]]*(pay|work)_date", plan)
+
+
 def test_large_tables_are_read_once_per_count(spark, small_dir):
     def reads(report, table: str) -> int:
         return report(Star.from_dir(spark, small_dir))._jdf.queryExecution().executedPlan().toString().count(f"{table}.parquet")
