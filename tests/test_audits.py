@@ -57,7 +57,7 @@ def test_reconciliation_of_empty_sources(spark):
         ("attendance", 0, 0, 0, 0, 0), ("payroll", 0, 0, 0, 0, 0)]
 
 
-@pytest.mark.parametrize("bounds", ["closed"])
+@pytest.mark.parametrize("bounds", ["closed", "half_open"])
 def test_reconciliation_holds_no_keys_of_source_rows(spark, small_dir, bounds):
     report = audits.reconcile_fact_counts(Star.from_dir(spark, small_dir, bounds=bounds))
     plan = report._jdf.queryExecution().executedPlan().toString()
