@@ -13,7 +13,7 @@ from builders import attendance, attendance_row, extract_row, extracts, payroll,
 from peoplestar.plans.incremental import IncrementalStar, refresh_incrementally
 from peoplestar.plans.star import Star
 from peoplestar.sources.parts import PartStore
-from peoplestar.sources.raw import RawTables, stage_files, staged_tables, staging_store
+from peoplestar.sources.raw import RawTables, read_staging_csv, stage_files, staged_tables, staging_store
 from peoplestar.sources.schemas import HOLIDAY
 
 D = dt.date
@@ -114,6 +114,23 @@ def test_csv_fields_keep_every_character(spark, tmp_path):
     assert rows[0].holiday_date == D(2024, 1, 1) and rows[0].is_holiday_us and rows[0].is_holiday_uk is None
 
 
+def test_many_tasks_share_a_large_file(spark, tmp_path):
+    # made-up holidays; only the second file has a line break in a field
+    names = {"plain": ["a, b", 'say ""hi""'] * 500, "broken": ["two\nlines", "one"] * 500}
+    for file, of_file in names.items():
+        holidays(tmp_path / f"{file} 1.csv", HEADER + "".join(f'2024-01-01,true,,"{n}"\n' for n in of_file))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_staging_csv(spark, str(tmp_path / "*.csv"), HOLIDAY, "file")
+        tasks = {r.file.rsplit("/")[-1]: r.n for r in rows.select("file", F.spark_partition_id().alias("task")).distinct().groupBy("file").agg(F.count("task").alias("n")).collect()}
+        found = sorted(r.holiday_name for r in rows.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks["plain%201.csv"] > 3 and tasks["broken%201.csv"] == 1
+    assert found == sorted(["a, b", 'say "hi"', "two\nlines", "one"] * 500)
+
+
 def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
     store = staging_store(spark, str(tmp_path / "staging"))
     holidays(tmp_path / "a 1.csv", HEADER + "2024-01-01,true,true,A\n2024-01-02,true,true,B\n")
