@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ END = np.uint64(1)
 SLICE = 2 << 20
 #: Tokens of texts that are trained on side by side, and whose state probabilities are held at a time.
 TOKENS = 500_000
+#: Symbols whose expected counts travel together.
+BLOCK = 1024
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,20 +144,20 @@ class HiddenMarkovModel:
         """State probabilities after each token of a block, each token's probability given those before, and its emissions.
 
         ``now`` holds the state probabilities that the block before leads to; the last result is the same for the next one.
+        All have a row for each state, so that a step works on long rows.
         """
         steps = grid.steps[block[0] : block[1] + 1]
-        emitted = self.emits[grid.symbols[steps[0] : steps[-1]]]
+        emitted = np.take(np.ascontiguousarray(self.emits.T), grid.symbols[steps[0] : steps[-1]], axis=1)
         states = np.empty_like(emitted)
-        scale = np.empty(len(emitted))
-        steps = (steps - steps[0]).tolist()
+        scale = np.empty(emitted.shape[1])
+        steps, onward = (steps - steps[0]).tolist(), np.ascontiguousarray(self.moves.T)
         if now is None:
-            now = np.broadcast_to(self.start, (steps[1], len(self.start)))
+            now = np.broadcast_to(self.start[:, None], (len(self.start), steps[1]))
         for a, b in pairwise(steps):
-            now = now[: b - a] * emitted[a:b]
-            total = now.sum(1)
-            now /= total[:, None]
-            states[a:b], scale[a:b] = now, total
-            now = now @ self.moves
+            own = now[:, : b - a] * emitted[:, a:b]
+            own /= np.sum(own, axis=0, out=scale[a:b])
+            states[:, a:b] = own
+            now = onward @ own
         return states, scale, emitted, now
 
     def chances(self, grid: Lattice) -> np.ndarray:
@@ -174,31 +177,27 @@ class HiddenMarkovModel:
         blocks, entering = grid.blocks(), [None]
         for block in blocks[:-1]:
             entering.append(self.forward(grid, block, entering[-1])[-1])
-        n, back = len(self.start), self.moves.T
-        starts, moves, emits, likelihood = np.zeros(n), np.zeros((n, n)), np.zeros((len(self.emits), n)), 0.0
-        ahead = np.empty((0, n))
+        n = len(self.start)
+        starts, moves, emits, likelihood = np.zeros(n), np.zeros((n, n)), np.zeros((n, len(self.emits))), 0.0
+        ahead = np.empty((n, 0))
         for block, now in zip(reversed(blocks), reversed(entering), strict=True):
-            states, scale, emitted, _ = self.forward(grid, block, now)
-            weighted = emitted / scale[:, None]
-            later = np.ones_like(states)
+            states, scale, weighted, _ = self.forward(grid, block, now)
+            weighted /= scale
             begin = grid.steps[block[0]]
             steps = (grid.steps[block[0] : block[1] + 1] - begin).tolist()
-            going_on = slice(steps[-2], steps[-2] + len(ahead))
-            later[going_on] = ahead @ back
-            for i in range(len(steps) - 2, 0, -1):
-                a, b, before = steps[i], steps[i + 1], steps[i - 1]
-                later[before : before + b - a] = (weighted[a:b] * later[a:b]) @ back
-            seen = states * later
-            symbols = grid.symbols[begin : begin + len(seen)]
+            # from the last step back: ``ahead`` holds the next step's emissions and all that follows them
+            for a, b in reversed(list(pairwise(steps))):
+                going_on = states[:, a : a + ahead.shape[1]]
+                moves += going_on @ ahead.T
+                going_on *= (later := self.moves @ ahead)
+                ahead = weighted[:, a:b].copy()
+                ahead[:, : later.shape[1]] *= later
+            symbols = grid.symbols[begin : begin + len(scale)]
             for s in range(n):
-                emits[:, s] += np.bincount(symbols, seen[:, s], len(emits))
-            size = np.diff(steps)
-            previous = np.arange(steps[1], len(states)) - np.repeat(size[:-1], size[1:])
-            weighted *= later
-            moves += states[previous].T @ weighted[steps[1] :] + states[going_on].T @ ahead
-            ahead, starts = weighted[: steps[1]].copy(), seen[: steps[1]].sum(0)
+                emits[s] += np.bincount(symbols, states[s], len(self.emits))
+            starts = states[:, : steps[1]].sum(1)
             likelihood += float(np.log(scale).sum())
-        return starts, self.moves * moves, emits, likelihood
+        return starts, self.moves * moves, emits.T, likelihood
 
     def moved(self, step: HiddenMarkovModel, push: float) -> HiddenMarkovModel:
         """This model moved ``push`` times as far as to ``step``, on the scale of logarithms."""
@@ -287,11 +286,20 @@ def _encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return stored(docs.select("text").mapInArrow(encode, "symbols array<int>").sortWithinPartitions(F.size("symbols")), "symbols")
 
 
-def _baum_welch(encoded: DataFrame, model: HiddenMarkovModel, overall: np.ndarray) -> tuple[HiddenMarkovModel, float]:
-    """The model after one pass over all texts, and their log-likelihood under the one before."""
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
-    states = len(model.start)
+_COUNTS = "block int, counts binary"
+
 
+def _packed(blocks: Iterable[int], counts: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array([c.tobytes() for c in counts], pa.binary())], ["block", "counts"])
+
+
+def _expected_counts(encoded: DataFrame, shared: Broadcast[HiddenMarkovModel]) -> DataFrame:
+    """Each task's expected counts over its texts, in ``block, counts``.
+
+    Block -1 holds those of starts and moves, and the log-likelihood; the others hold
+    the emissions of ``BLOCK`` symbols each. A task's emissions are few enough for
+    single precision, which halves what is shuffled in each pass.
+    """
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         total = None
@@ -305,23 +313,31 @@ def _baum_welch(encoded: DataFrame, model: HiddenMarkovModel, overall: np.ndarra
                 total = part if total is None else tuple(a + b for a, b in zip(total, part, strict=True))
                 at = to
         if total is not None:
-            # rows below 0 hold the start, the moves and the log-likelihood, other rows a symbol's emissions
             start, moves, emits, likelihood = total
-            used = np.flatnonzero(emits.any(1))
-            rows = np.concatenate([start[None], moves, np.full((1, states), likelihood), emits[used]])
-            names = np.concatenate([-1 - np.arange(states + 2), used])
-            yield pa.RecordBatch.from_arrays([pa.array(names), *(pa.array(rows[:, s]) for s in range(states))],
-                                             ["symbol", *(f"s{s}" for s in range(states))])
-
-    columns = [f"s{s}" for s in range(states)]
-    added = (encoded.mapInArrow(expect, "symbol long, " + ", ".join(f"{c} double" for c in columns))
-             .groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns]).toArrow().to_pandas().set_index("symbol"))
-    special = added.reindex(range(-2 - states, 0), fill_value=0.0).to_numpy()[::-1]
-    emits = np.zeros_like(model.emits)
-    own = added[added.index >= 0]
-    emits[own.index.to_numpy()] = own.to_numpy()
+            yield _packed([-1], [np.concatenate([start, moves.ravel(), [likelihood]])])
+            blocks = [emits[at : at + BLOCK].astype(np.float32) for at in range(0, len(emits), BLOCK)]
+            yield _packed(range(len(blocks)), blocks)
+
+    return encoded.mapInArrow(expect, _COUNTS)
+
+
+def _baum_welch(encoded: DataFrame, model: HiddenMarkovModel, overall: np.ndarray) -> tuple[HiddenMarkovModel, float]:
+    """The model after one pass over all texts, and their log-likelihood under the one before."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+                counts = np.frombuffer(counts, np.float64 if block < 0 else np.float32).astype(np.float64)
+                found[block] = found[block] + counts if block in found else counts
+        yield _packed(list(found), list(found.values()))
+
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    added = _expected_counts(encoded, shared).repartition("block").mapInArrow(add, _COUNTS).toArrow()
     shared.destroy()
-    return HiddenMarkovModel.from_counts(special[0], special[1:-1], emits, overall), float(special[-1, 0])
+    found = {block: np.frombuffer(counts) for block, counts in zip(*(added.column(c).to_pylist() for c in ("block", "counts")), strict=True)}
+    special, states = found.pop(-1), len(model.start)
+    emits = np.concatenate([found[block] for block in sorted(found)]).reshape(-1, states)
+    return HiddenMarkovModel.from_counts(special[:states], special[states:-1].reshape(states, states), emits, overall), float(special[-1])
 
 
 def score_texts(docs: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel, counts: DataFrame) -> DataFrame:

@@ -218,6 +218,22 @@ def test_long_texts_are_trained_on_block_by_block(monkeypatch):
             np.testing.assert_allclose(a, b)
 
 
+def test_expected_counts_travel_in_compact_blocks(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(2)
+    model = markov.HiddenMarkovModel(np.array([0.3, 0.7]), np.array([[0.9, 0.1], [0.4, 0.6]]), rng.dirichlet(np.ones(3000), 2).T)
+    texts = [rng.integers(0, 3000, n).tolist() for n in range(1, 200)]
+    encoded = spark.createDataFrame([(t,) for t in texts], "symbols array<int>").repartition(3)
+    rows = markov._expected_counts(encoded, spark.sparkContext.broadcast(model)).collect()
+    assert sum(len(r["counts"]) for r in rows) <= 3 * (3000 * 2 * 4 + 100)
+    first = np.append(0, np.cumsum([len(t) for t in texts]))
+    whole = model.expected(markov.Lattice(np.concatenate(texts), first))
+    emits = np.concatenate([sum(np.frombuffer(r["counts"], np.float32) for r in rows if r["block"] == b) for b in range(3)])
+    assert np.allclose(emits.reshape(-1, 2), whole[2], rtol=1e-5, atol=1e-6)
+    assert np.isclose(sum(np.frombuffer(r["counts"])[-1] for r in rows if r["block"] == -1), whole[3])
+
+
 def test_mix_meets_the_targets(docs, odd):
     rated = mixing.mixing_rates(docs, docs, "lang", mixing.LANGUAGE_TARGETS).withColumn("n", F.size(F.split("text", r"\s+")))
     tokens = {r.lang: r.n for r in rated.groupBy("lang").agg(F.sum(F.col("n") * F.col("rate")).alias("n")).collect()}
