@@ -14,6 +14,8 @@ from .work import stored
 
 #: Text that is counted at once, and distinct prefixes with a next word that a task holds.
 SLICE, HELD = 2 << 20, 2_000_000
+#: Stripes that a task hands over at once.
+ROWS = 1 << 14
 #: A prefix with this share of all words is common; its stripes are dealt to as many tasks as ``PARTS``.
 COMMON, PARTS = 1 / 1000, 64
 #: Bits of a segment of the filter of frequent pairs, and segments, at most: 32 MB in all.
@@ -40,16 +42,47 @@ def _bit(a: np.ndarray, b: np.ndarray, segments: int) -> np.ndarray:
 
 
 def _added(rows: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """Add up the last column over rows with equal first one."""
-    columns = [[r[c] for r in rows] for c in range(len(rows[0]))]
-    key = np.concatenate(columns[0])
+    """Add up the last column over rows with equal first one. Empties ``rows``, so that no column is held twice."""
+    columns = [list(c) for c in zip(*rows, strict=True)]
+    rows.clear()
+
+    def whole(c: int) -> np.ndarray:
+        parts, columns[c] = columns[c], []
+        return np.concatenate(parts)
+
+    key = whole(0)
     order = np.argsort(key, kind="stable")
     key = key[order]
     begin = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-    # one column at a time, to hold no second copy of them all
-    others = [np.concatenate(c)[order[begin]] for c in columns[1:-1]]
-    n = np.concatenate(columns[-1])[order]
-    return key[begin], *others, np.add.reduceat(n, begin) if len(key) else n
+    key, at = key[begin], order[begin]
+    others = [whole(c)[at] for c in range(1, len(columns) - 1)]
+    n = whole(-1)[order]
+    return key, *others, np.add.reduceat(n, begin) if len(begin) else n
+
+
+class _Spellings:
+    """The language and spelling of each word, by its hash."""
+
+    def __init__(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.places = np.zeros(0, np.int64)
+        self.lang: list[pa.Array] = []
+        self.word: list[pa.Array] = []
+
+    def unknown(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the words are not held yet."""
+        return ~np.isin(hashes, self.hashes, assume_unique=True)
+
+    def add(self, hashes: np.ndarray, lang: pa.Array, word: pa.Array) -> None:
+        places = len(self.hashes) + np.arange(len(hashes))
+        order = np.argsort(hashes := np.concatenate([self.hashes, hashes]))
+        self.hashes, self.places = hashes[order], np.concatenate([self.places, places])[order]
+        self.lang.append(lang)
+        self.word.append(word)
+
+    def of(self, hashes: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        at = pa.array(self.places[np.searchsorted(self.hashes, hashes)])
+        return pa.concat_arrays(self.lang).take(at), pa.concat_arrays(self.word).take(at)
 
 
 def _stripes(docs: DataFrame, common: np.ndarray, frequent: np.ndarray | None = None) -> DataFrame:
@@ -65,23 +98,26 @@ def _stripes(docs: DataFrame, common: np.ndarray, frequent: np.ndarray | None =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, frequent = shared.value
         held: list[tuple[np.ndarray, ...]] = []
-        spelled: dict[int, tuple[str, str]] = {}
+        spelled = _Spellings()
 
-        def rows() -> pa.RecordBatch:
-            _, first, second, following, n = _added(held)
+        def rows() -> Iterator[pa.RecordBatch]:
+            first, second, following, n = _added(held)[1:]
             prefix = _pair(first, second)
             part = np.where(np.isin(prefix, common), following % np.uint64(PARTS), np.uint64(0)).astype(np.int32)
             order = np.lexsort((part, prefix))
-            prefix, part, n = prefix[order], part[order], n[order]
+            prefix, part, following, n = prefix[order], part[order], following[order], n[order]
             begin = np.flatnonzero(np.append(True, (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1])))
+            first, second, part = first[order[begin]], second[order[begin]], part[begin]
             bounds = pa.array(np.append(begin, len(order)).astype(np.int32))
-            first, second = first[order[begin]], second[order[begin]]
-            lang, word = zip(*(spelled[i] for i in first.tolist()), strict=True) if frequent is None else ([None] * len(first),) * 2
-            return pa.RecordBatch.from_arrays(
-                [pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), pa.array(part[begin]),
-                 pa.ListArray.from_arrays(bounds, pa.array(following[order].view(np.int64))), pa.ListArray.from_arrays(bounds, pa.array(n)),
-                 pa.array(np.add.reduceat(n, begin)), pa.array(lang, pa.string()), pa.array(word, pa.string())],
+            del prefix, order
+            lang, word = spelled.of(first) if frequent is None else (pa.nulls(len(first), pa.string()),) * 2
+            found = pa.RecordBatch.from_arrays(
+                [pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), pa.array(part),
+                 pa.ListArray.from_arrays(bounds, pa.array(following.view(np.int64))), pa.ListArray.from_arrays(bounds, pa.array(n)),
+                 pa.array(np.add.reduceat(n, begin)), lang, word],
                 ["first", "second", "part", "next", "n", "total", "lang", "word"])
+            # Spark holds a whole batch beside the task
+            yield from (found.slice(at, ROWS) for at in range(0, found.num_rows, ROWS))
 
         for batch in slices(batches, size=SLICE):
             data, offsets = text_buffers(batch.column("text"))
@@ -107,18 +143,17 @@ def _stripes(docs: DataFrame, common: np.ndarray, frequent: np.ndarray | None =
             held.append((part[0], first[part[1]], second[part[1]], then[part[1]], part[2]))
             if frequent is None:
                 names, at = np.unique(first[part[1]], return_index=True)
-                lower, place = _LOWER[data].tobytes(), part[1][at]
-                lang = batch.column("lang").to_pylist()
-                for i, a, b, d in zip(names.tolist(), words.starts[place].tolist(), words.ends[place].tolist(), doc[place].tolist(), strict=True):
-                    if i not in spelled:
-                        spelled[i] = lang[d], lower[a:b].decode("utf-8", "replace")
+                new = spelled.unknown(names)
+                lower, place = _LOWER[data].tobytes(), part[1][at[new]]
+                word = [lower[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[place].tolist(), words.ends[place].tolist(), strict=True)]
+                spelled.add(names[new], batch.column("lang").take(pa.array(doc[place])), pa.array(word, pa.string()))
             if sum(len(h[0]) for h in held) > HELD:
                 held = [_added(held)]
                 if len(held[0][0]) > HELD // 2:
-                    yield rows()
-                    held, spelled = [], {}
+                    yield from rows()
+                    spelled = _Spellings()
         if held:
-            yield rows()
+            yield from rows()
 
     return docs.select("lang", "text", F.xxhash64("lang").alias("tongue")).mapInArrow(count, _STRIPE)
 

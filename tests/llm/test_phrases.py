@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from peoplestar.llm import phrases
@@ -57,3 +59,17 @@ def test_pieces_overlaps_languages_and_covered_pairs(spark):
 
 def test_empty_table(spark):
     assert found(spark, []) == []
+
+
+def test_counters_are_merged_without_second_copies():
+    rng = np.random.default_rng(0)
+    tracemalloc.start()
+    try:
+        rows = [tuple(rng.integers(0, 1 << 40, 250_000) for _ in range(5)) for _ in range(4)]
+        held = tracemalloc.get_traced_memory()[0]
+        tracemalloc.reset_peak()
+        merged = phrases._added(rows)
+        assert tracemalloc.get_traced_memory()[1] < 1.9 * held
+    finally:
+        tracemalloc.stop()
+    assert len(merged[0]) == len(np.unique(merged[0])) > 900_000
