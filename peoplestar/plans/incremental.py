@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peoplestar.operators.calendar import month_end_spine
+from peoplestar.operators.dedup import pieces
 from peoplestar.operators.dimensions import load_dim_department, load_dim_job_grade
 from peoplestar.operators.facts import (
     attendance_fact_rows,
@@ -137,7 +138,9 @@ class IncrementalStar:
 
         def arrived(records: DataFrame) -> DataFrame:
             since = F.lit(True) if start is None else F.col("load_date") >= F.lit(start)
-            return records.where(since if end is None else since & (F.col("load_date") < F.lit(end)))
+            found = records.where(since if end is None else since & (F.col("load_date") < F.lit(end)))
+            # One task reads a compact file. Dealt out by their ids, its records are staged and matched by many.
+            return found.repartition(n, found.columns[0]) if (n := pieces(found)) > 1 else found
 
         todo = [s for s in SOURCES if cycle not in store.parts(SOURCES[s][2])]
         staged = together(*[lambda s=s: store.write(f"staging_{s}", cycle, arrived(getattr(raw, SOURCES[s][0]))) for s in todo])

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import attendance, attendance_row, extract_row, extracts, payroll, payroll_row
+from peoplestar.operators import dedup
 from peoplestar.plans.incremental import IncrementalStar, refresh_incrementally
 from peoplestar.plans.star import Star
 from peoplestar.sources.parts import PartStore
@@ -68,6 +69,14 @@ def test_each_cycle_adds_its_own_rows(spark, raw, scratch):
     assert (contents(again), counts(again)) == before
 
 
+def test_records_of_a_compact_file_are_staged_by_many_tasks(spark, raw, scratch, monkeypatch):
+    monkeypatch.setattr(dedup, "PIECE_ROWS", 1)
+    compact = RawTables(raw.employee_extracts, raw.payroll_records.coalesce(1), raw.attendance_records.coalesce(1), raw.holiday_list)
+    star = refresh_incrementally(spark, compact, scratch)
+    assert max(len(list(part.glob("*.parquet"))) for part in Path(scratch, "staging_payroll").iterdir()) > 1
+    assert star.store.read("fact_payroll_monthly").count() == 5
+
+
 def test_a_stop_at_any_commit_does_no_harm(spark, raw, tmp_path, monkeypatch):
     whole = refresh_incrementally(spark, raw, str(tmp_path / "whole"))
     commit = PartStore.commit
