@@ -7,6 +7,7 @@ drop rows silently. These jobs make both visible.
 from __future__ import annotations
 
 import datetime as dt
+from copy import copy
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,7 +64,13 @@ def _reconcile_row(name: str, source: DataFrame, date_col: str, fact: DataFrame,
 
 
 def reconcile_fact_counts(star: Star) -> DataFrame:
-    """Source rows against fact rows for payroll and attendance, with unmatched and multi-matched rows."""
+    """Source rows against fact rows for payroll and attendance, with unmatched and multi-matched rows.
+
+    Joins hash the employee versions, which are few beside the records. Sorting both sides
+    instead, as Spark does where it can't broadcast the versions, holds a task's records in memory.
+    """
+    star = copy(star)
+    star.employee_history = star.employee_history.hint("shuffle_hash")
     pay = _reconcile_row("payroll", star.raw.payroll_records, "pay_date", star.fact_payroll_monthly, star,
                          star.dim_job_grade)
     return pay.unionByName(

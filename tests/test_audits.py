@@ -64,6 +64,12 @@ def test_reconciliation_holds_no_keys_of_source_rows(spark, small_dir, bounds):
     assert "Aggregate(keys=[" in plan and not re.search(r"Aggregate\(keys=\[[^\]]*(pay|work)_date", plan)
 
 
+def test_reconciliation_hashes_versions_instead_of_sorting_records(spark, small_dir):
+    plan = audits.reconcile_fact_counts(Star.from_dir(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    # two for each source: its fact, and the matches of its records
+    assert plan.count("ShuffledHashJoin") == 4 and "SortMergeJoin" not in plan
+
+
 def test_large_tables_are_read_once_per_count(spark, small_dir):
     def reads(report, table: str) -> int:
         return report(Star.from_dir(spark, small_dir))._jdf.queryExecution().executedPlan().toString().count(f"{table}.parquet")
