@@ -69,12 +69,13 @@ def test_each_cycle_adds_its_own_rows(spark, raw, scratch):
     assert (contents(again), counts(again)) == before
 
 
-def test_records_of_a_compact_file_are_staged_by_many_tasks(spark, raw, scratch, monkeypatch):
+@pytest.mark.parametrize("retry, rows", [(False, 5), (True, 6)])
+def test_records_of_a_compact_file_are_staged_by_many_tasks(spark, raw, scratch, monkeypatch, retry, rows):
     monkeypatch.setattr(dedup, "PIECE_ROWS", 1)
     compact = RawTables(raw.employee_extracts, raw.payroll_records.coalesce(1), raw.attendance_records.coalesce(1), raw.holiday_list)
-    star = refresh_incrementally(spark, compact, scratch)
+    star = refresh_incrementally(spark, compact, scratch, retry=retry)
     assert max(len(list(part.glob("*.parquet"))) for part in Path(scratch, "staging_payroll").iterdir()) > 1
-    assert star.store.read("fact_payroll_monthly").count() == 5
+    assert star.store.read("fact_payroll_monthly").count() == rows
 
 
 def test_a_stop_at_any_commit_does_no_harm(spark, raw, tmp_path, monkeypatch):
