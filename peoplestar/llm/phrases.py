@@ -13,7 +13,9 @@ from .words import _LOWER, find_words, mix, slices, text_buffers
 from .work import stored
 
 #: Text that is counted at once, and distinct prefixes with a next word that a task holds.
-SLICE, HELD = 2 << 20, 2_000_000
+SLICE, HELD = 1 << 20, 2_000_000
+#: Shares that held counters are dealt to by prefix. They are merged and handed over one by one, so that only one is sorted at a time.
+SHARES = 32
 #: Stripes that a task hands over at once.
 ROWS = 1 << 14
 #: A prefix with this share of all words is common; its stripes are dealt to as many tasks as ``PARTS``.
@@ -60,6 +62,45 @@ def _added(rows: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     return key, *others, np.add.reduceat(n, begin) if len(begin) else n
 
 
+class _Counters:
+    """How often each word follows each prefix: columns ``first, second, next, n`` in shares by prefix."""
+
+    def __init__(self) -> None:
+        self.shares: list[list[tuple[np.ndarray, ...]]] = [[] for _ in range(SHARES)]
+        self.size = 0
+
+    def add(self, *columns: np.ndarray) -> None:
+        share = (_pair(*columns[:2]) % np.uint64(SHARES)).astype(np.uint8)
+        order = np.argsort(share, kind="stable")
+        bounds = np.searchsorted(share[order], np.arange(SHARES + 1)).tolist()
+        for held, a, b in zip(self.shares, bounds, bounds[1:], strict=False):
+            if b > a:
+                held.append(tuple(c[order[a:b]] for c in columns))
+        self.size += len(order)
+
+    def merge(self) -> None:
+        """Add up equal entries."""
+        self.size = 0
+        for held in self.shares:
+            if held:
+                held[:] = [merged := self._merged(held)]
+                self.size += len(merged[0])
+
+    def taken(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """The merged entries of each share, which is empty afterwards."""
+        self.size = 0
+        for held in self.shares:
+            if held:
+                yield self._merged(held)
+
+    @staticmethod
+    def _merged(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        """Entries added up. Empties ``held``."""
+        keyed = [(mix(_pair(c[0], c[1]) + c[2]), *c) for c in held]
+        held.clear()
+        return _added(keyed)[1:]
+
+
 class _Spellings:
     """The language and spelling of each word, by its hash."""
 
@@ -82,7 +123,8 @@ class _Spellings:
 
     def of(self, hashes: np.ndarray) -> tuple[pa.Array, pa.Array]:
         at = pa.array(self.places[np.searchsorted(self.hashes, hashes)])
-        return pa.concat_arrays(self.lang).take(at), pa.concat_arrays(self.word).take(at)
+        self.lang[:], self.word[:] = [pa.concat_arrays(self.lang)], [pa.concat_arrays(self.word)]
+        return self.lang[0].take(at), self.word[0].take(at)
 
 
 def _stripes(docs: DataFrame, common: np.ndarray, frequent: np.ndarray | None = None) -> DataFrame:
@@ -97,11 +139,10 @@ def _stripes(docs: DataFrame, common: np.ndarray, frequent: np.ndarray | None =
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, frequent = shared.value
-        held: list[tuple[np.ndarray, ...]] = []
+        held = _Counters()
         spelled = _Spellings()
 
-        def rows() -> Iterator[pa.RecordBatch]:
-            first, second, following, n = _added(held)[1:]
+        def rows(first: np.ndarray, second: np.ndarray, following: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
             prefix = _pair(first, second)
             part = np.where(np.isin(prefix, common), following % np.uint64(PARTS), np.uint64(0)).astype(np.int32)
             order = np.lexsort((part, prefix))
@@ -109,7 +150,6 @@ def _stripes(docs: DataFrame, common: np.ndarray, frequent: np.ndarray | None =
             begin = np.flatnonzero(np.append(True, (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1])))
             first, second, part = first[order[begin]], second[order[begin]], part[begin]
             bounds = pa.array(np.append(begin, len(order)).astype(np.int32))
-            del prefix, order
             lang, word = spelled.of(first) if frequent is None else (pa.nulls(len(first), pa.string()),) * 2
             found = pa.RecordBatch.from_arrays(
                 [pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), pa.array(part),
@@ -140,20 +180,21 @@ def _stripes(docs: DataFrame, common: np.ndarray, frequent: np.ndarray | None =
                 continue
             key = mix(_pair(first, second) + then)
             part = _added([(key, np.arange(len(key)), np.ones(len(key), np.int64))])
-            held.append((part[0], first[part[1]], second[part[1]], then[part[1]], part[2]))
+            held.add(first[part[1]], second[part[1]], then[part[1]], part[2])
             if frequent is None:
                 names, at = np.unique(first[part[1]], return_index=True)
                 new = spelled.unknown(names)
                 lower, place = _LOWER[data].tobytes(), part[1][at[new]]
                 word = [lower[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[place].tolist(), words.ends[place].tolist(), strict=True)]
                 spelled.add(names[new], batch.column("lang").take(pa.array(doc[place])), pa.array(word, pa.string()))
-            if sum(len(h[0]) for h in held) > HELD:
-                held = [_added(held)]
-                if len(held[0][0]) > HELD // 2:
-                    yield from rows()
+            if held.size > HELD:
+                held.merge()
+                if held.size > HELD // 2:
+                    for share in held.taken():
+                        yield from rows(*share)
                     spelled = _Spellings()
-        if held:
-            yield from rows()
+        for share in held.taken():
+            yield from rows(*share)
 
     return docs.select("lang", "text", F.xxhash64("lang").alias("tongue")).mapInArrow(count, _STRIPE)
 

@@ -73,3 +73,20 @@ def test_counters_are_merged_without_second_copies():
     finally:
         tracemalloc.stop()
     assert len(merged[0]) == len(np.unique(merged[0])) > 900_000
+
+
+def test_held_counters_are_handed_over_with_little_memory_beside_them():
+    rng = np.random.default_rng(0)
+    held = phrases._Counters()
+    tracemalloc.start()
+    try:
+        for _ in range(4):
+            held.add(*(rng.integers(0, 1 << 16, 250_000).astype(np.uint64) for _ in range(3)), np.ones(250_000, np.int64))
+        size = tracemalloc.get_traced_memory()[0]
+        tracemalloc.reset_peak()
+        held.merge()
+        total = sum(int(share[3].sum()) for share in held.taken())
+        assert tracemalloc.get_traced_memory()[1] < 1.2 * size
+    finally:
+        tracemalloc.stop()
+    assert total == 1_000_000 and held.size == 0
