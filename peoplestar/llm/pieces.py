@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .units import Remembered, find_units
+from .units import REMEMBERED, find_units
 from .words import mix, slices, text_buffers
 
 _BLANK = "▁"
@@ -23,6 +23,8 @@ _MASK = (1 << 64) - 1
 _NO_RANK = 1 << 31
 #: Texts up to these sizes are merged side by side, each class on its own.
 _WIDTHS = (8, 16, 32)
+#: Texts that are merged side by side at once, and bytes of text that are cut at once.
+_ROWS, _SLICE = 1 << 14, 1 << 19
 
 
 def _skipped(keys: np.ndarray, turn: np.ndarray | int, dropout: float) -> np.ndarray:
@@ -201,13 +203,14 @@ class PieceModel:
         found = [b""] * len(texts)
         shortest = 1
         for width in _WIDTHS:
-            chosen = np.flatnonzero(known & (sizes >= shortest) & (sizes <= width))
+            fitting = np.flatnonzero(known & (sizes >= shortest) & (sizes <= width))
             places = np.arange(width + 1)
-            inside = places < sizes[chosen, None]
-            part = np.full(inside.shape, -1)
-            part[inside] = single[(starts[chosen, None] + places)[inside]]
-            for i, ids in zip(chosen.tolist(), self._encode_side_by_side(part, keys[chosen], dropout), strict=True):
-                found[i] = ids
+            for chosen in (fitting[at : at + _ROWS] for at in range(0, len(fitting), _ROWS)):
+                inside = places < sizes[chosen, None]
+                part = np.full(inside.shape, -1)
+                part[inside] = single[(starts[chosen, None] + places)[inside]]
+                for i, ids in zip(chosen.tolist(), self._encode_side_by_side(part, keys[chosen], dropout), strict=True):
+                    found[i] = ids
             shortest = width + 1
         for i in np.flatnonzero(~known | (sizes >= shortest)).tolist():
             found[i] = array("i", self.encode(texts[i], int(keys[i]), dropout)).tobytes()
@@ -227,6 +230,43 @@ class PieceModel:
         return data[keep], offsets - np.searchsorted(filled, offsets)
 
 
+class RememberedIds:
+    """Ids of distinct texts, kept by a worker from batch to batch.
+
+    They lie in arrays, as hundreds of thousands of small objects would take many times the room.
+    """
+
+    def __init__(self) -> None:
+        self._keys = np.zeros(0, np.uint64)
+        self._starts = np.zeros(0, np.int64)
+        self._sizes = np.zeros(0, np.int32)
+        self._ids = np.zeros(0, np.int32)
+
+    def look_up(self, keys: np.ndarray, make: Callable[[np.ndarray], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all keys put together, and where those of each key end.
+
+        ``make`` gets the positions of one instance of each key not met before.
+        """
+        distinct, at, place = np.unique(keys, return_index=True, return_inverse=True)
+        if len(self._keys) > REMEMBERED:
+            self.__init__()
+        new = ~np.isin(distinct, self._keys, assume_unique=True)
+        if new.any():
+            made = make(at[new])
+            sizes = np.fromiter(map(len, made), np.int64, len(made)) // 4
+            starts = len(self._ids) + np.cumsum(sizes) - sizes
+            self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(made), np.int32)])
+            order = np.argsort(together := np.concatenate([self._keys, distinct[new]]), kind="stable")
+            self._keys = together[order]
+            self._starts = np.concatenate([self._starts, starts])[order]
+            self._sizes = np.concatenate([self._sizes, sizes.astype(np.int32)])[order]
+        own = np.searchsorted(self._keys, distinct)[place]
+        sizes = self._sizes[own].astype(np.int64)
+        ends = np.cumsum(sizes)
+        flat = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._starts[own] - ends + sizes, sizes)
+        return self._ids[flat], ends
+
+
 _workers: dict[int, tuple[PieceModel, dict]] = {}
 
 
@@ -237,16 +277,6 @@ def _model(content: bytes) -> tuple[PieceModel, dict]:
     return _workers[key]
 
 
-def _gather(found: list[bytes], place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids at the given places put together, and where those of each end."""
-    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-    starts = np.cumsum(sizes) - sizes
-    own = sizes[place]
-    ends = np.cumsum(own)
-    flat = np.arange(ends[-1]) + np.repeat(starts[place] - ends + own, own)
-    return np.frombuffer(b"".join(found), np.int32)[flat], ends
-
-
 def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode whole texts to piece ids, with merge dropout.
@@ -267,8 +297,8 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, memories = _model(content)
-        memory = memories.setdefault((dropout, seed), Remembered())
-        for batch in slices(batches, text_col):
+        memory = memories.setdefault((dropout, seed), RememberedIds())
+        for batch in slices(batches, text_col, _SLICE):
             data, offsets = text_buffers(batch.column(text_col))
             units = find_units(data, offsets, joined=model.joined)
             n = len(units.hashes)
@@ -292,9 +322,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
                     texts.append((" " * opening + text).replace(" ", _BLANK))
                 return model.encode_all(texts, keys[at], dropout)
 
-            ids, ends = np.zeros(0, np.int32), np.zeros(0, np.int64)
-            if n:
-                ids, ends = _gather(*memory.look_up(cuts, cut))
+            ids, ends = memory.look_up(cuts, cut)
             bounds = np.append(0, ends)[units.first].astype(np.int32)
             columns = {name: batch.column(name) for name in batch.schema.names if name != "_key"}
             columns["piece_ids"] = pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from peoplestar.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from peoplestar.llm.pieces import PieceModel, RememberedIds, decode_pieces, encode_pieces
 from peoplestar.llm.token_counts import count_tokens
 
 # Made-up texts that stress cutting: white space of all kinds, no white space, other scripts.
@@ -106,3 +107,24 @@ def test_every_occurrence_of_a_word_draws_its_own_merges(spark):
     # a word keeps its usual cut at least if none of its merges is skipped
     assert 0.9**merges - 0.03 < whole / cuts.total() < 0.95
     assert len(cuts) > 20
+
+
+def test_remembered_ids_take_little_room():
+    def make(at: np.ndarray) -> list[bytes]:
+        asked.append(len(at))
+        return [np.full(k % 4, k, np.int32).tobytes() for k in keys[at].tolist()]
+
+    tracemalloc.start()
+    try:
+        memory, asked = RememberedIds(), []
+        for begin in range(0, 200_000, 20_000):
+            keys = np.arange(begin, begin + 40_000)
+            keys = np.append(keys, keys[:3])
+            ids, ends = memory.look_up(keys.astype(np.uint64), make)
+            assert ids.tolist() == np.repeat(keys, keys % 4).tolist()
+            assert len(ends) == 40_003 and ends[-1] == len(ids)
+        del keys, ids, ends
+        assert tracemalloc.get_traced_memory()[0] < 40 * 220_000
+    finally:
+        tracemalloc.stop()
+    assert asked == [40_000] + [20_000] * 9
