@@ -1,11 +1,11 @@
 """Bring a stored star up to date one employee extract at a time.
 
 Each load date of the extracts starts a cycle. Its steps, in order: the extract's
-accepted rows replace that load's staging and its rejected ones go to quarantine;
-new departments and grades are added, and the employee history moves on; the pay
-and attendance records that arrived since are staged, matched and appended to the
-facts, and those without a match go to quarantine; the headcount snapshot is
-replaced. Keys and salary bands that exist never change.
+accepted rows replace that load's staging and its rejected ones go to quarantine,
+and the pay and attendance records that arrived since are staged; new departments
+and grades are added, and the employee history moves on; the staged records are
+matched and appended to the facts, those without a match go to quarantine, and the
+headcount snapshot is replaced. Keys and salary bands that exist never change.
 
 Tables are stored in parts (:class:`~peoplestar.sources.parts.PartStore`), one per
 cycle, and a step whose part is stored is done. After a stop, a run goes on with the
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peoplestar.operators.calendar import month_end_spine
-from peoplestar.operators.dedup import pieces
+from peoplestar.operators.dedup import dealt_out
 from peoplestar.operators.dimensions import load_dim_department, load_dim_job_grade
 from peoplestar.operators.facts import (
     attendance_fact_rows,
@@ -125,31 +125,28 @@ class IncrementalStar:
 
     def _cycle(self, raw: RawTables, load: dt.date, start: dt.date | None, end: dt.date | None) -> None:
         cycle, store = load.isoformat(), self.store
+
+        def arrived(records: DataFrame) -> DataFrame:
+            since = F.lit(True) if start is None else F.col("load_date") >= F.lit(start)
+            return dealt_out(records.where(since if end is None else since & (F.col("load_date") < F.lit(end))))
+
+        todo = [s for s in SOURCES if cycle not in store.parts(SOURCES[s][2])]
+        staging = [lambda s=s: store.write(f"staging_{s}", cycle, arrived(getattr(raw, SOURCES[s][0]))) for s in todo]
         if cycle not in store.parts("staging_employee_extract"):
             checked = validate_extract(raw.employee_extracts.where(F.col("load_date") == F.lit(load)))
-            store.commit(*together(lambda: store.write("staging_employee_extract", cycle, checked.accepted),
-                                   lambda: store.write("quarantine_employee_extract", cycle, checked.rejected)))
+            staging += [lambda: store.write("staging_employee_extract", cycle, checked.accepted),
+                        lambda: store.write("quarantine_employee_extract", cycle, checked.rejected)]
+        if staging:
+            store.commit(*together(*staging))
         if cycle not in store.parts("dim_employee_current"):
             accepted = store.read("staging_employee_extract", [cycle])
             department, grade, versions = together(lambda: self._extend("dim_department", load_dim_department, cycle, accepted),
                                                    lambda: self._extend("dim_job_grade", load_dim_job_grade, cycle, accepted),
                                                    lambda: self._move_history(cycle, load, accepted))
             store.commit(department, grade, *versions)
-
-        def arrived(records: DataFrame) -> DataFrame:
-            since = F.lit(True) if start is None else F.col("load_date") >= F.lit(start)
-            found = records.where(since if end is None else since & (F.col("load_date") < F.lit(end)))
-            # One task reads a compact file. Dealt out by their ids, its records are staged and matched by many.
-            return found.repartition(n, found.columns[0]) if (n := pieces(found)) > 1 else found
-
-        todo = [s for s in SOURCES if cycle not in store.parts(SOURCES[s][2])]
-        staged = together(*[lambda s=s: store.write(f"staging_{s}", cycle, arrived(getattr(raw, SOURCES[s][0]))) for s in todo])
-        if staged:
-            store.commit(*staged)
-            loaded = together(*[lambda s=s: self._load_facts(cycle, s) for s in todo])
-            # Facts, quarantine and the emptied staging become visible at once.
-            store.commit(*[part for parts in loaded for part in parts], *[Part(p.table, cycle) for p in staged])
-        store.commit(self._snapshot(cycle))
+        snapshot, *loaded = together(lambda: self._snapshot(cycle), *[lambda s=s: self._load_facts(cycle, s) for s in todo])
+        # Facts, quarantine, the emptied staging and the snapshot become visible at once.
+        store.commit(snapshot, *[part for parts in loaded for part in parts], *[Part(f"staging_{s}", cycle) for s in todo])
 
     def _extend(self, table: str, load_dimension: Callable, cycle: str, accepted: DataFrame) -> Part:
         """The rows that an extract adds to an insert-only dimension."""
@@ -172,14 +169,16 @@ class IncrementalStar:
         if self.retry:
             records = records.unionByName(self._latest(f"quarantine_{source}", cycle).withColumn("_waited", F.lit(True)))
         grades = self.store.read("dim_job_grade") if source == "payroll" else None
-        matched = stored(match_records(records, date, self.employee_history(), self.store.read("dim_department"), grades,
-                                       self.options.bounds), "matched")
+        matched = match_records(records, date, self.employee_history(), self.store.read("dim_department"), grades, self.options.bounds)
         found = F.col("employee_sk").isNotNull()
+        # Nearly all records match, and their facts need few of their columns. Only the others are kept whole.
+        matched = matched.withColumns({"_record": F.when(~found, F.struct(*staged.columns))} | {c: F.when(found, F.col(c)) for c in staged.columns})
+        to_fact = payroll_fact_rows if source == "payroll" else attendance_fact_rows
+        matched = stored(to_fact(matched, "_waited", "_record"), "matched")
         n = {(r["_waited"], r["found"]): r["n"] for r in
              matched.groupBy("_waited", found.alias("found")).agg(F.count(F.lit(1)).alias("n")).collect()}
-        to_fact = payroll_fact_rows if source == "payroll" else attendance_fact_rows
-        return together(lambda: self.store.write(f"quarantine_{source}", cycle, matched.where(~found)),
-                        lambda: self.store.write(fact, cycle, to_fact(matched.where(found)), source=staged.count(),
+        return together(lambda: self.store.write(f"quarantine_{source}", cycle, matched.where(~found).select("_record.*")),
+                        lambda: self.store.write(fact, cycle, matched.where(found), source=staged.count(),
                                                  unmatched=n.get((False, False), 0), still=n.get((True, False), 0), appended=n.get((True, True), 0)))
 
     def _snapshot(self, cycle: str) -> Part:

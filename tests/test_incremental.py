@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from builders import attendance, attendance_row, extract_row, extracts, payroll, payroll_row
 from peoplestar.operators import dedup
+from peoplestar.plans import incremental
 from peoplestar.plans.incremental import IncrementalStar, refresh_incrementally
 from peoplestar.plans.star import Star
+from peoplestar.session import stored
 from peoplestar.sources.parts import PartStore
 from peoplestar.sources.raw import RawTables, read_staging_csv, stage_files, staged_tables, staging_store
 from peoplestar.sources.schemas import HOLIDAY
@@ -78,6 +80,31 @@ def test_records_of_a_compact_file_are_staged_by_many_tasks(spark, raw, scratch,
     assert star.store.read("fact_payroll_monthly").count() == rows
 
 
+@pytest.mark.parametrize("tasks, moved", [(1, True), (4, False)])
+def test_records_are_only_moved_if_few_tasks_read_most_of_them(spark, monkeypatch, capsys, tasks, moved):
+    monkeypatch.setattr(dedup, "PIECE_ROWS", 10)
+    rows = dedup.dealt_out(spark.range(0, 40, 1, tasks))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    rows.explain()
+    assert ("Exchange" in capsys.readouterr().out) == moved
+
+
+def test_only_records_without_a_match_are_kept_whole_between_steps(spark, raw, scratch, monkeypatch):
+    kept = []
+
+    def keeping(df, purpose):
+        kept.append((purpose, stored(df, purpose)))
+        return kept[-1][1]
+
+    monkeypatch.setattr(incremental, "stored", keeping)
+    refresh_incrementally(spark, raw, scratch, retry=True)
+    matched = [t for purpose, t in kept if purpose == "matched"]
+    assert len(matched) == 4
+    for table in matched:
+        assert not {"payroll_id", "attendance_id", "employee_id"} & set(table.columns)
+        assert table.where(F.col("_record").isNull() != F.col("employee_sk").isNotNull()).isEmpty()
+
+
 def test_a_stop_at_any_commit_does_no_harm(spark, raw, tmp_path, monkeypatch):
     whole = refresh_incrementally(spark, raw, str(tmp_path / "whole"))
     commit = PartStore.commit
